@@ -64,7 +64,7 @@ def usable_page_ids(keys: DataFrame) -> DataFrame:
     """Plaza ids with at least one usable page (status 200 and html present), with the last attempt."""
     return keys.where(F.col("plaza_id").isNotNull()).groupBy("plaza_id").agg(
         F.max("fetched_at").alias("last_attempt"),
-        F.max((F.col("status_code") == 200) & F.col("html_present")).alias("usable"),
+        F.max(F.coalesce(F.col("status_code") == 200, F.lit(False)) & F.col("html_present")).alias("usable"),
     )
 
 

@@ -134,7 +134,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         "fetched_at",
         "status_code",
         markup.url_plaza_id(F.col("url")).alias("plaza_id"),
-        ((F.col("status_code") == 200) & html.isNotNull()).alias("_responded"),
+        (F.coalesce(F.col("status_code") == 200, F.lit(False)) & html.isNotNull()).alias("_responded"),
         F.when(html.isNotNull(), F.concat(F.md5(html), F.sha1(html))).alias("body_hash"),
         markup.title_markup(html).alias("_lable"),
         markup.info_tables(html).alias("_tables"),
