@@ -37,8 +37,9 @@ FIRST_LABLE = r"(?s)<(?i:lable)(?=[\s/>])[^>]*>(.*?)</(?i:lable)\s*>"
 INFO_TABLE = rf"(?s)<(?i:table)(?=[\s/>])[^>]*?{_class_token('tollinfotbl')}[^>]*>(.*?)</(?i:table)\s*>"
 # One table row: from <tr ...> up to </tr>, the next <tr>, or the end of the table.
 TABLE_ROW = r"(?s)<(?i:tr)(?=[\s/>])[^>]*>(.*?)(?=<(?i:/?tr)(?=[\s/>])|$)"
-# One cell with its opening tag: <td>/<th> up to the next cell or row boundary.
-TABLE_CELL = r"(?s)<(?i:t[dh])(?=[\s/>])[^>]*>.*?(?=<(?i:/?t[dh]|/?tr|/?table)(?=[\s/>])|$)"
+# Inner markup of one cell: after <td>/<th> up to the next cell or row boundary.
+TABLE_CELL = r"(?s)<(?i:t[dh])(?=[\s/>])[^>]*>(.*?)(?=<(?i:/?t[dh]|/?tr|/?table)(?=[\s/>])|$)"
+HEADER_CELL = r"(?i)<th(?=[\s/>])"
 NESTED_TABLE = r"(?i)<table(?=[\s/>])"
 SPAN_ATTR = r"(?i)<[^>]*\s(?:colspan|rowspan)\s*="
 
@@ -76,12 +77,13 @@ def table_rows(table: Column) -> Column:
 
 
 def row_cells(row: Column) -> Column:
-    """Array of each cell's markup, opening tag included, of one row."""
-    return F.regexp_extract_all(row, F.lit(TABLE_CELL), F.lit(0))
+    """Array of the inner markup of each cell of one row."""
+    return F.regexp_extract_all(row, F.lit(TABLE_CELL), F.lit(1))
 
 
-def is_header_cell(cell: Column) -> Column:
-    return F.lower(F.substring(cell, 1, 3)) == "<th"
+def has_header_cell(row: Column) -> Column:
+    """True when a row holds a <th> cell."""
+    return row.rlike(HEADER_CELL)
 
 
 def is_unsupported_table(table: Column) -> Column:

@@ -55,25 +55,26 @@ def strip_ws(c: Column) -> Column:
 
 
 def strip_tags(c: Column) -> Column:
-    """Remove markup tags, keeping the text between them."""
-    return F.regexp_replace(c, r"<[^>]*>", "")
+    """Remove markup tags, keeping the text between them (no work without a ``<``)."""
+    return F.when(F.instr(c, "<") > 0, F.regexp_replace(c, r"<[^>]*>", "")).otherwise(c)
 
 
 def decode_entities(c: Column) -> Column:
     """Decode HTML character references such as ``&amp;`` and ``&#39;``.
 
-    Uses the commons-text unescaper that ships with Spark. ``reflect`` would
-    render a null argument as the text ``'null'``, so nulls bypass it.
+    Uses the commons-text unescaper that ships with Spark. Only text holding
+    an ``&`` makes the (reflective) call; ``reflect`` would also render a null
+    argument as the text ``'null'``, which the guard avoids.
     """
     return F.when(
-        c.isNotNull(),
+        F.instr(c, "&") > 0,
         F.call_function(
             "reflect",
             F.lit("org.apache.commons.text.StringEscapeUtils"),
             F.lit("unescapeHtml4"),
             c,
         ),
-    )
+    ).otherwise(c)
 
 
 def markup_text(c: Column) -> Column:

@@ -109,8 +109,11 @@ def _cells_map(headers: Column, values: Column) -> Column:
 
 
 def _grid(table: Column) -> Column:
-    """Raw cell markup of a table as ``array<array<string>>``, one inner array per row."""
-    return F.transform(markup.table_rows(table), markup.row_cells)
+    """A table as ``array<struct<th, cells>>``: per row, whether it has a header cell and its cells' markup."""
+    return F.transform(
+        markup.table_rows(table),
+        lambda r: F.struct(markup.has_header_cell(r).alias("th"), markup.row_cells(r).alias("cells")),
+    )
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -164,9 +167,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         "_missing_table",
         "_bad_markup",
         titles.operation_type(F.col("title")).alias("operation_type"),
-        F.transform("_g1", text.texts_of).alias("_t1"),
-        F.transform("_g2", text.texts_of).alias("_t2"),
-        F.exists("_g2", lambda cs: (F.size(cs) != 2) | F.exists(cs, markup.is_header_cell)).alias("_odd_sheet"),
+        F.transform("_g1", lambda r: text.texts_of(r["cells"])).alias("_t1"),
+        F.transform("_g2", lambda r: text.texts_of(r["cells"])).alias("_t2"),
+        F.exists("_g2", lambda r: (F.size(r["cells"]) != 2) | r["th"]).alias("_odd_sheet"),
     )
     data_rows = F.filter("_t1", lambda r, i: i > 0)
     fee_values = F.transform(
