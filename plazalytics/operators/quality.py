@@ -87,38 +87,50 @@ def reject_summary(listing_rejects: DataFrame, page_rejects: DataFrame, misses:
     )
 
 
-def plaza_identity_groups(summary: DataFrame, attributes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, node: str, key: str, max_rounds: int = 1000) -> DataFrame:
+    """Smallest ``node`` of each node's component, where nodes sharing a ``key`` are linked.
+
+    Labels propagate over the bipartite node-key graph: each key takes the
+    smallest label of its nodes, each node the smallest label of its keys,
+    until nothing changes. Every round is two grouped ``min`` aggregations,
+    partially aggregated, so a key shared by very many nodes is reduced
+    map-side and no pairs are ever formed. Labels are checkpointed each
+    round to keep the plan short. Returns (``node``, ``label``) for every
+    node that appears in ``edges`` (a null key links nothing).
+    """
+    shared_dir(edges.sparkSession)
+    links = edges.select(node, key).where(F.col(key).isNotNull()).distinct().checkpoint()
+    labels = edges.select(node).distinct().select(node, F.col(node).alias("label")).checkpoint()
+    for _ in range(max_rounds):
+        key_label = links.join(labels, node).groupBy(key).agg(F.min("label").alias("_kl"))
+        via_keys = links.join(key_label, key).groupBy(node).agg(F.min("_kl").alias("_cand"))
+        new_labels = (
+            labels.join(via_keys, node, "left")
+            .select(
+                node,
+                F.least("label", F.coalesce("_cand", "label")).alias("label"),
+                F.coalesce(F.col("_cand") < F.col("label"), F.lit(False)).alias("_moved"),
+            )
+            .checkpoint()
+        )
+        moved = new_labels.where("_moved").limit(1).count()
+        labels = new_labels.select(node, "label")
+        if moved == 0:
+            return labels
+    raise RuntimeError("label propagation did not converge")
+
+
+def plaza_identity_groups(summary: DataFrame, attributes: DataFrame) -> DataFrame:
     """Connected groups of plaza ids linked by sharing an exact name in either table.
 
-    Labels propagate over the bipartite id-name graph: each name takes the
-    smallest label of its ids, each id the smallest label of its names, until
-    nothing changes. Every round is two grouped ``min`` aggregations (partial,
-    so a name shared by very many ids is reduced map-side) and the labels are
-    checkpointed each round to keep the plan short.
+    One row per distinct plaza_id of either table: group_id (smallest id of
+    its group) and group_size. Ids whose names are all null form their own group.
     """
-    spark = summary.sparkSession
-    shared_dir(spark)
     pairs = (
         summary.select("plaza_id", "plaza_name")
         .unionByName(attributes.select("plaza_id", "plaza_name"))
         .where(F.col("plaza_id").isNotNull())
     )
-    ids = pairs.select("plaza_id").distinct()
-    edges = pairs.where(F.col("plaza_name").isNotNull()).distinct().checkpoint()
-    labels = ids.select("plaza_id", F.col("plaza_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        name_label = edges.join(labels, "plaza_id").groupBy("plaza_name").agg(F.min("label").alias("nl"))
-        via_names = edges.join(name_label, "plaza_name").groupBy("plaza_id").agg(F.min("nl").alias("cand"))
-        new_labels = (
-            labels.join(via_names, "plaza_id", "left")
-            .select("plaza_id", F.least("label", F.coalesce("cand", "label")).alias("label"), (F.col("cand") < F.col("label")).alias("_moved"))
-            .checkpoint()
-        )
-        moved = new_labels.where("_moved").limit(1).count()
-        labels = new_labels.select("plaza_id", "label")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError("identity groups did not converge")
+    labels = connected_components(pairs, "plaza_id", "plaza_name")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select("plaza_id", F.col("label").alias("group_id"), "group_size")

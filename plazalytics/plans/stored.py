@@ -159,3 +159,17 @@ def listing_page_name_check(spark: SparkSession, root: str) -> DataFrame:
     parsed = page_plans.parsed_pages(spark, root)
     latest = fetches.latest_good_page(parsed)
     return fetches.listing_page_name_check(listing_plans.latest_listing_rows(spark, root), latest, parsed)
+
+
+def fuzzy_name_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Summary and attribute names of one plaza id that differ only in form or by a qualifier."""
+    from plazalytics.operators.similarity import fuzzy_name_reconciliation as reconcile
+
+    return reconcile(_summary(spark, root), _attributes(spark, root))
+
+
+def near_duplicate_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted pages of different plazas with nearly identical tariff and sheet content."""
+    from plazalytics.operators.similarity import near_duplicate_pages as near_duplicates
+
+    return near_duplicates(page_plans.parsed_pages(spark, root))
