@@ -3,9 +3,8 @@
 The state report is one aggregation, not one join per operation type: rows
 are first counted per (state, type) with partial aggregation, then folded
 into one row per state whose ``type_counts`` map is zero-filled against the
-list of all types. That list comes from a scalar subquery over the already
-reduced (state, type) counts, so the driver never collects data and the plan
-holds no join.
+list of all types, gathered over the (small) per-state rows. The driver
+never collects data and the plan holds no join.
 """
 
 from __future__ import annotations
@@ -30,6 +29,13 @@ MAX_TYPES = 10_000
 
 
 def _type_counts(per_type: DataFrame) -> DataFrame:
+    """Fold (state, type) counts into one row per state with a zero-filled type map.
+
+    The list of all types is gathered over the per-state rows with an
+    unpartitioned window: that table has one row per state, the size of the
+    report itself, so the merge is computed once and never re-read for the
+    type list.
+    """
     per_state = per_type.groupBy("state").agg(
         *[F.sum(out).alias(out) for _, out in TOTALS],
         F.sum("_n").alias("plaza_count"),
@@ -37,16 +43,12 @@ def _type_counts(per_type: DataFrame) -> DataFrame:
             F.collect_list(F.when(F.col("normalized_type").isNotNull(), F.struct("normalized_type", "_n")))
         ).alias("_present"),
     )
-    all_types = per_type.where(F.col("normalized_type").isNotNull()).agg(
-        F.array_sort(F.collect_set("normalized_type")).alias("_types")
-    )
-    guarded = all_types.select(
-        F.when(F.size("_types") <= MAX_TYPES, F.col("_types"))
+    all_types = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.map_keys("_present")).over(Window.partitionBy()))))
+    guarded = (
+        F.when(F.size(all_types) <= MAX_TYPES, all_types)
         .otherwise(F.raise_error(F.lit("too many operation types for a per-state map")))
-        .alias("_types")
     )
-    # Bound to a column first: a subquery may not appear inside a lambda.
-    with_types = per_state.select("*", guarded.scalar().alias("_types"))
+    with_types = per_state.select("*", guarded.alias("_types"))
     filled = F.map_from_entries(
         F.transform(
             "_types",
