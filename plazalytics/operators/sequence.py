@@ -52,11 +52,12 @@ def with_previous(df: DataFrame, group_cols: list[str], order_cols: list[str], v
     numbered = number_in_order(df, group_cols + order_cols)
     prev = numbered.select(
         (F.col("_seq") + 1).alias("_seq"),
+        F.lit(True).alias("_exists"),
         *[F.col(g).alias(f"_pg_{g}") for g in group_cols],
         *[F.col(c).alias(f"prev_{c}") for c in value_cols],
     )
     joined = numbered.join(prev, "_seq", "left")
-    same_group = F.lit(True)
+    same_group = F.col("_exists").isNotNull()
     for g in group_cols:
         same_group = same_group & F.col(g).eqNullSafe(F.col(f"_pg_{g}"))
     return joined.select(
