@@ -10,6 +10,7 @@ from plazalytics.sources.tables import read_table, run_dir, spread, write_and_re
 
 
 def landed_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The landed page rows as stored."""
     return read_table(spark, root, "plaza_pages")
 
 
