@@ -182,6 +182,7 @@ def model(page_id, url, status_code, html):
         return out
     fee_rows = rows_of(t1)
     headers = [c.text().strip() for c in fee_rows[0]] if fee_rows else []
+    out["headers"] = headers
     fees = []
     for i, cells in enumerate(fee_rows[1:]):
         vals = [value(c.text()) for c in cells]
