@@ -43,6 +43,9 @@ HEADER_CELL = r"(?i)<th(?=[\s/>])"
 NESTED_TABLE = r"(?i)<table(?=[\s/>])"
 SPAN_ATTR = r"(?i)<[^>]*\s(?:colspan|rowspan)\s*="
 
+# Script, style and comment blocks, whose content is not markup.
+OPAQUE_BLOCKS = r"(?s)<(?i:script)(?=[\s/>]).*?</(?i:script)\s*>|<(?i:style)(?=[\s/>]).*?</(?i:style)\s*>|<!--.*?-->"
+
 # Listing grid: bare lower-case <tr> rows and bare <td> cells, raw inner text.
 LISTING_ROW = r"(?s)<tr>(.*?)</tr>"
 LISTING_CELL = r"(?s)<td>(.*?)</td>"
@@ -51,6 +54,14 @@ LISTING_CELL = r"(?s)<td>(.*?)</td>"
 PLAZA_ID_PARAM = "TollPlazaID"
 
 
+def without_opaque_blocks(html: Column) -> Column:
+    """The document without script, style and comment blocks (skipped when it holds none)."""
+    return F.when(
+        F.instr(html, "<!--") + F.instr(F.lower(html), "<script") + F.instr(F.lower(html), "<style") > 0,
+        F.regexp_replace(html, F.lit(OPAQUE_BLOCKS), F.lit("")),
+    ).otherwise(html)
+
+
 def title_markup(html: Column) -> Column:
     """Inner markup of the first <lable> in the first <p> of the first PA15 element.
 

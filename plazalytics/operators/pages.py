@@ -131,14 +131,24 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     document, a table or a row runs once; Spark keeps the stages apart rather
     than inlining (and repeating) the expensive expressions.
     """
-    html = F.col("html")
-    s1 = pages.select(
+    raw = F.col("html")
+    s0 = pages.select(
         "page_id",
         "fetched_at",
         "status_code",
         markup.url_plaza_id(F.col("url")).alias("plaza_id"),
-        (F.coalesce(F.col("status_code") == 200, F.lit(False)) & html.isNotNull()).alias("_responded"),
-        F.when(html.isNotNull(), F.concat(F.md5(html), F.sha1(html))).alias("body_hash"),
+        (F.coalesce(F.col("status_code") == 200, F.lit(False)) & raw.isNotNull()).alias("_responded"),
+        F.when(raw.isNotNull(), F.concat(F.md5(raw), F.sha1(raw))).alias("body_hash"),
+        markup.without_opaque_blocks(raw).alias("_doc"),
+    )
+    html = F.col("_doc")
+    s1 = s0.select(
+        "page_id",
+        "fetched_at",
+        "status_code",
+        "plaza_id",
+        "_responded",
+        "body_hash",
         markup.title_markup(html).alias("_lable"),
         markup.info_tables(html).alias("_tables"),
     )

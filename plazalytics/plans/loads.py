@@ -22,11 +22,13 @@ from plazalytics.plans.reports import publish_state_report
 from plazalytics.sources.tables import (
     read_table,
     run_dir,
+    latest_version,
     shared_dir,
     spread,
     table_path,
     write_and_read,
     write_table,
+    write_version,
 )
 
 
@@ -199,24 +201,22 @@ def dedupe_attribute_loads(spark: SparkSession, root: str, store: str | None = N
     return rewrite_in_place(spark.read.parquet(path).distinct(), path)
 
 
-def upsert_latest(batch: DataFrame, target_path: str) -> DataFrame:
+def upsert_latest(batch: DataFrame, target: str) -> DataFrame:
     """Merge a batch of attribute rows into a table keyed by plaza_id, keeping the latest row.
 
-    The merge keeps, per plaza, the row with the greatest loaded_at (ties by
-    the remaining columns, last wins), so an older batch never replaces a
-    newer row and merging the same batch again changes nothing.
+    The table lives as versions under ``target`` (see
+    :func:`plazalytics.sources.tables.write_version`); each merge writes the
+    next version from the current one and the batch. Per plaza the row with
+    the greatest loaded_at wins (ties by the remaining columns, last wins),
+    so an older batch never replaces a newer row and merging the same batch
+    again changes nothing. Returns the new version.
     """
     spark = batch.sparkSession
     rows = batch.select(*ATTRIBUTE_TABLE_COLUMNS)
-    if _path_exists(spark, target_path):
-        rows = spark.read.parquet(target_path).select(*ATTRIBUTE_TABLE_COLUMNS).unionByName(rows)
-    return rewrite_in_place(M.latest_attributes(rows), target_path)
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    current = latest_version(spark, target)
+    if current is not None:
+        rows = spark.read.parquet(current).select(*ATTRIBUTE_TABLE_COLUMNS).unionByName(rows)
+    return write_version(M.latest_attributes(rows), target)
 
 
 def upsert_latest_attributes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

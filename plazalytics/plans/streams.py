@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plazalytics.operators.listing import SUMMARY_COLUMNS
 from plazalytics.operators.pages import ATTRIBUTE_COLUMNS
-from plazalytics.sources.tables import run_dir, table_path
+from plazalytics.sources.tables import latest_version, run_dir, table_path
 from plazalytics.streaming import ingest
 
 
@@ -69,7 +69,7 @@ def streaming_latest_attributes(spark: SparkSession, root: str, out: str | None
 
 def _latest(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The newest snapshot a streaming job wrote, or an empty table before its first batch."""
-    path = ingest.latest_version(spark, folder)
+    path = latest_version(spark, folder)
     if path is None:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).select(*[f.split()[0] for f in schema.split(", ")])

@@ -82,6 +82,40 @@ def write_and_read(df: DataFrame, path: str, mode: str = "overwrite") -> DataFra
     return df.sparkSession.read.parquet(path)
 
 
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    """Path of the newest complete version ``<base>/v=<n>`` (None when there is none).
+
+    A version counts once its ``_SUCCESS`` marker exists, so a half-written
+    version left by a failed job is never read.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(base)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    versions = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            versions.append(name)
+    return f"{base}/{max(versions)}" if versions else None
+
+
+def write_version(df: DataFrame, base: str, version: int | None = None) -> DataFrame:
+    """Write ``df`` as a new version of the table at ``base`` and return it.
+
+    Readers see the previous version until the new one is complete; the new
+    content may be computed from the previous version without a rewrite in place.
+    """
+    spark = df.sparkSession
+    if version is None:
+        current = latest_version(spark, base)
+        version = int(current.rsplit("v=", 1)[1]) + 1 if current else 0
+    path = f"{base}/v={version:012d}"
+    write_table(df, path, "overwrite")
+    return spark.read.parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a scan at least one partition per core.
 

@@ -13,6 +13,7 @@ from conftest import data_dir
 from plazalytics.operators import fetches, listing as L, pages as P
 from plazalytics.operators.listing import SUMMARY_COLUMNS
 from plazalytics.operators.pages import ATTRIBUTE_COLUMNS
+from plazalytics.sources.tables import latest_version
 from plazalytics.streaming import ingest
 
 N_FILES = 5
@@ -101,7 +102,7 @@ def test_daily_fetch_counts_restart(spark, landed, scratch_dir):
     root, base = landed
     out = os.path.join(scratch_dir, "daily_counts")
     run_interrupted(ingest.start_daily_fetch_counts, spark, os.path.join(base, "pages"), out, out + "_cp")
-    got = spark_rows(spark.read.parquet(ingest.latest_version(spark, out)).select("day", "outcome", "fetches"))
+    got = spark_rows(spark.read.parquet(latest_version(spark, out)).select("day", "outcome", "fetches"))
     pages = spark.read.parquet(f"{root}/plaza_pages.parquet").dropDuplicates(["page_id"])
     expected = spark_rows(
         pages.select(
@@ -117,7 +118,7 @@ def test_latest_attributes_restart(spark, landed, scratch_dir):
     root, base = landed
     out = os.path.join(scratch_dir, "latest_attrs")
     run_interrupted(ingest.start_latest_attributes, spark, os.path.join(base, "pages"), out, out + "_cp")
-    got = spark_rows(spark.read.parquet(ingest.latest_version(spark, out)).select(*ATTRIBUTE_COLUMNS))
+    got = spark_rows(spark.read.parquet(latest_version(spark, out)).select(*ATTRIBUTE_COLUMNS))
     parsed = P.parse_distinct_pages(spark.read.parquet(f"{root}/plaza_pages.parquet"))
     latest = fetches.latest_good_page(parsed).select("page_id")
     assert got == spark_rows(P.attributes(parsed).join(latest, "page_id", "left_semi"))

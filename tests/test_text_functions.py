@@ -114,3 +114,13 @@ def test_commissioning_year(spark):
         None,
         None,
     ]
+
+
+def test_script_and_comment_content_is_not_markup(spark):
+    pages = [
+        '<script>var t = "<div class=\\"PA15\\"><p><lable>Fake (OMT)</lable></p></div>";</script>'
+        '<div class="PA15"><p><lable>Real (HAM)</lable></p></div>',
+        '<!-- <div class="PA15"><p><lable>Old (OMT)</lable></p></div> --><div class="PA15"><p><lable>New (TOT)</lable></p></div>',
+    ]
+    titles_found = run(spark, lambda c: markup.title_text(markup.without_opaque_blocks(c)), pages)
+    assert titles_found == ["Real (HAM)", "New (TOT)"]
