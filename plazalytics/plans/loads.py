@@ -9,6 +9,7 @@ it replaces.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -223,15 +224,21 @@ def upsert_latest_attributes(spark: SparkSession, root: str, target: str | None
     """Maintain the latest attribute row per plaza by merging the load runs one at a time.
 
     A load run is a UTC calendar date of loaded_at; runs are merged in date
-    order into ``target`` (by default a new table in a run folder).
+    order into ``target`` (by default a new table in a run folder). Each run
+    is selected with a ``loaded_at`` range filter, which reaches the Parquet
+    scan, so a run reads only the row groups written around that day instead
+    of the whole table.
     """
     target = target or f"{run_dir(spark, 'upsert_latest_attributes')}/latest_attributes"
     attrs = read_table(spark, root, "plaza_attributes")
-    dated = attrs.withColumn("_run", text.utc_date(F.col("loaded_at")))
-    runs = [r[0] for r in dated.select("_run").distinct().orderBy("_run").collect()]
+    runs = [r[0] for r in attrs.select(text.utc_date(F.col("loaded_at")).alias("d")).distinct().orderBy("d").collect()]
     result = None
     for run in runs:
-        result = upsert_latest(dated.where(F.col("_run") == F.lit(run)).drop("_run"), target)
+        start = dt.datetime(run.year, run.month, run.day, tzinfo=dt.timezone.utc)
+        batch = attrs.where(
+            (F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(start + dt.timedelta(days=1)))
+        )
+        result = upsert_latest(batch, target)
     if result is None:
         return M.latest_attributes(attrs)
     return result
