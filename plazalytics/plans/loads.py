@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plazalytics.functions import text
-from plazalytics.operators import listing as L, merge as M, pages as P, report as R
+from plazalytics.operators import history, listing as L, merge as M, pages as P, report as R
 from plazalytics.operators.merge import ATTRIBUTE_TABLE_COLUMNS
 from plazalytics.plans.pages import write_page_tables
 from plazalytics.plans.reports import publish_state_report
@@ -199,7 +199,7 @@ def dedupe_attribute_loads(spark: SparkSession, root: str, store: str | None = N
     """
     store = store or _start_store(spark, root, ("plaza_attributes",), "dedupe_attribute_loads")
     path = table_path(store, "plaza_attributes")
-    return rewrite_in_place(spark.read.parquet(path).distinct(), path)
+    return rewrite_in_place(history.dedupe_rows(spark.read.parquet(path)), path)
 
 
 def upsert_latest(batch: DataFrame, target: str) -> DataFrame:

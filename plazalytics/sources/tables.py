@@ -8,7 +8,6 @@ another wrote and a lost executor never loses committed output.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -128,13 +127,3 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for callers that need an OS path."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path

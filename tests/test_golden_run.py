@@ -8,6 +8,7 @@ import os
 
 import pytest
 
+from plazalytics.operators.merge import MERGED_COLUMNS
 from plazalytics.plans import loads
 
 # Made-up plazas for the test: id, state, listed name, page title, cost, revenue, capacity, traffic, target.
@@ -99,7 +100,8 @@ def test_tables(spark, golden_root):
     assert spark.read.parquet(f"{out}/fees").count() == 12
     rejects = {(r.stage, r.source_id, r.reason) for r in spark.read.parquet(f"{out}/all_rejects").collect()}
     assert rejects == {("listing", 1, "bad_width"), ("listing", 3, "bad_json"), ("page", 1106, "bad_title")}
-    assert spark.read.parquet(f"{out}/merged").count() == 5
+    merged = spark.read.parquet(f"{out}/merged")
+    assert merged.count() == 5 and tuple(merged.columns) == MERGED_COLUMNS
 
 
 def test_ingest_is_idempotent_and_appends_on_request(spark, golden_root):

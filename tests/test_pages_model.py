@@ -10,6 +10,7 @@ import pytest
 from comparing import spark_rows
 from conftest import data_dir
 from page_model import model
+from plazalytics.operators.pages import REASONS
 from plazalytics.plans import pages
 
 ATTRS = (
@@ -48,6 +49,7 @@ def test_status(case):
         (p["page_id"], p["plaza_id"], "accepted" if p["reason"] is None else "rejected", p["reason"]) for p in m.values()
     )
     assert spark_rows(pages.page_status(spark, root)) == expected
+    assert {r for _, _, _, r in expected} - {None} <= set(REASONS)
 
 
 def test_titles(case):
