@@ -115,14 +115,40 @@ def write_version(df: DataFrame, base: str, version: int | None = None) -> DataF
     return spark.read.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    A large input already arrives in many splits and is returned unchanged (no
-    shuffle). A small input stored in a few big row groups would otherwise
-    leave cores idle during heavy per-row parsing, so it is redistributed
-    round-robin.
+# Largest input (by Spark's size estimate) that spread() may redistribute.
+SPREAD_MAX_BYTES = 1 << 30
+
+# Logical operators that leave a scan's partitioning as it is.
+_SCAN_NODES = {"LogicalRelation", "Project", "Filter", "SubqueryAlias", "LogicalRDD", "Relation"}
+
+
+def _is_plain_scan(df: DataFrame) -> bool:
+    """True when the optimized plan is a file scan under projections and filters only."""
+    stack = [df._jdf.queryExecution().optimizedPlan()]
+    while stack:
+        node = stack.pop()
+        if node.nodeName() not in _SCAN_NODES:
+            return False
+        children = node.children()
+        stack.extend(children.apply(i) for i in range(children.size()))
+    return True
+
+
+def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Give a small scan at least one partition per core before heavy per-row work.
+
+    A small input stored in a few big row groups would leave most cores idle
+    while its pages are parsed, so it is redistributed round-robin. Inputs
+    that are not plain scans (their parallelism is already set by a
+    shuffle), that already have a split per core, or that are larger than
+    ``max_bytes`` by the optimizer's estimate are returned unchanged: moving
+    raw documents across the cluster would cost more than the idle cores.
     """
+    if not _is_plain_scan(df):
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size > max_bytes:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
