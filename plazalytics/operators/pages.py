@@ -55,6 +55,9 @@ REASONS = (
     "bad_title",
 )
 
+# Column naming each stored row's place (file, row index); see with_row_locator.
+ROW_LOCATOR = "_row_locator"
+
 ATTRIBUTE_COLUMNS = (
     "page_id",
     "fetched_at",
@@ -132,7 +135,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     than inlining (and repeating) the expensive expressions.
     """
     raw = F.col("html")
+    carry = [c for c in (ROW_LOCATOR,) if c in pages.columns]
     s0 = pages.select(
+        *carry,
         "page_id",
         "fetched_at",
         "status_code",
@@ -143,6 +148,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
     html = F.col("_doc")
     s1 = s0.select(
+        *carry,
         "page_id",
         "fetched_at",
         "status_code",
@@ -154,6 +160,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
     t1, t2 = F.get(F.col("_tables"), 0), F.get(F.col("_tables"), 1)
     s2 = s1.select(
+        *carry,
         "page_id",
         "fetched_at",
         "status_code",
@@ -167,6 +174,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         _grid(t2).alias("_g2"),
     )
     s3 = s2.select(
+        *carry,
         "page_id",
         "fetched_at",
         "status_code",
@@ -187,6 +195,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         lambda r, i: F.struct(i.cast("int").alias("row_index"), text.values_of(r).alias("values")),
     )
     s4 = s3.select(
+        *carry,
         "page_id",
         "fetched_at",
         "status_code",
@@ -230,6 +239,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         ),
     )
     return s5.select(
+        *carry,
         "page_id",
         "fetched_at",
         "status_code",
@@ -248,9 +258,40 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def with_row_locator(pages: DataFrame) -> DataFrame:
+    """Add a 64-bit locator of each stored row: a hash of its file path and row index in the file.
+
+    Only a file scan has it; take it before any repartitioning. Two copies of
+    one page share a locator only on a 64-bit hash collision.
+    """
+    return pages.select(
+        "*", F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias(ROW_LOCATOR)
+    )
+
+
 def parse_distinct_pages(pages: DataFrame) -> DataFrame:
-    """:func:`parse_pages`, then one row per page_id (copies parse identically)."""
-    return parse_pages(pages).dropDuplicates(["page_id"])
+    """:func:`parse_pages`, then one row per page_id (copies are identical rows).
+
+    With a row locator (:func:`with_row_locator`), the repeated page ids and
+    the one copy of each to keep are found on the page_id and locator
+    columns alone; parsed rows are then filtered through a left join with
+    that (normally small) set, which adaptive execution broadcasts, so parsed
+    rows are not shuffled at all. Without a locator the parsed rows are
+    de-duplicated with a shuffle on page_id.
+    """
+    parsed = parse_pages(pages)
+    if ROW_LOCATOR not in pages.columns:
+        return parsed.dropDuplicates(["page_id"])
+    repeated = (
+        pages.groupBy("page_id")
+        .agg(F.count(F.lit(1)).alias("_copies"), F.min(ROW_LOCATOR).alias("_keep"))
+        .where(F.col("_copies") > 1)
+        .select("page_id", "_keep")
+    )
+    kept = parsed.join(repeated, "page_id", "left").where(
+        F.col("_keep").isNull() | (F.col(ROW_LOCATOR) == F.col("_keep"))
+    )
+    return kept.drop(ROW_LOCATOR, "_keep")
 
 
 def page_status(parsed: DataFrame) -> DataFrame:

@@ -72,8 +72,8 @@ def ingest_all(spark: SparkSession, root: str, out: str | None = None, mode: str
     summary = L.summary_rows(parsed_listing)
     write_table(summary, f"{out}/summary", mode)
     listed = summary.select("plaza_id").distinct()
-    chosen = latest_landed_pages(read_table(spark, root, "plaza_pages"), listed)
-    parsed = P.parse_distinct_pages(spread(chosen))
+    chosen = latest_landed_pages(spread(P.with_row_locator(read_table(spark, root, "plaza_pages"))), listed)
+    parsed = P.parse_distinct_pages(chosen)
     stored = write_and_read(parsed, f"{out}/_parsed_pages")
     write_table(P.attributes(stored), f"{out}/attributes", mode)
     write_table(P.fee_rows(stored), f"{out}/fees", mode)
@@ -95,7 +95,7 @@ def end_to_end_state_report(spark: SparkSession, root: str, out: str | None = No
     out = out or run_dir(spark, "end_to_end_state_report")
     parsed_listing = write_and_read(L.parse_listing(read_table(spark, root, "listing_payloads")), f"{out}/_parsed_listing")
     write_table(L.summary_rows(parsed_listing), f"{out}/summary")
-    parsed_pages = P.parse_distinct_pages(spread(read_table(spark, root, "plaza_pages")))
+    parsed_pages = P.parse_distinct_pages(spread(P.with_row_locator(read_table(spark, root, "plaza_pages"))))
     tables = write_page_tables(parsed_pages, out)
     write_table(
         L.as_rejects(L.listing_rejects(parsed_listing)).unionByName(tables["rejects"]), f"{out}/all_rejects"
@@ -148,7 +148,7 @@ def append_page_attributes(spark: SparkSession, root: str, store: str | None = N
     """
     store = store or _start_store(spark, root, ("plaza_attributes", "plaza_fees"), "append_page_attributes")
     parsed = write_and_read(
-        P.parse_distinct_pages(spread(read_table(spark, root, "plaza_pages"))),
+        P.parse_distinct_pages(spread(P.with_row_locator(read_table(spark, root, "plaza_pages")))),
         f"{store}/_parsed_pages_{uuid.uuid4().hex[:12]}",
     )
     attrs = P.attributes(parsed).withColumnRenamed("fetched_at", "loaded_at").drop("page_id")

@@ -16,7 +16,7 @@ def landed_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def parsed_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct page parsed once (status, title fields, sheet, tariff rows)."""
-    return P.parse_distinct_pages(spread(landed_pages(spark, root)))
+    return P.parse_distinct_pages(spread(P.with_row_locator(landed_pages(spark, root))))
 
 
 def page_keys(spark: SparkSession, root: str) -> DataFrame:
