@@ -15,7 +15,11 @@ def data_root() -> str:
 
 
 def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
+    """A scale folder under TEST_DATA_DIR; tests on a folder that is not there are skipped."""
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} folder under TEST_DATA_DIR")
+    return path
 
 
 @pytest.fixture(scope="session")
