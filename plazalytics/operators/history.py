@@ -207,3 +207,32 @@ def state_plazas_by_load_run(attributes: DataFrame, summary: DataFrame) -> DataF
     states = summary.select("plaza_id", "state").distinct()
     paired = runs.join(states, "plaza_id", "left")
     return paired.groupBy("run_date", "state").agg(F.countDistinct("plaza_id").alias("plazas"))
+
+
+def tariff_consistency(fees: DataFrame) -> DataFrame:
+    """Current fare ladder per plaza and vehicle class, flagging classes whose fares are out of order.
+
+    From each plaza's latest load: the greatest single, return and monthly
+    fare of each named vehicle class, the return and monthly fares as
+    multiples of the single fare, and ``inconsistent`` when a return fare is
+    below the single fare or a monthly pass below the return fare (only
+    where both fares are present).
+    """
+    latest = latest_fee_schedule(fees).where(F.col("vehicle_type").isNotNull())
+    per_class = latest.groupBy("plaza_id", "loaded_at", "vehicle_type").agg(
+        F.max("single_journey").alias("single_journey"),
+        F.max("return_journey").alias("return_journey"),
+        F.max("monthly_pass").alias("monthly_pass"),
+    )
+    single, ret, monthly = F.col("single_journey"), F.col("return_journey"), F.col("monthly_pass")
+    return per_class.select(
+        "plaza_id",
+        "loaded_at",
+        "vehicle_type",
+        "single_journey",
+        "return_journey",
+        "monthly_pass",
+        F.when(single != 0, ret / single).alias("return_ratio"),
+        F.when(single != 0, monthly / single).alias("monthly_ratio"),
+        F.coalesce((ret < single) | (monthly < ret), F.lit(False)).alias("inconsistent"),
+    )

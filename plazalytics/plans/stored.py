@@ -173,3 +173,8 @@ def near_duplicate_pages(spark: SparkSession, root: str) -> DataFrame:
     from plazalytics.operators.similarity import near_duplicate_pages as near_duplicates
 
     return near_duplicates(page_plans.parsed_pages(spark, root))
+
+
+def tariff_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Current fare ladder per plaza and vehicle class, with out-of-order fares flagged."""
+    return history.tariff_consistency(_fees(spark, root))
