@@ -94,3 +94,8 @@ def fee_levels_by_state_and_class(spark: SparkSession, root: str) -> DataFrame:
     """Current single-journey fee levels per state and vehicle class."""
     fees = read_table(spark, root, "plaza_fees")
     return R.fee_levels_by_state_and_class(history.latest_fee_schedule(fees), read_table(spark, root, "toll_summary"))
+
+
+def category_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """The per-state report in wide form: one ``n_<type>`` count column per operation type, zero-filled."""
+    return R.wide_state_report(R.state_insights(merged_rows(spark, root)))
