@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plazalytics.operators import fetches, pages as P
 from plazalytics.sources.tables import read_table, run_dir, spread, write_and_read, write_table
@@ -63,14 +62,9 @@ def page_status(spark: SparkSession, root: str, out: str | None = None) -> DataF
     Writes the page rejects (stage, source_id, reason) to ``<out>/rejects``.
     """
     out = out or run_dir(spark, "page_status")
-    parsed = write_and_read(P.page_status(parsed_pages(spark, root)), f"{out}/_page_status")
-    write_table(
-        parsed.where(F.col("reason").isNotNull()).select(
-            F.lit("page").alias("stage"), F.col("page_id").alias("source_id"), "reason"
-        ),
-        f"{out}/rejects",
-    )
-    return parsed
+    status = write_and_read(P.page_status(parsed_pages(spark, root)), f"{out}/_page_status")
+    write_table(P.page_rejects(status), f"{out}/rejects")
+    return status
 
 
 def parse_plaza_titles(spark: SparkSession, root: str) -> DataFrame:

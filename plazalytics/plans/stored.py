@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plazalytics.operators import history, merge as M, quality, report as R
+from plazalytics.operators import fetches, history, merge as M, quality, report as R, similarity
 from plazalytics.plans import listing as listing_plans, pages as page_plans
-from plazalytics.operators import fetches
 from plazalytics.sources.tables import read_table, run_dir, write_and_read
 
 
@@ -163,16 +162,12 @@ def listing_page_name_check(spark: SparkSession, root: str) -> DataFrame:
 
 def fuzzy_name_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Summary and attribute names of one plaza id that differ only in form or by a qualifier."""
-    from plazalytics.operators.similarity import fuzzy_name_reconciliation as reconcile
-
-    return reconcile(_summary(spark, root), _attributes(spark, root))
+    return similarity.fuzzy_name_reconciliation(_summary(spark, root), _attributes(spark, root))
 
 
 def near_duplicate_pages(spark: SparkSession, root: str) -> DataFrame:
     """Accepted pages of different plazas with nearly identical tariff and sheet content."""
-    from plazalytics.operators.similarity import near_duplicate_pages as near_duplicates
-
-    return near_duplicates(page_plans.parsed_pages(spark, root))
+    return similarity.near_duplicate_pages(page_plans.parsed_pages(spark, root))
 
 
 def tariff_consistency(spark: SparkSession, root: str) -> DataFrame:
