@@ -122,3 +122,19 @@ def test_latest_attributes_restart(spark, landed, scratch_dir):
     parsed = P.parse_distinct_pages(spark.read.parquet(f"{root}/plaza_pages.parquet"))
     latest = fetches.latest_good_page(parsed).select("page_id")
     assert got == spark_rows(P.attributes(parsed).join(latest, "page_id", "left_semi"))
+
+
+def test_stream_jobs_equal_batch_jobs(spark, scratch_dir):
+    from plazalytics.plans import listing as listing_plans, pages as page_plans, streams
+
+    root = data_dir("sf0.01")
+    out = os.path.join(scratch_dir, "resume_job")
+    first = spark_rows(streams.resume_page_ingest(spark, root, out=out))
+    again = spark_rows(streams.resume_page_ingest(spark, root, out=out))
+    assert first == again == spark_rows(page_plans.build_details(spark, root))
+    assert spark_rows(streams.streaming_listing_ingest(spark, root)) == spark_rows(listing_plans.summary_rows(spark, root))
+    parsed = page_plans.parsed_pages(spark, root)
+    latest = fetches.latest_good_page(parsed).select("page_id")
+    assert spark_rows(streams.streaming_latest_attributes(spark, root)) == spark_rows(
+        P.attributes(parsed).join(latest, "page_id", "left_semi")
+    )
