@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import hashlib
 import math
 from collections import Counter, defaultdict
@@ -150,3 +151,29 @@ def test_identity_groups_union_find(spark, world):
         members[find(pid)].append(pid)
     expected = Counter((pid, min(g), len(g)) for g in members.values() for pid in g)
     assert spark_rows(stored.plaza_identity_groups(spark, root)) == expected
+
+
+def test_ingest_all_counts(spark, world, scratch_dir):
+    from plazalytics.plans import loads
+
+    root, raw, by_id, models, _ = world
+    summary = listing.summary_rows(spark, root).collect()
+    rejects = listing.listing_rejects(spark, root).count()
+    listed = {r.plaza_id for r in summary}
+    latest = {}
+    for pid, r in by_id.items():
+        z = url_id(r["url"])
+        if z in listed:
+            key = (_ts(r["fetched_at"]), pid)
+            latest[z] = max(latest.get(z, key), key)
+    chosen = [models[pid] for _, pid in latest.values()]
+    accepted = [m for m in chosen if m["reason"] is None]
+    expected = {
+        "summary": len(summary),
+        "attributes": len(accepted),
+        "fees": sum(len(m["fees"]) for m in accepted),
+        "rejects": rejects + len(chosen) - len(accepted),
+    }
+    out = f"{scratch_dir}/ingest-{os.path.basename(root)}"
+    got = {r.table_name: r.row_count for r in loads.ingest_all(spark, root, out=out).collect()}
+    assert got == expected
