@@ -55,11 +55,8 @@ PLAZA_ID_PARAM = "TollPlazaID"
 
 
 def without_opaque_blocks(html: Column) -> Column:
-    """The document without script, style and comment blocks (skipped when it holds none)."""
-    return F.when(
-        F.instr(html, "<!--") + F.instr(F.lower(html), "<script") + F.instr(F.lower(html), "<style") > 0,
-        F.regexp_replace(html, F.lit(OPAQUE_BLOCKS), F.lit("")),
-    ).otherwise(html)
+    """The document without script, style and comment blocks."""
+    return F.regexp_replace(html, F.lit(OPAQUE_BLOCKS), F.lit(""))
 
 
 def title_markup(html: Column) -> Column:

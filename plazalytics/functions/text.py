@@ -13,6 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Unicode white space: the characters a Unicode-aware trim removes (tab to carriage return,
+# the file/group/record/unit separators, space, next line, no-break space, ogham space mark,
+# en quad to hair space, line and paragraph separators, narrow no-break space, medium
+# mathematical space, ideographic space).
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Cell values that mean "no value" on the detail pages.
 NULL_TOKENS = ("", "NA", "N/A")
 
@@ -50,8 +60,11 @@ def last_group(c: Column, pattern: str, group: int = 1) -> Column:
 
 
 def strip_ws(c: Column) -> Column:
-    """Trim Unicode white space at both ends (Spark's ``trim`` only strips spaces)."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    """Trim Unicode white space at both ends (Spark's plain ``trim`` only strips spaces).
+
+    A character-set trim over :data:`WHITESPACE`; no regex runs.
+    """
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def strip_tags(c: Column) -> Column:
@@ -91,7 +104,7 @@ def value_of_text(t: Column) -> Column:
     """
     return (
         F.when(t.isin(*NULL_TOKENS), F.lit(None).cast("string"))
-        .when(t.rlike(NUMERIC_WITH_COMMAS), F.regexp_replace(t, ",", ""))
+        .when((F.instr(t, ",") > 0) & t.rlike(NUMERIC_WITH_COMMAS), F.replace(t, F.lit(","), F.lit("")))
         .otherwise(t)
     )
 
