@@ -115,8 +115,8 @@ def cell_value(c: Column) -> Column:
 
 
 def texts_of(cells: Column) -> Column:
-    """Element-wise :func:`markup_text` over an array of cell markup."""
-    return F.transform(F.transform(F.transform(cells, strip_tags), decode_entities), strip_ws)
+    """Element-wise :func:`markup_text` over an array of cell markup, in one pass."""
+    return F.transform(cells, markup_text)
 
 
 def values_of(texts: Column) -> Column:

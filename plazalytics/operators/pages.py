@@ -101,14 +101,18 @@ def distinct_page_keys(pages: DataFrame) -> DataFrame:
     return page_keys(pages).dropDuplicates(["page_id"])
 
 
-def _cells_map(headers: Column, values: Column) -> Column:
+def _cells_map(headers: Column, values: Column, distinct_headers: Column) -> Column:
     """Map header -> cell, padding missing trailing cells with null.
 
-    A header text that repeats keeps its first column.
+    A header text that repeats keeps its first column; pages whose headers
+    are all distinct (nearly all) take the direct ``map_from_arrays`` path.
     """
+    padded = F.transform(headers, lambda h, j: F.get(values, j))
     entries = F.transform(headers, lambda h, j: F.struct(h.alias("k"), F.get(values, j).alias("v"), j.alias("j")))
     first = F.filter(entries, lambda e: F.array_position(headers, e["k"]) == e["j"] + 1)
-    return F.map_from_entries(F.transform(first, lambda e: F.struct(e["k"], e["v"])))
+    return F.when(distinct_headers, F.map_from_arrays(headers, padded)).otherwise(
+        F.map_from_entries(F.transform(first, lambda e: F.struct(e["k"], e["v"])))
+    )
 
 
 def _grid(table: Column) -> Column:
@@ -230,12 +234,16 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .when(missing_label, "missing_label")
         .when(F.col("plaza_name").isNull(), "bad_title")
     )
-    s5 = s4.select("*", reason.alias("reason"))
+    s5 = s4.select(
+        "*",
+        reason.alias("reason"),
+        (F.size(F.array_distinct("fee_headers")) == F.size("fee_headers")).alias("_distinct_headers"),
+    )
     fees = F.transform(
         F.col("_fee_rows"),
         lambda r: F.struct(
             r["row_index"].alias("row_index"),
-            _cells_map(F.col("fee_headers"), r["values"]).alias("cells"),
+            _cells_map(F.col("fee_headers"), r["values"], F.col("_distinct_headers")).alias("cells"),
         ),
     )
     return s5.select(
