@@ -27,7 +27,7 @@ def jobs() -> dict:
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
             params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
+            if params[:2] in (["spark", "root"], ["spark", "store"]):
                 found[name] = fn
     return found
 
@@ -36,8 +36,9 @@ def main(argv: list[str] | None = None) -> None:
     available = jobs()
     parser = argparse.ArgumentParser(prog="plazalytics", description="Run a toll-plaza data job.")
     parser.add_argument("job", help="job name, or 'list'")
-    parser.add_argument("root", nargs="?", help="folder holding the input tables as <name>.parquet")
+    parser.add_argument("root", nargs="?", help="folder holding the input tables as <name>.parquet (the store, for store jobs)")
     parser.add_argument("--out", help="output folder for jobs that write tables")
+    parser.add_argument("--store", help="folder of stored tables for jobs that append to or rewrite them")
     parser.add_argument("--save", help="write the job's result as Parquet here")
     args = parser.parse_args(argv)
     if args.job == "list":
@@ -49,7 +50,12 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"unknown job or missing root; run 'list' to see the {len(available)} jobs")
     fn = available[args.job]
     spark = SparkSession.builder.appName(f"plazalytics-{args.job}").getOrCreate()
-    kwargs = {"out": args.out} if args.out and "out" in inspect.signature(fn).parameters else {}
+    params = inspect.signature(fn).parameters
+    kwargs = {}
+    if args.out and "out" in params:
+        kwargs["out"] = args.out
+    if args.store and "store" in params and list(params)[1] != "store":
+        kwargs["store"] = args.store
     result = fn(spark, args.root, **kwargs)
     if args.save:
         result.write.mode("overwrite").parquet(args.save)

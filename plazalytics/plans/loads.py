@@ -129,24 +129,15 @@ def append_rows(new_rows: DataFrame, target_path: str) -> None:
     write_table(conform_to(new_rows, target), target_path, "append")
 
 
-def _start_store(spark: SparkSession, root: str, names: tuple[str, ...], job: str) -> str:
-    """A new store folder holding copies of ``names`` from ``root``."""
-    store = run_dir(spark, job)
-    for name in names:
-        write_table(read_table(spark, root, name), table_path(store, name))
-    return store
-
-
-def append_page_attributes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Append freshly parsed page attributes (and their fees) to the stored tables.
-
-    ``store`` holds ``plaza_attributes.parquet`` and ``plaza_fees.parquet``;
-    by default a new store is started from copies of the tables under
-    ``root``. New attribute rows take the page's fetch time as loaded_at;
-    fee rows spread their cells into the stored fee columns. Returns the
-    attribute table after the append.
+def append_page_attributes(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """Append freshly parsed page attributes (and their fees) to the stored tables in ``store``.
+
+    ``root`` holds the landed ``plaza_pages``; ``store`` holds
+    ``plaza_attributes.parquet`` and ``plaza_fees.parquet``. New attribute
+    rows take the page's fetch time as loaded_at; fee rows spread their
+    cells into the stored fee columns. Stored rows are never rewritten.
+    Returns the attribute table after the append.
     """
-    store = store or _start_store(spark, root, ("plaza_attributes", "plaza_fees"), "append_page_attributes")
     parsed = write_and_read(
         P.parse_distinct_pages(spread(P.with_row_locator(read_table(spark, root, "plaza_pages")))),
         f"{store}/_parsed_pages_{uuid.uuid4().hex[:12]}",
@@ -191,13 +182,8 @@ def rewrite_in_place(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def dedupe_attribute_loads(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Rewrite the stored attribute table without exact repeated rows.
-
-    ``store`` holds ``plaza_attributes.parquet``; by default a new store is
-    started from a copy of the table under ``root``.
-    """
-    store = store or _start_store(spark, root, ("plaza_attributes",), "dedupe_attribute_loads")
+def dedupe_attribute_loads(spark: SparkSession, store: str) -> DataFrame:
+    """Rewrite ``<store>/plaza_attributes.parquet`` in place without exact repeated rows."""
     path = table_path(store, "plaza_attributes")
     return rewrite_in_place(history.dedupe_rows(spark.read.parquet(path)), path)
 

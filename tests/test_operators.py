@@ -18,7 +18,7 @@ from conftest import data_dir
 from plazalytics.operators import report as R
 from plazalytics.operators.merge import ATTRIBUTE_TABLE_COLUMNS, latest_attributes
 from plazalytics.operators.sequence import with_previous
-from plazalytics.plans import loads
+from plazalytics.plans import loads, pages as pages_plans
 from plazalytics.sources.tables import read_table
 
 
@@ -136,9 +136,23 @@ def test_rewrite_in_place_dedupes(spark, scratch_dir):
 
 
 @pytest.mark.parametrize("scale", ["odd"])
-def test_dedupe_job_leaves_given_tables_alone(spark, scale):
+def test_dedupe_job_rewrites_its_store(spark, scratch_dir, scale):
     root = data_dir(scale)
+    store = os.path.join(scratch_dir, f"dedupe-store-{scale}")
+    read_table(spark, root, "plaza_attributes").write.parquet(os.path.join(store, "plaza_attributes.parquet"))
+    out = loads.dedupe_attribute_loads(spark, store)
+    expected = read_table(spark, root, "plaza_attributes").distinct()
+    assert spark_rows(out) == spark_rows(expected)
+    assert spark_rows(read_table(spark, store, "plaza_attributes")) == spark_rows(expected)
+
+
+def test_append_job_appends_to_its_store(spark, scratch_dir):
+    root = data_dir("sf0.01")
+    store = os.path.join(scratch_dir, "append-store")
+    for name in ("plaza_attributes", "plaza_fees"):
+        read_table(spark, root, name).write.parquet(os.path.join(store, f"{name}.parquet"))
     before = read_table(spark, root, "plaza_attributes").count()
-    out = loads.dedupe_attribute_loads(spark, root)
-    assert out.count() == read_table(spark, root, "plaza_attributes").distinct().count()
-    assert read_table(spark, root, "plaza_attributes").count() == before
+    out = loads.append_page_attributes(spark, root, store)
+    added = pages_plans.build_details(spark, root).count()
+    assert out.count() == before + added
+    assert out.columns == read_table(spark, root, "plaza_attributes").columns
