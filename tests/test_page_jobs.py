@@ -177,3 +177,34 @@ def test_ingest_all_counts(spark, world, scratch_dir):
     out = f"{scratch_dir}/ingest-{os.path.basename(root)}"
     got = {r.table_name: r.row_count for r in loads.ingest_all(spark, root, out=out).collect()}
     assert got == expected
+
+
+def test_name_check_and_reject_summary(spark, world):
+    from comparing import duckdb_rows
+    from plazalytics.plans.reference_sql import reference_sql
+
+    root, raw, by_id, models, summary = world
+    _, latest_listing = duckdb_rows(reference_sql("latest_listing_rows"), root)
+    listing_names = {row[0]: row[-1] for row in latest_listing.elements()}
+    best = {}
+    for pid, m in models.items():
+        if m["reason"] is None:
+            key = (_ts(by_id[pid]["fetched_at"]), pid)
+            best[m["plaza_id"]] = max(best.get(m["plaza_id"], key), key)
+    expected = Counter()
+    for z, (_t, pid) in best.items():
+        if z in listing_names:
+            page_name = models[pid]["plaza_name"]
+            ln = listing_names[z]
+            expected[(z, ln, page_name, ln is not None and ln == page_name)] += 1
+    assert spark_rows(stored.listing_page_name_check(spark, root)) == expected
+
+    _, listing_rejects = duckdb_rows(reference_sql("listing_rejects"), root)
+    counts = Counter(("listing", reason) for _p, _r, reason in listing_rejects.elements())
+    counts.update(("page", m["reason"]) for m in models.values() if m["reason"] is not None)
+    pairs = {(r["plaza_id"], r["plaza_name"]) for r in pq.read_table(f"{root}/plaza_attributes.parquet").to_pylist()}
+    counts["merge", "unmatched"] += sum(
+        1 for r in summary if r["plaza_name"] is None or (r["plaza_id"], r["plaza_name"]) not in pairs
+    )
+    expected_summary = Counter((stage, reason, n) for (stage, reason), n in counts.items() if n > 0)
+    assert spark_rows(stored.reject_summary(spark, root)) == expected_summary
