@@ -41,9 +41,11 @@ def shared_dir(spark: SparkSession) -> str:
     made and registered as the checkpoint folder.
     """
     conf = spark.conf.get(CHECKPOINT_CONF, None)
+    current = spark.sparkContext.getCheckpointDir()
     if conf:
+        if not current:
+            spark.sparkContext.setCheckpointDir(conf)
         return conf.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     local = tempfile.mkdtemp(prefix="plazalytics-")
