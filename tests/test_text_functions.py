@@ -124,3 +124,25 @@ def test_script_and_comment_content_is_not_markup(spark):
     ]
     titles_found = run(spark, lambda c: markup.title_text(markup.without_opaque_blocks(c)), pages)
     assert titles_found == ["Real (HAM)", "New (TOT)"]
+
+
+def test_large_listing_bodies(spark):
+    """Bodies beyond the variant size limit are still typed correctly (made-up bodies built in the JVM)."""
+    from plazalytics.operators import listing as L
+
+    row = "<tr><td>1</td><td>S</td><td>NH</td><td><a onclick=o(5)> Kel</a></td><td>Km</td><td>A</td></tr>"
+    n = 17 * 1024 * 1024 // len(row)
+    payloads = spark.createDataFrame(
+        [(1, '{"d": "', '"}'), (2, '{"d": ', "}"), (3, '{"x": 1, "d": "', '"}'), (4, '{"d": "', "")],
+        "payload_id bigint, head string, tail string",
+    ).select(
+        "payload_id",
+        F.current_timestamp().alias("fetched_at"),
+        F.concat(
+            "head",
+            F.when(F.col("payload_id") == 2, F.repeat(F.lit("1"), 17 * 1024 * 1024)).otherwise(F.repeat(F.lit(row), n)),
+            "tail",
+        ).alias("body"),
+    )
+    got = {r.payload_id: r.grid is not None for r in L.unwrap_payloads(payloads).select("payload_id", "grid").collect()}
+    assert got == {1: True, 2: False, 3: True, 4: False}
