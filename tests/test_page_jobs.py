@@ -208,3 +208,58 @@ def test_name_check_and_reject_summary(spark, world):
     )
     expected_summary = Counter((stage, reason, n) for (stage, reason), n in counts.items() if n > 0)
     assert spark_rows(stored.reject_summary(spark, root)) == expected_summary
+
+
+def _lenient(v):
+    import re
+
+    m = re.fullmatch(r"\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*", v or "")
+    if not m:
+        return 0
+    n = int(m.group(1))
+    return n if -(2**31) <= n < 2**31 else 0
+
+
+def test_end_to_end_report(spark, world, scratch_dir):
+    import re
+
+    from comparing import duckdb_rows
+    from plazalytics.plans import loads
+    from plazalytics.plans.reference_sql import reference_sql
+
+    root, raw, by_id, models, _ = world
+    cols, latest_listing = duckdb_rows(reference_sql("latest_listing_rows"), root)
+    listing_rows = [dict(zip(cols, r)) for r in latest_listing.elements()]
+    best = {}
+    for pid, m in models.items():
+        if m["reason"] is None:
+            key = (_ts(by_id[pid]["fetched_at"]), pid)
+            best[m["plaza_id"]] = max(best.get(m["plaza_id"], key), key)
+    pages_by_plaza = {z: models[pid] for z, (_t, pid) in best.items()}
+    merged = []
+    for row in listing_rows:
+        page = pages_by_plaza.get(row["plaza_id"])
+        if page is None or row["plaza_name"] is None or row["plaza_name"] != page["plaza_name"]:
+            continue
+        a = page["attributes"]
+        op = page["operation_type"].replace("(Toll", "")
+        norm = re.sub(r"\s+", "", re.sub(r"[0-9]+", "Unknown", op, flags=re.ASCII), flags=re.ASCII)
+        merged.append((row["state"], norm, [_lenient(a[k]) for k in ("capital_cost", "revenue", "design_capacity", "traffic", "target_traffic")]))
+    types = sorted({t for _, t, _ in merged})
+    per_state = {}
+    for state, t, measures in merged:
+        totals, counts = per_state.setdefault(state, ([0] * 5, Counter()))
+        for i, v in enumerate(measures):
+            totals[i] += v
+        counts[t] += 1
+    expected = sorted(
+        ((s, *tot, sum(c.values()), tuple((t, c[t]) for t in types)) for s, (tot, c) in per_state.items()),
+        key=lambda r: (r[6], "" if r[0] is None else r[0], r[0] is not None),
+    )
+    out = f"{scratch_dir}/e2e-{os.path.basename(root)}"
+    got = [
+        (r.state, r.total_capital_cost, r.total_revenue, r.total_design_capacity, r.total_traffic, r.total_target_traffic, r.plaza_count, tuple(sorted(r.type_counts.items())))
+        for r in loads.end_to_end_state_report(spark, root, out=out).collect()
+    ]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+    assert [r[6] for r in got] == sorted(r[6] for r in got)
