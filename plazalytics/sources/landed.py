@@ -44,13 +44,27 @@ def read_page_files(spark: SparkSession, path: str, url_template: str) -> DataFr
     )
 
 
-def save_as_table(df: DataFrame, name: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as a catalog table (replacing it, schema included, or appending by name)."""
+def save_as_table(
+    df: DataFrame,
+    name: str,
+    mode: str = "overwrite",
+    partition_by: list[str] | None = None,
+    bucket_by: tuple[int, str] | None = None,
+) -> None:
+    """Write ``df`` as a catalog table (replacing it, schema included, or appending by name).
+
+    ``bucket_by=(n, "plaza_id")`` stores the rows in ``n`` buckets of that
+    column, sorted within each: tables bucketed alike (summary, attributes,
+    fees) then join on it without a shuffle.
+    """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"unsupported write mode: {mode}")
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        buckets, column = bucket_by
+        writer = writer.bucketBy(buckets, column).sortBy(column)
     if mode == "append" and df.sparkSession.catalog.tableExists(name):
         existing = df.sparkSession.table(name).columns
         df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in existing]).write.insertInto(name)

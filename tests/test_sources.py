@@ -47,3 +47,27 @@ def test_catalog_sink(spark):
     audit = {r.table_name: (r.present, r.row_count) for r in table_audit(spark, ["sink_check", "missing_table"]).collect()}
     assert audit == {"sink_check": (True, 2), "missing_table": (False, 0)}
     spark.sql("DROP TABLE sink_check")
+
+
+def test_bucketed_tables_join_without_shuffle(spark):
+    from conftest import data_dir
+    from plazalytics.operators.merge import join_and_clean
+    from plazalytics.sources.tables import read_table
+
+    root = data_dir("sf0.01")
+    spark.sql("DROP TABLE IF EXISTS bucket_summary")
+    spark.sql("DROP TABLE IF EXISTS bucket_attributes")
+    save_as_table(read_table(spark, root, "toll_summary"), "bucket_summary", bucket_by=(8, "plaza_id"))
+    save_as_table(read_table(spark, root, "plaza_attributes"), "bucket_attributes", bucket_by=(8, "plaza_id"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+    try:
+        merged = join_and_clean(spark.table("bucket_summary"), spark.table("bucket_attributes"))
+        merged.write.format("noop").mode("overwrite").save()
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.requireAllClusterKeysForCoPartition")
+        spark.sql("DROP TABLE bucket_summary")
+        spark.sql("DROP TABLE bucket_attributes")
+    assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
