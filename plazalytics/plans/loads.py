@@ -10,7 +10,6 @@ it replaces.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +20,9 @@ from plazalytics.operators.merge import ATTRIBUTE_TABLE_COLUMNS
 from plazalytics.plans.pages import write_page_tables
 from plazalytics.plans.reports import publish_state_report
 from plazalytics.sources.tables import (
+    latest_version,
     read_table,
     run_dir,
-    latest_version,
     shared_dir,
     spread,
     table_path,
@@ -140,7 +139,7 @@ def append_page_attributes(spark: SparkSession, root: str, store: str) -> DataFr
     """
     parsed = write_and_read(
         P.parse_distinct_pages(spread(P.with_row_locator(read_table(spark, root, "plaza_pages")))),
-        f"{store}/_parsed_pages_{uuid.uuid4().hex[:12]}",
+        f"{run_dir(spark, 'append_page_attributes')}/_parsed_pages",
     )
     attrs = P.attributes(parsed).withColumnRenamed("fetched_at", "loaded_at").drop("page_id")
     append_rows(attrs, table_path(store, "plaza_attributes"))
