@@ -194,9 +194,16 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         F.exists("_g2", lambda r: (F.size(r["cells"]) != 2) | r["th"]).alias("_odd_sheet"),
     )
     data_rows = F.filter("_t1", lambda r, i: i > 0)
-    fee_values = F.transform(
-        data_rows,
-        lambda r, i: F.struct(i.cast("int").alias("row_index"), text.values_of(r).alias("values")),
+
+    def filled(t: Column) -> Column:
+        # A cell's value is null exactly when its text is one of the null tokens.
+        return ~t.isin(*text.NULL_TOKENS)
+
+    # Non-blank data rows with their original position, as texts; values are
+    # only computed when the rows themselves are output.
+    fee_texts = F.filter(
+        F.transform(data_rows, lambda r, i: F.struct(i.cast("int").alias("row_index"), r.alias("texts"))),
+        lambda r: F.exists(r["texts"], filled),
     )
     s4 = s3.select(
         *carry,
@@ -216,7 +223,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         F.coalesce(F.get(F.col("_t1"), 0), F.array().cast("array<string>")).alias("fee_headers"),
         F.transform("_t2", lambda r: F.get(r, 0)).alias("_labels"),
         F.transform("_t2", lambda r: F.get(F.transform(F.array(F.get(r, 1)), text.value_of_text), 0)).alias("_values"),
-        F.filter(fee_values, lambda r: F.exists(r["values"], lambda v: v.isNotNull())).alias("_fee_rows"),
+        fee_texts.alias("_fee_rows"),
+        F.exists(data_rows, lambda r: F.exists(r, filled)).alias("_has_fee_row"),
     )
     labels = F.col("_labels")
     missing_label = ~F.forall(
@@ -229,7 +237,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .when(~has_title, "no_title")
         .when(F.col("_missing_table"), "missing_table")
         .when(F.col("_bad_markup") | F.col("_odd_sheet"), "unsupported_table")
-        .when(F.size("_fee_rows") == 0, "no_fee_rows")
+        .when(~F.col("_has_fee_row"), "no_fee_rows")
         .when(F.size(F.array_distinct(labels)) < F.size(labels), "duplicate_label")
         .when(missing_label, "missing_label")
         .when(F.col("plaza_name").isNull(), "bad_title")
@@ -243,7 +251,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         F.col("_fee_rows"),
         lambda r: F.struct(
             r["row_index"].alias("row_index"),
-            _cells_map(F.col("fee_headers"), r["values"], F.col("_distinct_headers")).alias("cells"),
+            _cells_map(F.col("fee_headers"), text.values_of(r["texts"]), F.col("_distinct_headers")).alias("cells"),
         ),
     )
     return s5.select(
