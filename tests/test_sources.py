@@ -89,3 +89,21 @@ def test_spread_only_redistributes_small_plain_scans(spark):
         assert spread(pages).rdd.getNumPartitions() == cores
     else:
         assert spread(pages) is pages
+
+
+def test_load_audit_reports_absent_tables(spark, scratch_dir):
+    import os
+
+    from conftest import data_dir
+    from plazalytics.operators.quality import load_audit
+    from plazalytics.sources.tables import read_table
+
+    root = os.path.join(scratch_dir, "partial_store")
+    summary = read_table(spark, data_dir("sf0.01"), "toll_summary")
+    summary.write.parquet(os.path.join(root, "toll_summary.parquet"))
+    audit = {r.table_name: (r.present, r.row_count, r.plaza_ids) for r in load_audit(spark, root).collect()}
+    assert audit == {
+        "toll_summary": (True, summary.count(), summary.select("plaza_id").distinct().count()),
+        "plaza_attributes": (False, 0, 0),
+        "plaza_fees": (False, 0, 0),
+    }
