@@ -107,3 +107,24 @@ def test_load_audit_reports_absent_tables(spark, scratch_dir):
         "plaza_attributes": (False, 0, 0),
         "plaza_fees": (False, 0, 0),
     }
+
+
+def test_merge_gate_with_empty_inputs(spark, scratch_dir):
+    import os
+
+    from conftest import data_dir
+    from plazalytics.plans import stored
+    from plazalytics.sources.tables import read_table
+
+    root = os.path.join(scratch_dir, "empty_store")
+    for name in ("toll_summary", "plaza_attributes", "plaza_fees"):
+        read_table(spark, data_dir("sf0.01"), name).limit(0).write.parquet(os.path.join(root, f"{name}.parquet"))
+    out = os.path.join(scratch_dir, "empty_merge")
+    merged = stored.merge_plazas(spark, root, out=out)
+    assert merged.count() == 0
+    assert not os.path.exists(os.path.join(out, "merged"))
+    assert {r.table_name: r.is_empty for r in spark.read.parquet(os.path.join(out, "inputs")).collect()} == {
+        "toll_summary": True,
+        "plaza_attributes": True,
+        "plaza_fees": True,
+    }
