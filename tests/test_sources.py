@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
 from plazalytics.operators import listing as L, pages as P
 from plazalytics.sources.landed import read_listing_files, read_page_files, save_as_table, table_audit
 
@@ -128,3 +130,14 @@ def test_merge_gate_with_empty_inputs(spark, scratch_dir):
         "plaza_attributes": True,
         "plaza_fees": True,
     }
+
+
+def test_report_write_failure_raises(spark, scratch_dir):
+    from plazalytics.plans.reports import publish_state_report
+
+    blocker = os.path.join(scratch_dir, "not_a_folder")
+    with open(blocker, "w") as f:
+        f.write("a file where the report folder's parent should be")
+    report = spark.createDataFrame([("S", 1, 1, 1, 1, 1, 1)], "state string, a bigint, b bigint, c bigint, d bigint, e bigint, plaza_count bigint")
+    with pytest.raises(Exception):
+        publish_state_report(report, os.path.join(blocker, "report"))
