@@ -4,8 +4,8 @@ The join is an exact equi-join on (plaza_id, plaza_name): null names never
 match and repeated rows on either side multiply, as a bag join does. Both
 sides grow with the data, so no side is broadcast by hint; adaptive query
 execution switches to a broadcast join on its own when a side proves small
-at run time, and splits skewed partitions (one plaza may hold a large share
-of the attribute loads) when they appear.
+at run time (the summary normally is), and then the attribute rows, a hot
+plaza's included, are not shuffled at all.
 """
 
 from __future__ import annotations
