@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plazalytics.llm import decontaminate, language, mixing, secrets, simhash
-from plazalytics.sources.tables import read_table
+from plazalytics.llm import decontaminate, language, mixing, secrets, simhash, substrings, topk, warc
+from plazalytics.sources.tables import read_table, run_dir
 
 
 def fold(id_col: str, parts: int) -> Column:
@@ -52,3 +52,21 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         F.coalesce(decontaminate.is_contaminated(F.col("n_hit"), F.col("n_words")), F.lit(False)).alias("contaminated"),
     )
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Writes all pages to new web archives and lists the records found in them."""
+    path = run_dir(spark, "archives")
+    warc.write_archives(read_table(spark, root, "pages"), path)
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector among all others."""
+    return topk.top_k(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64)
+
+
+def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 35 words or more that stand elsewhere too."""
+    kept = substrings.remove_repeated_passages(read_table(spark, root, "documents"), window_words=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
