@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plazalytics.llm import decontaminate, language, mixing, secrets, simhash, substrings, topk, warc
+from plazalytics.llm import decontaminate, language, mixing, secrets, simhash, substrings, topk, toxicity, warc
 from plazalytics.sources.tables import read_table, run_dir
 
 
@@ -70,3 +70,12 @@ def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 35 words or more that stand elsewhere too."""
     kept = substrings.remove_repeated_passages(read_table(spark, root, "documents"), window_words=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic; a quarter of the documents is kept out of the training."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    held_out = fold("doc_id", 4) == 2
+    labelled = docs.where(~held_out).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(labelled))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
