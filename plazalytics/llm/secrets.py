@@ -30,8 +30,8 @@ class Kind:
 #: In the order in which spans that start at the same place are listed.
 KINDS = (
     Kind("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, group=2),
-    Kind("access", r"AKIA[A-Z0-9]+", 18),
-    Kind("hex", r"[0-9a-f]+", 16),
+    Kind("access", r"AKIA[A-Z0-9]{14,}", 18),
+    Kind("hex", r"[0-9a-f]{16,}", 16),
     Kind("key_block", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*", 40),
     Kind("bearer", r"(?i:bearer)\x20+([A-Za-z0-9+/_.=-]+)", 20, group=1, loose=True),
     Kind("prefixed", r"\b(?:gh[pousr]_|xox[abprs]-|sk_live_|eyJ)[A-Za-z0-9_.-]+", 20, loose=True),
@@ -41,8 +41,6 @@ BASE_KINDS = ("assign", "access", "hex")
 
 def _matches(text: Column, kind: Kind, order: int) -> Column:
     """Struct of a kind's matches: lengths of the texts before each, the matched texts and their values."""
-    # The scan that gates the others needs no more than the least length where a match is one run.
-    gate = kind.pattern[:-1] + "{%d,}" % kind.least if kind.name == "hex" else kind.pattern
     pattern = F.lit(kind.pattern)
     matched = F.regexp_extract_all(text, pattern, F.lit(0))
     found = F.struct(
@@ -51,7 +49,7 @@ def _matches(text: Column, kind: Kind, order: int) -> Column:
         F.transform(matched, lambda x: F.char_length(x)).alias("lengths"),
         (F.regexp_extract_all(text, pattern, F.lit(kind.group)) if kind.group else matched).alias("values"),
     )
-    return F.when(text.rlike(gate), found)
+    return F.when(text.rlike(kind.pattern), found)
 
 
 def find_candidates(docs: DataFrame, id_col: str, text_col: str, owner_col: str, kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
