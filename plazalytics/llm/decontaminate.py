@@ -119,7 +119,7 @@ def find_contamination(
     items = (
         hits.select("id", "length", "words").distinct().join(_bounded(windows, windows.count()), ["length", "words"])
         .groupBy("id").agg(F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("items"))
-    )
+    )
     found = spans.join(items, "id").select(F.col("id").alias(id_col), covered.cast("bigint").alias("n_hit"), "items", "spans")
     return counted.join(found, id_col, "left").select(
         id_col,

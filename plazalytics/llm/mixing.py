@@ -87,7 +87,7 @@ def tilts(cells: DataFrame, most_copies: int, tolerance: float = TOLERANCE) -> D
             "source_no", "target", "scale",
             F.when(F.coalesce(done, F.lit(False)), F.col("tilt")).when(inside, newton).otherwise(middle).alias("tilt"),
             low.alias("low"), high.alias("high"), F.coalesce(done, F.lit(False)).alias("done"),
-        ).checkpoint()
+        ).checkpoint()
     return state.select("source_no", (F.col("tilt") / F.col("scale")).alias("tilt"))
 
 

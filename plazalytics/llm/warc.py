@@ -25,20 +25,18 @@ BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 BASE32_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
-def sha1_base32(payload: Column) -> Column:
-    """SHA-1 of a text's UTF-8 bytes in base 32, as archives write it."""
-    digest = F.sha1(payload.cast("binary"))
+def base32(sha1: Column) -> Column:
+    """A hexadecimal SHA-1 in base 32, as archives write it."""
     # 15 hexadecimal digits are 12 digits of base 32 and fit into 64 bits.
-    parts = [F.lpad(F.conv(F.substring(digest, at, n), 16, 32), n * 4 // 5, "0") for at, n in ((1, 15), (16, 15), (31, 10))]
+    parts = [F.lpad(F.conv(F.substring(sha1, at, n), 16, 32), n * 4 // 5, "0") for at, n in ((1, 15), (16, 15), (31, 10))]
     return F.translate(F.concat(*parts), BASE32_DIGITS, BASE32_LETTERS)
 
 
-def find_revisits(pages: DataFrame, id_col: str, html_col: str, least_bytes: int = 0) -> DataFrame:
+def find_revisits(keys: DataFrame, least_bytes: int = 0) -> DataFrame:
     """``id`` and ``original`` of pages whose payload another page with a larger id also has."""
-    payload = F.coalesce(F.col(html_col), F.lit(""))
-    keys = pages.where(F.octet_length(payload) >= least_bytes).select(F.col(id_col).alias("id"), sha1_base32(payload).alias("digest"))
-    shared = keys.groupBy("digest").agg(F.max("id").alias("original"), F.count("*").alias("n")).where("n > 1")
-    return keys.join(shared, "digest").where("id < original").select("id", "original")
+    keys = keys.where(F.col("bytes") >= least_bytes).select("id", "sha1")
+    shared = keys.groupBy("sha1").agg(F.max("id").alias("original"), F.count("*").alias("n")).where("n > 1")
+    return keys.join(shared, "sha1").where("id < original").select("id", "original")
 
 
 def write_archives(
@@ -50,12 +48,14 @@ def write_archives(
     one with the largest id is a response; the others are revisits that refer to
     it and hold no payload. Null pages are empty; a null address is left blank.
     """
-    revisits = find_revisits(pages, id_col, html_col, least_revisit_bytes)
+    spark = pages.sparkSession
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), F.coalesce(html_col, F.lit("")).alias("html"))
+    keys = rows.select("id", F.octet_length("html").alias("bytes"), F.sha1(F.col("html").cast("binary")).alias("sha1"))
+    revisits = find_revisits(write_and_read(keys, run_dir(spark, "archive-digests")), least_revisit_bytes)
     # Stored, so that its real size decides whether the pages have to be shuffled.
-    revisits = write_and_read(revisits, run_dir(pages.sparkSession, "archive-revisits"))
-    payload = F.coalesce("html", F.lit(""))
+    revisits = write_and_read(revisits, run_dir(spark, "archive-revisits"))
     again = F.col("original").isNotNull()
-    kept = F.when(again, F.lit("")).otherwise(payload)
+    kept = F.when(again, F.lit("")).otherwise(F.col("html"))
     name = lambda page: F.concat(F.lit(f"<{RECORD_ID}"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
     now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     fields = [
@@ -63,21 +63,28 @@ def write_archives(
         F.concat(F.lit("WARC-Record-ID: "), name(F.col("id"))),
         F.concat(F.lit("WARC-Date: "), now),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]+", "%0A")),
-        F.concat(F.lit("WARC-Payload-Digest: sha1:"), sha1_base32(payload)),
+        F.concat(F.lit("WARC-Payload-Digest: sha1:"), base32(F.col("sha1"))),
         F.when(again, F.concat(F.lit(f"WARC-Profile: {SAME_PAYLOAD}{LINE}WARC-Refers-To: "), name(F.col("original")))),
         F.lit("Content-Type: application/http; msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length(kept) + len(HTTP_HEADER)),
     ]
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), F.col(html_col).alias("html"))
+    digested = rows.withColumn("sha1", F.sha1(F.col("html").cast("binary")))
     record = F.concat(F.lit(MAGIC), F.concat_ws(LINE, *fields), F.lit(BLANK + HTTP_HEADER), kept)
     # Each record ends with two line breaks, which the text writer puts after every row.
-    rows.join(revisits, "id", "left").select(record.alias("value")).write.option("lineSep", BLANK).text(path)
+    digested.join(revisits, "id", "left").select(record.alias("value")).write.option("lineSep", BLANK).text(path)
 
 
 def _field(head: Column, name: str) -> Column:
     return F.regexp_extract(head, rf"(?im)^{name}: *([^\r\n]*)", 1)
 
 
+def _payload(piece: Column) -> tuple[Column, Column]:
+    """``payload_bytes`` and ``sha1`` of a whole record's payload: what follows both headers, without the end of the record."""
+    before = F.octet_length(F.substring_index(piece, BLANK, 2)) + len(BLANK)
+    size = F.greatest(F.octet_length(piece) - before - len(BLANK), F.lit(0))
+    return size.alias("payload_bytes"), F.sha1(F.substring(piece.cast("binary"), before + 1, size)).alias("sha1")
+
+
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
     """The archives cut at every magic string: ``file``, ``split``, ``nth`` (order in the split) and ``piece``."""
     read = spark.read.option("lineSep", MAGIC).text(path)
@@ -103,33 +110,43 @@ def _placed(pieces: DataFrame) -> DataFrame:
     return pieces.withColumn("inside", inside).join(splits, ["file", "split"]).withColumn("at", F.col("base") + F.col("inside") - len(MAGIC)).drop("base", "inside")
 
 
-def reachable(candidates: DataFrame) -> DataFrame:
-    """``file`` and ``at`` of the records that the chain from the start of each file reaches.
+def _reached_from_start(jumps: DataFrame) -> DataFrame:
+    """``file`` and ``at`` of all places that jumps (``file``, ``at``, ``next``) lead to from offset 0, but not 0 itself.
 
-    ``candidates`` has ``file``, ``at`` and ``next``. In every round the known
-    records also give those one jump further on, and all jumps double, so a file
-    of n records takes about log2(n) rounds.
+    In every round the known places also give those one jump further on, and all
+    jumps double, so a chain of n jumps takes about log2(n) rounds.
     """
-    shared_dir(candidates.sparkSession)
-    # A jump leads onward to another candidate; others end the chain.
-    places = candidates.select("file", F.col("at").alias("next"))
-    jumps = candidates.where("next > at").join(places, ["file", "next"], "left_semi").select("file", "at", "next").checkpoint()
-    reached = candidates.where("at = 0").select("file", "at")
+    shared_dir(jumps.sparkSession)
+    jumps = jumps.checkpoint()
+    known = jumps.select("file", F.lit(0).cast("bigint").alias("at")).distinct()
     while not jumps.isEmpty():
-        further = reached.join(jumps, ["file", "at"]).select("file", F.col("next").alias("at"))
-        reached = reached.union(further).checkpoint()
+        known = known.union(known.join(jumps, ["file", "at"]).select("file", F.col("next").alias("at"))).checkpoint()
         onward = jumps.select("file", F.col("at").alias("next"), F.col("next").alias("then"))
         jumps = jumps.join(onward, ["file", "next"]).select("file", "at", F.col("then").alias("next")).checkpoint()
-    return reached
+    return known.where("at > 0")
 
 
-def _parsed(piece: Column) -> tuple[Column, Column, Column]:
-    """Header, block and payload of a record whose text after the magic string is ``piece``."""
-    head = F.substring_index(piece, BLANK, 1)
-    block = F.substring(piece, F.char_length(head) + len(BLANK) + 1, F.char_length(piece))
-    http = F.substring_index(block, BLANK, 1)
-    payload = F.substring(block, F.char_length(http) + len(BLANK) + 1, F.char_length(block) - F.char_length(http) - 2 * len(BLANK))
-    return head, block, payload
+def reachable(candidates: DataFrame) -> DataFrame:
+    """The rows of ``candidates`` that the chain from the start of each file reaches.
+
+    ``candidates`` has ``file``, ``split``, ``at`` and ``next``. Within a split,
+    candidates that follow each other directly are a run with one way out; only
+    runs take part in the pointer jumping. A jump may enter a run in its middle,
+    which leaves out the candidates before that.
+    """
+    order = Window.partitionBy("file", "split").orderBy("at")
+    begins = F.coalesce(F.lag("next").over(order) != F.col("at"), F.lit(True))
+    marked = candidates.withColumn("begins", F.when(begins, F.col("at")))
+    marked = marked.withColumn("run", F.max("begins").over(order)).drop("begins")
+    runs = marked.groupBy("file", F.col("run").alias("at")).agg(F.max_by("next", "at").alias("enter")).where("enter > at")
+    jumps = runs.join(marked.select("file", F.col("at").alias("enter"), F.col("run").alias("next")), ["file", "enter"])
+    jumps = write_and_read(jumps.select("file", "at", "enter", "next"), run_dir(candidates.sparkSession, "archive-jumps"))
+    known = _reached_from_start(jumps.select("file", "at", "next"))
+    start = F.lit(0).cast("bigint")
+    first = jumps.where("at = 0").select("file", F.col("next").alias("run"), "enter")
+    later = jumps.join(known, ["file", "at"]).select("file", F.col("next").alias("run"), "enter")
+    entered = first.union(later).union(marked.where("at = 0").select("file", start.alias("run"), start.alias("enter")))
+    return marked.join(entered, ["file", "run"]).where("at >= enter").drop("run", "enter")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -140,45 +157,42 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     (of the full payload: a revisit has those of its response) and ``intact``
     (whether the stored digest agrees). Archives are plain text files in UTF-8.
     """
-    head, block, payload = _parsed(F.col("piece"))
+    piece = F.col("piece")
+    head = F.substring_index(piece, BLANK, 1)
     length = _field(head, "Content-Length").try_cast("bigint")
-    whole = F.octet_length(block) == length + len(BLANK)
     described = _pieces(spark, path).select(
-        "file", "split", "nth",
-        F.octet_length("piece").alias("bytes"),
-        (F.octet_length(head) + len(MAGIC + BLANK + BLANK) + length).alias("span"),
-        head.alias("head"),
-        F.when(whole, F.octet_length(payload)).alias("payload_bytes"),
-        F.when(whole, sha1_base32(payload)).alias("payload_digest"),
-    )
+        "file", "split", "nth", F.octet_length(piece).alias("bytes"), head.alias("head"), length.alias("length"), *_payload(piece)
+    )
     stored = write_and_read(described, run_dir(spark, "archive-candidates"))
-    candidates = _placed(stored).where("at >= 0").withColumn("next", F.col("at") + F.col("span"))
-    candidates = write_and_read(candidates.select("file", "at", "next", "head", "payload_bytes", "payload_digest"), run_dir(spark, "archive-places"))
-    records = candidates.join(reachable(candidates), ["file", "at"])
+    span = F.octet_length("head") + len(MAGIC + BLANK + BLANK) + F.col("length")
+    candidates = _placed(stored).where("at >= 0").withColumn("next", F.col("at") + span)
+    records = write_and_read(reachable(candidates), run_dir(spark, "archive-records"))
 
-    cut = write_and_read(records.where("payload_digest is null").select("file", "at", "next"), run_dir(spark, "archive-cut"))
+    # The payload of a record is whole if the record ends where the next magic string, or the file, begins.
+    whole = F.col("bytes") + len(MAGIC) == F.col("next") - F.col("at")
+    cut = write_and_read(records.where(~F.coalesce(whole, F.lit(False))).select("file", "at", "next"), run_dir(spark, "archive-cut"))
     if not cut.isEmpty():
-        records = records.join(_mended(spark, path, cut), ["file", "at"], "left").select(
-            "head", F.coalesce("payload_bytes", "whole_bytes").alias("payload_bytes"), F.coalesce("payload_digest", "whole_digest").alias("payload_digest")
-        )
-    page = lambda name: F.regexp_extract(_field(F.col("head"), name), rf"{RECORD_ID}(-?\d+)", 1)
+        mended = _mended(spark, path, cut).withColumnsRenamed({"payload_bytes": "b", "sha1": "s"})
+        records = records.join(mended, ["file", "at"], "left")
+        records = records.withColumn("payload_bytes", F.coalesce("b", "payload_bytes")).withColumn("sha1", F.coalesce("s", "sha1"))
+    page = lambda name: F.regexp_extract(_field(F.col("head"), name), rf"{RECORD_ID}(-?\d+)", 1).try_cast("bigint")
     read = records.select(
-        page("WARC-Record-ID").try_cast("bigint").alias("page_id"),
-        page("WARC-Refers-To").try_cast("bigint").alias("refers_to"),
+        page("WARC-Record-ID").alias("page_id"),
+        page("WARC-Refers-To").alias("refers_to"),
         _field(F.col("head"), "WARC-Target-URI").alias("url"),
         F.lower(_field(F.col("head"), "WARC-Type")).alias("record_type"),
         F.regexp_extract(_field(F.col("head"), "WARC-Payload-Digest"), "sha1:(.*)", 1).alias("stored_digest"),
-        "payload_bytes",
-        "payload_digest",
+        F.col("payload_bytes").cast("bigint").alias("payload_bytes"),
+        base32(F.col("sha1")).alias("payload_digest"),
     )
     responses = read.where("record_type <> 'revisit'")
     full = responses.select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("b"), F.col("payload_digest").alias("d"))
     revisits = read.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(full, "refers_to", "left")
     revisits = revisits.withColumnsRenamed({"b": "payload_bytes", "d": "payload_digest"})
     return responses.unionByName(revisits).select(
-        "page_id", "url", "record_type", "refers_to", F.col("payload_bytes").cast("bigint").alias("payload_bytes"), "payload_digest",
+        "page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest",
         (F.col("stored_digest") == F.col("payload_digest")).alias("intact"),
-    )
+    )
 
 
 def _mended(spark: SparkSession, path: str, cut: DataFrame) -> DataFrame:
@@ -189,5 +203,4 @@ def _mended(spark: SparkSession, path: str, cut: DataFrame) -> DataFrame:
     inside = (placed["file"] == cut["file"]) & (placed["place"] >= cut["at"]) & (placed["place"] < cut["next"])
     joined = placed.join(cut, inside).groupBy(cut["file"], cut["at"]).agg(F.sort_array(F.collect_list(F.struct("place", "piece"))).alias("parts"))
     record = joined.select("file", "at", F.array_join(F.transform("parts", lambda p: p["piece"]), MAGIC).alias("piece"))
-    payload = _parsed(F.col("piece"))[2]
-    return record.select("file", "at", F.octet_length(payload).alias("whole_bytes"), sha1_base32(payload).alias("whole_digest"))
+    return record.select("file", "at", *_payload(F.col("piece")))
