@@ -46,12 +46,12 @@ def _matrix(table: pa.Table, scale: int) -> np.ndarray:
 
 
 def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Inner products without rounding, in doubles where these hold them exactly."""
+    """Inner products without rounding, in doubles where these hold them exactly, and cut to 64 bits."""
     largest = lambda m: abs(m).max() if m.size else 0
     if largest(queries) * largest(vectors) * queries.shape[1] < EXACT:
         return queries.astype(np.float64) @ vectors.astype(np.float64).T
     whole = lambda m: np.array([int(x) for x in m.ravel()], object).reshape(m.shape)
-    return whole(queries) @ whole(vectors).T
+    return np.clip(whole(queries) @ whole(vectors).T, -LARGEST, LARGEST)
 
 
 def best_of_tile(queries: pa.Table, vectors: pa.Table, k: int, scale: int) -> pa.Table:
@@ -69,10 +69,7 @@ def best_of_tile(queries: pa.Table, vectors: pa.Table, k: int, scale: int) -> pa
         above, level = scores > least, scores == least
         keep = (above | (level & (np.cumsum(level, axis=1) <= k - above.sum(axis=1, keepdims=True)))) & ~own
         row, column = np.nonzero(keep)
-        points = scores[row, column]
-        if points.dtype == object:
-            points = np.array([max(-LARGEST, min(LARGEST, int(x))) for x in points], np.int64)
-        found.append((names[row], ids[column], points.astype(np.int64)))
+        found.append((names[row], ids[column], scores[row, column].astype(np.int64)))
     columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
     return pa.table({"query": columns[0], "id": columns[1], "score": columns[2]})
 
