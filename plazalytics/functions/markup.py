@@ -28,6 +28,8 @@ def _class_token(name: str) -> str:
 
 # Content of the first element whose class holds PA15, up to its closing tag.
 TITLE_BLOCK = rf"(?s)<([A-Za-z][A-Za-z0-9]*)(?=[\s/>])[^>]*?{_class_token('PA15')}[^>]*>(.*?)</(?i:\1)\s*>"
+# The same element's start tag and all that follows it.
+TITLE_REST = rf"(?s)<([A-Za-z][A-Za-z0-9]*)(?=[\s/>])[^>]*?{_class_token('PA15')}[^>]*>(.*)$"
 # Content of the first <p> (closed, or running to the end of the block).
 FIRST_P = r"(?s)<(?i:p)(?=[\s/>])[^>]*>(.*?)(?:</(?i:p)\s*>|$)"
 # Content of the first <lable> (sic: the pages spell the tag this way).
@@ -59,13 +61,35 @@ def without_opaque_blocks(html: Column) -> Column:
     return F.regexp_replace(html, F.lit(OPAQUE_BLOCKS), F.lit(""))
 
 
+def title_block(html: Column) -> Column:
+    """Inner markup of the first PA15 element, up to the closing tag that belongs to it.
+
+    Where elements of the same name stand inside, their opening and closing
+    tags are counted to find the element's own end.
+    """
+    name = text.first_group(html, TITLE_BLOCK, 1)
+    short = text.first_group(html, TITLE_BLOCK, 2)
+    tag = lambda opening: F.concat(F.lit(opening), name, F.lit(r"(?=[\s/>])"))
+    parts = F.split(text.first_group(html, TITLE_REST, 2), F.concat(F.lit("(?i)(?=</?"), name, F.lit(r"[\s/>])")), -1)
+
+    def step(done: Column, part: Column) -> Column:
+        depth = done["depth"] + F.when(F.regexp_like(part, tag("(?i)^<")), 1).when(F.regexp_like(part, tag("(?i)^</")), -1).otherwise(0)
+        inside = (done["depth"] > 0) & (depth > 0)
+        return F.struct(
+            F.when(inside, depth).otherwise(0).alias("depth"),
+            F.when(inside, F.concat(done["text"], part)).otherwise(done["text"]).alias("text"),
+        )
+
+    whole = F.aggregate(parts, F.struct(F.lit(1).alias("depth"), F.lit("").alias("text")), step, lambda done: done["text"])
+    return F.when(F.regexp_like(short, tag("(?i)<")), whole).otherwise(short)
+
+
 def title_markup(html: Column) -> Column:
     """Inner markup of the first <lable> in the first <p> of the first PA15 element.
 
     Null when any of the three is missing.
     """
-    block = text.first_group(html, TITLE_BLOCK, 2)
-    para = text.first_group(block, FIRST_P)
+    para = text.first_group(title_block(html), FIRST_P)
     return text.first_group(para, FIRST_LABLE)
 
 

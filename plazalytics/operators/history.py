@@ -158,10 +158,14 @@ def plaza_presence_changes(attributes: DataFrame) -> DataFrame:
 
 
 def attribute_change_log(attributes: DataFrame) -> DataFrame:
-    """One row per tracked column whose value changed from a plaza's previous distinct row."""
-    rows = attributes.select(*ATTRIBUTE_TABLE_COLUMNS).distinct()
-    order = ["loaded_at"] + [c for c in ATTRIBUTE_TABLE_COLUMNS if c not in ("plaza_id", "loaded_at")]
-    paired = with_previous(rows, ["plaza_id"], order, list(TRACKED_COLUMNS)).where("has_prev")
+    """One row per tracked column whose value changed from a plaza's previous load.
+
+    Of different rows that a plaza has for one ``loaded_at``, the last in column order counts.
+    """
+    values = [c for c in ATTRIBUTE_TABLE_COLUMNS if c not in ("plaza_id", "loaded_at")]
+    last = attributes.groupBy("plaza_id", "loaded_at").agg(F.max(F.struct(*values)).alias("_last"))
+    rows = last.select("plaza_id", "loaded_at", "_last.*")
+    paired = with_previous(rows, ["plaza_id"], ["loaded_at"], list(TRACKED_COLUMNS)).where("has_prev")
     changes = F.array(
         *[
             F.struct(

@@ -31,30 +31,6 @@ SUMMARY_COLUMNS = (
 LISTING_WIDTH = 6
 
 
-# Bodies above this size whose variant parse fails are typed with from_json instead
-# (Spark's variant values are limited to 16 MiB).
-LARGE_BODY = 8 << 20
-
-
-def _large_body_grid(body: Column) -> Column:
-    """``d`` of a large JSON object when it is a string, typed without a variant.
-
-    ``from_json`` turns a number or object into text under a string schema,
-    so ``d`` is taken only when it parses under none of the number, boolean,
-    object and array schemas.
-    """
-    def field(schema: str) -> Column:
-        return F.from_json(body, f"d {schema}")["d"]
-
-    other = (
-        field("double").isNotNull()
-        | field("boolean").isNotNull()
-        | field("map<string,string>").isNotNull()
-        | field("array<string>").isNotNull()
-    )
-    return F.when(~other, field("string"))
-
-
 def unwrap_payloads(payloads: DataFrame) -> DataFrame:
     """Non-empty responses with their grid text.
 
@@ -62,16 +38,15 @@ def unwrap_payloads(payloads: DataFrame) -> DataFrame:
     the body is not a JSON object with a string ``d``). Empty bodies are
     dropped: they carry nothing to parse or reject.
     """
-    doc = F.expr("try_parse_json(body)")
-    s1 = payloads.where(F.length("body") > 0).select("payload_id", "fetched_at", "body", doc.alias("_doc"))
-    is_string_d = F.expr("schema_of_variant(variant_get(_doc, '$.d')) = 'STRING'")
-    large = F.col("_doc").isNull() & (F.length("body") > LARGE_BODY)
+    # A variant keeps the type of ``d``; the length limit is lifted for very long grids.
+    doc = F.from_json("body", "d variant", {"maxStringLen": str(2**31 - 1)})
+    s1 = payloads.where(F.length("body") > 0).select(
+        "payload_id", "fetched_at", F.when(F.col("body").rlike(r"^\s*\{"), doc["d"]).alias("_d")
+    )
     return s1.select(
         "payload_id",
         "fetched_at",
-        F.when(is_string_d, F.expr("variant_get(_doc, '$.d', 'string')"))
-        .when(large, _large_body_grid(F.col("body")))
-        .alias("grid"),
+        F.when(F.expr("schema_of_variant(_d) = 'STRING'"), F.expr("variant_get(_d, '$', 'string')")).alias("grid"),
     )
 
 

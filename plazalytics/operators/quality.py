@@ -87,37 +87,32 @@ def reject_summary(listing_rejects: DataFrame, page_rejects: DataFrame, misses:
     )
 
 
-def connected_components(edges: DataFrame, node: str, key: str, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, node: str, key: str) -> DataFrame:
     """Smallest ``node`` of each node's component, where nodes sharing a ``key`` are linked.
 
     Labels propagate over the bipartite node-key graph: each key takes the
     smallest label of its nodes, each node the smallest label of its keys,
     until nothing changes. Every round is two grouped ``min`` aggregations,
     partially aggregated, so a key shared by very many nodes is reduced
-    map-side and no pairs are ever formed. Labels are checkpointed each
+    map-side and no pairs are ever formed. Each round ends by taking the
+    label's own label, which shortens long chains. Labels are checkpointed each
     round to keep the plan short. Returns (``node``, ``label``) for every
     node that appears in ``edges`` (a null key links nothing).
     """
     shared_dir(edges.sparkSession)
     links = edges.select(node, key).where(F.col(key).isNotNull()).distinct().checkpoint()
     labels = edges.select(node).distinct().select(node, F.col(node).alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         key_label = links.join(labels, node).groupBy(key).agg(F.min("label").alias("_kl"))
         via_keys = links.join(key_label, key).groupBy(node).agg(F.min("_kl").alias("_cand"))
-        new_labels = (
-            labels.join(via_keys, node, "left")
-            .select(
-                node,
-                F.least("label", F.coalesce("_cand", "label")).alias("label"),
-                F.coalesce(F.col("_cand") < F.col("label"), F.lit(False)).alias("_moved"),
-            )
-            .checkpoint()
+        near = labels.join(via_keys, node, "left").select(
+            node, F.col("label").alias("_old"), F.least("label", F.coalesce("_cand", "label")).alias("_near")
         )
-        moved = new_labels.where("_moved").limit(1).count()
-        labels = new_labels.select(node, "label")
-        if moved == 0:
+        far = near.select(F.col(node).alias("_near"), F.col("_near").alias("label"))
+        moved = near.join(far, "_near").select(node, "label", (F.col("label") < F.col("_old")).alias("_moved")).checkpoint()
+        labels = moved.select(node, "label")
+        if moved.where("_moved").isEmpty():
             return labels
-    raise RuntimeError("label propagation did not converge")
 
 
 def plaza_identity_groups(summary: DataFrame, attributes: DataFrame) -> DataFrame:

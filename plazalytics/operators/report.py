@@ -23,10 +23,6 @@ TOTALS = (
     ("target_traffic", "total_target_traffic"),
 )
 
-# Guard for the zero-filled type map: the report has one map entry per type
-# and state, so an unbounded number of types is a data error, not a report.
-MAX_TYPES = 10_000
-
 
 def _type_counts(per_type: DataFrame) -> DataFrame:
     """Fold (state, type) counts into one row per state with a zero-filled type map.
@@ -44,11 +40,7 @@ def _type_counts(per_type: DataFrame) -> DataFrame:
         ).alias("_present"),
     )
     all_types = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.map_keys("_present")).over(Window.partitionBy()))))
-    guarded = (
-        F.when(F.size(all_types) <= MAX_TYPES, all_types)
-        .otherwise(F.raise_error(F.lit("too many operation types for a per-state map")))
-    )
-    with_types = per_state.select("*", guarded.alias("_types"))
+    with_types = per_state.select("*", all_types.alias("_types"))
     filled = F.map_from_entries(
         F.transform(
             "_types",
@@ -121,13 +113,15 @@ def wide_state_report(report: DataFrame) -> DataFrame:
     report (one row per state, so it is small) to fix the columns.
     """
     types = [r[0] for r in report.select(F.explode(F.map_keys("type_counts"))).distinct().orderBy(F.col("col")).collect()]
-    used: dict[str, int] = {}
+    used = {"state", "plaza_count", *[out for _, out in TOTALS]}
     cols: list[Column] = []
     for t in types:
         base = "n_" + (_slug(t) or "type")
-        n = used.get(base, 0)
-        used[base] = n + 1
-        name = base if n == 0 else f"{base}_{n + 1}"
+        name, n = base, 1
+        while name in used:
+            n += 1
+            name = f"{base}_{n}"
+        used.add(name)
         cols.append(F.coalesce(F.try_element_at("type_counts", F.lit(t)), F.lit(0).cast("long")).alias(name))
     return report.select(
         "state", *[out for _, out in TOTALS], "plaza_count", *cols

@@ -24,7 +24,6 @@ from plazalytics.sources.tables import (
     read_table,
     run_dir,
     shared_dir,
-    spread,
     table_path,
     write_and_read,
     write_table,
@@ -71,7 +70,7 @@ def ingest_all(spark: SparkSession, root: str, out: str | None = None, mode: str
     summary = L.summary_rows(parsed_listing)
     write_table(summary, f"{out}/summary", mode)
     listed = summary.select("plaza_id").distinct()
-    chosen = latest_landed_pages(spread(P.with_row_locator(read_table(spark, root, "plaza_pages"))), listed)
+    chosen = latest_landed_pages(P.with_row_locator(read_table(spark, root, "plaza_pages")), listed)
     parsed = P.parse_distinct_pages(chosen)
     stored = write_and_read(parsed, f"{out}/_parsed_pages")
     write_table(P.attributes(stored), f"{out}/attributes", mode)
@@ -94,7 +93,7 @@ def end_to_end_state_report(spark: SparkSession, root: str, out: str | None = No
     out = out or run_dir(spark, "end_to_end_state_report")
     parsed_listing = write_and_read(L.parse_listing(read_table(spark, root, "listing_payloads")), f"{out}/_parsed_listing")
     write_table(L.summary_rows(parsed_listing), f"{out}/summary")
-    parsed_pages = P.parse_distinct_pages(spread(P.with_row_locator(read_table(spark, root, "plaza_pages"))))
+    parsed_pages = P.parse_distinct_pages(P.with_row_locator(read_table(spark, root, "plaza_pages")))
     tables = write_page_tables(parsed_pages, out)
     write_table(
         L.as_rejects(L.listing_rejects(parsed_listing)).unionByName(tables["rejects"]), f"{out}/all_rejects"
@@ -138,7 +137,7 @@ def append_page_attributes(spark: SparkSession, root: str, store: str) -> DataFr
     Returns the attribute table after the append.
     """
     parsed = write_and_read(
-        P.parse_distinct_pages(spread(P.with_row_locator(read_table(spark, root, "plaza_pages")))),
+        P.parse_distinct_pages(P.with_row_locator(read_table(spark, root, "plaza_pages"))),
         f"{run_dir(spark, 'append_page_attributes')}/_parsed_pages",
     )
     attrs = P.attributes(parsed).withColumnRenamed("fetched_at", "loaded_at").drop("page_id")

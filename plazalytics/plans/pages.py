@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plazalytics.operators import fetches, pages as P
-from plazalytics.sources.tables import read_table, run_dir, spread, write_and_read, write_table
+from plazalytics.sources.tables import read_table, run_dir, write_and_read, write_table
 
 
 def landed_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -15,7 +15,7 @@ def landed_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def parsed_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct page parsed once (status, title fields, sheet, tariff rows)."""
-    return P.parse_distinct_pages(spread(P.with_row_locator(landed_pages(spark, root))))
+    return P.parse_distinct_pages(P.with_row_locator(landed_pages(spark, root)))
 
 
 def page_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,11 @@
-WITH d AS (SELECT DISTINCT * FROM plaza_attributes),
+WITH d AS (
+  SELECT * FROM plaza_attributes
+  QUALIFY row_number() OVER (PARTITION BY plaza_id, loaded_at ORDER BY plaza_name DESC NULLS LAST, operation_type DESC NULLS LAST,
+    fee_notification_date DESC NULLS LAST, commercial_operation_date DESC NULLS LAST, fee_rule DESC NULLS LAST,
+    capital_cost DESC NULLS LAST, revenue DESC NULLS LAST, concession_period DESC NULLS LAST, design_capacity DESC NULLS LAST,
+    traffic DESC NULLS LAST, target_traffic DESC NULLS LAST, operator DESC NULLS LAST, contact_phone DESC NULLS LAST,
+    contact_name DESC NULLS LAST) = 1
+),
 o AS (
   SELECT *, row_number() OVER w AS rn,
     lag(operation_type) OVER w AS p_operation_type, lag(operator) OVER w AS p_operator,
@@ -6,11 +13,7 @@ o AS (
     lag(concession_period) OVER w AS p_concession_period, lag(contact_name) OVER w AS p_contact_name,
     lag(contact_phone) OVER w AS p_contact_phone
   FROM d
-  WINDOW w AS (PARTITION BY plaza_id ORDER BY loaded_at, plaza_name NULLS FIRST, operation_type NULLS FIRST,
-    fee_notification_date NULLS FIRST, commercial_operation_date NULLS FIRST, fee_rule NULLS FIRST,
-    capital_cost NULLS FIRST, revenue NULLS FIRST, concession_period NULLS FIRST, design_capacity NULLS FIRST,
-    traffic NULLS FIRST, target_traffic NULLS FIRST, operator NULLS FIRST, contact_phone NULLS FIRST,
-    contact_name NULLS FIRST)
+  WINDOW w AS (PARTITION BY plaza_id ORDER BY loaded_at)
 ),
 u AS (
   SELECT plaza_id, loaded_at, 'operation_type' AS column_name, p_operation_type AS old_value, operation_type AS new_value FROM o WHERE rn > 1 AND p_operation_type IS DISTINCT FROM operation_type

@@ -44,18 +44,18 @@ def read_table_jdbc(
 
 
 def publish_report_jdbc(
-    report: DataFrame, url: str, table: str, properties: dict[str, str] | None = None, batch_size: int = 1000
+    report: DataFrame, url: str, table: str, properties: dict[str, str] | None = None, batch_size: int = 1000, text_type: str | None = None
 ) -> None:
     """Replace ``table`` with the per-state report, one ``n_<type>`` column per operation type.
 
-    String columns are created as ``VARCHAR`` so that databases which cannot
-    compare ``CLOB`` columns still filter on them. Write failures raise.
+    ``text_type`` is the database's type for string columns, for databases that
+    cannot compare the default one; it must hold the longest name. Write failures raise.
     """
     wide = wide_state_report(report)
     strings = [f.name for f in wide.schema.fields if f.dataType.simpleString() == "string"]
     writer = wide.write.mode("overwrite").option("batchsize", batch_size)
-    if strings:
-        writer = writer.option("createTableColumnTypes", ", ".join(f"{c} VARCHAR(1024)" for c in strings))
+    if strings and text_type:
+        writer = writer.option("createTableColumnTypes", ", ".join(f"{c} {text_type}" for c in strings))
     writer.jdbc(url, table, properties=dict(properties or {}))
 
 

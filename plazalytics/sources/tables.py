@@ -8,6 +8,7 @@ another wrote and a lost executor never loses committed output.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -25,20 +26,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists (any Hadoop file system)."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+
+
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    """True when ``<root>/<name>.parquet`` exists (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
+    """True when ``<root>/<name>.parquet`` exists."""
+    return path_exists(spark, table_path(root, name))
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
     Read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    folder). Only when neither is set, as in a local session, a fresh folder is
-    made and registered as the checkpoint folder.
+    folder). Where neither is set, a local session gets a fresh folder; a cluster
+    raises an error, as its executors would each write to their own disk.
     """
     conf = spark.conf.get(CHECKPOINT_CONF, None)
     current = spark.sparkContext.getCheckpointDir()
@@ -48,6 +52,8 @@ def shared_dir(spark: SparkSession) -> str:
         return conf.rstrip("/")
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="plazalytics-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
@@ -83,8 +89,8 @@ def write_and_read(df: DataFrame, path: str, mode: str = "overwrite") -> DataFra
     return df.sparkSession.read.parquet(path)
 
 
-def latest_version(spark: SparkSession, base: str) -> str | None:
-    """Path of the newest complete version ``<base>/v=<n>`` (None when there is none).
+def latest_version(spark: SparkSession, base: str, below: int | None = None) -> str | None:
+    """Path of the newest complete version ``<base>/v=<n>`` (None when there is none), of those under ``below`` if given.
 
     A version counts once its ``_SUCCESS`` marker exists, so a half-written
     version left by a failed job is never read.
@@ -97,7 +103,7 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
     versions = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if name.startswith("v=") and (below is None or int(name[2:]) < below) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             versions.append(name)
     return f"{base}/{max(versions)}" if versions else None
 
@@ -115,43 +121,3 @@ def write_version(df: DataFrame, base: str, version: int | None = None) -> DataF
     path = f"{base}/v={version:012d}"
     write_table(df, path, "overwrite")
     return spark.read.parquet(path)
-
-
-# Largest input (by Spark's size estimate) that spread() may redistribute.
-SPREAD_MAX_BYTES = 1 << 30
-
-# Logical operators that leave a scan's partitioning as it is.
-_SCAN_NODES = {"LogicalRelation", "Project", "Filter", "SubqueryAlias", "LogicalRDD", "Relation"}
-
-
-def _is_plain_scan(df: DataFrame) -> bool:
-    """True when the optimized plan is a file scan under projections and filters only."""
-    stack = [df._jdf.queryExecution().optimizedPlan()]
-    while stack:
-        node = stack.pop()
-        if node.nodeName() not in _SCAN_NODES:
-            return False
-        children = node.children()
-        stack.extend(children.apply(i) for i in range(children.size()))
-    return True
-
-
-def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
-    """Give a small scan at least one partition per core before heavy per-row work.
-
-    A small input stored in a few big row groups would leave most cores idle
-    while its pages are parsed, so it is redistributed round-robin. Inputs
-    that are not plain scans (their parallelism is already set by a
-    shuffle), that already have a split per core, or that are larger than
-    ``max_bytes`` by the optimizer's estimate are returned unchanged: moving
-    raw documents across the cluster would cost more than the idle cores.
-    """
-    if not _is_plain_scan(df):
-        return df
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size > max_bytes:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

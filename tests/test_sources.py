@@ -75,24 +75,6 @@ def test_bucketed_tables_join_without_shuffle(spark):
     assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
-def test_spread_only_redistributes_small_plain_scans(spark):
-    from conftest import data_dir
-    from plazalytics.sources.tables import _is_plain_scan, read_table, spread
-
-    pages = read_table(spark, data_dir("sf0.01"), "plaza_pages")
-    joined = pages.join(pages.select("page_id").distinct(), "page_id", "left_semi")
-    assert _is_plain_scan(pages) and _is_plain_scan(pages.where("page_id > 0").select("html"))
-    assert not _is_plain_scan(joined)
-    assert spread(joined) is joined
-    assert spread(pages, max_bytes=1) is pages
-    cores = spark.sparkContext.defaultParallelism
-    splits = pages.rdd.getNumPartitions()
-    if splits < cores:
-        assert spread(pages).rdd.getNumPartitions() == cores
-    else:
-        assert spread(pages) is pages
-
-
 def test_load_audit_reports_absent_tables(spark, scratch_dir):
     import os
 
