@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from plazalytics.llm import decontaminate, language, mixing, secrets, simhash, substrings, topk, toxicity, warc
 from plazalytics.sources.tables import read_table, run_dir
 
+#: Labels up to this number are sent to every executor (about 16 bytes each); more are joined by a shuffle.
+BROADCAST_LABELS = 1_000_000
+
 
 def fold(id_col: str, parts: int) -> Column:
     """The part, from 0, that a row falls in by the CRC-32 of its id as text."""
@@ -76,6 +79,9 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """How likely every document is toxic; a quarter of the documents is kept out of the training."""
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
     held_out = fold("doc_id", 4) == 2
-    labelled = docs.where(~held_out).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
+    labels = labels.where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    # With few labels, the texts need not be shuffled to meet them.
+    labels = F.broadcast(labels) if labels.count() <= BROADCAST_LABELS else labels
+    labelled = docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id")
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(labelled))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
