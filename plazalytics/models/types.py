@@ -18,15 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plazalytics.functions import text
+from plazalytics.operators.pages import tables_were_read
 from plazalytics.sources.tables import shared_dir
 
-# Pages rejected before their sheet could be read carry no features.
-UNREADABLE = ("no_response", "no_id", "no_title", "missing_table", "unsupported_table")
+#: Texts in parentheses that tell plazas of one name apart instead of stating a type.
+NO_TYPE = r"(?i)^(?:\P{L}*|north|south|east|west|(?:old|new) (?:road|alignment))$"
 
 
 def page_features(parsed: DataFrame) -> DataFrame:
-    """Readable pages with a title: page_id, plaza_id, title, normalized_type (label or null) and features."""
-    readable = parsed.where(F.col("reason").isNull() | ~F.col("reason").isin(*UNREADABLE))
+    """Readable pages with a title: page_id, plaza_id, title, normalized_type (label or null) and features.
+
+    A title such as ``Calbury (2)`` or ``Calbury (South)`` numbers or places the plaza
+    and states no type, so its type counts as missing.
+    """
+    readable = parsed.where(tables_were_read())
     sheet = F.map_from_entries(
         F.transform(
             F.filter("sheet", lambda e: e["label"].isNotNull()),
@@ -38,7 +43,7 @@ def page_features(parsed: DataFrame) -> DataFrame:
         "page_id",
         "plaza_id",
         "title",
-        "normalized_type",
+        F.when(~F.col("operation_type").rlike(NO_TYPE), F.col("normalized_type")).alias("normalized_type"),
         "reason",
         F.when(
             F.size(F.array_distinct(F.transform("sheet", lambda e: e["label"]))) == F.size("sheet"), sheet

@@ -9,7 +9,7 @@ partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plazalytics.functions import text
@@ -19,19 +19,20 @@ DEFAULT_PAGE_URL = "https://plazainfo.example/TollInformation.aspx?TollPlazaID={
 
 
 def latest_good_page(parsed: DataFrame) -> DataFrame:
-    """Per plaza: the accepted page with the greatest (fetched_at, page_id) and the accepted count.
+    """Per plaza: the accepted page with the greatest (fetched_at, page_id), its plaza name and the accepted count.
 
     ``parsed`` holds one row per distinct page_id (see ``parse_distinct_pages``).
     """
     ok = parsed.where(F.col("status") == "accepted")
     agg = ok.groupBy("plaza_id").agg(
-        F.max(F.struct("fetched_at", "page_id")).alias("_best"),
+        F.max(F.struct("fetched_at", "page_id", "plaza_name")).alias("_best"),
         F.count(F.lit(1)).alias("accepted_pages"),
     )
     return agg.select(
         "plaza_id",
         F.col("_best.page_id").alias("page_id"),
         F.col("_best.fetched_at").alias("fetched_at"),
+        F.col("_best.plaza_name").alias("plaza_name"),
         "accepted_pages",
     )
 
@@ -106,11 +107,9 @@ def listing_page_coverage(summary: DataFrame, latest_good: DataFrame) -> DataFra
     return agg.select("state", "listed", "with_page", (F.col("with_page") / F.col("listed")).alias("coverage"))
 
 
-def listing_page_name_check(latest_listing: DataFrame, latest_good: DataFrame, titled: DataFrame) -> DataFrame:
+def listing_page_name_check(latest_listing: DataFrame, latest_good: DataFrame) -> DataFrame:
     """Per plaza with a current listing row and an accepted page: both names and whether they agree."""
-    page_names = latest_good.select("plaza_id", "page_id").join(
-        titled.select("page_id", F.col("plaza_name").alias("page_name")), "page_id"
-    )
+    page_names = latest_good.select("plaza_id", F.col("plaza_name").alias("page_name"))
     joined = latest_listing.select("plaza_id", F.col("plaza_name").alias("listing_name")).join(page_names, "plaza_id")
     return joined.select(
         "plaza_id",
@@ -140,3 +139,45 @@ def fee_header_inventory(parsed: DataFrame) -> DataFrame:
     """Distinct tariff header lists of accepted pages and how many pages use each."""
     ok = parsed.where(F.col("status") == "accepted")
     return ok.groupBy(F.col("fee_headers").alias("headers")).agg(F.count(F.lit(1)).alias("pages"))
+
+
+def page_fetch_latency(listed: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per state, the hours from a plaza's first listing to its first usable page fetched since.
+
+    ``listed`` holds the usable listing rows, ``parsed`` the parsed pages.
+    Quantiles are exact: plazas are counted per (state, latency) first, and
+    the latency in which the wanted position falls is taken.
+
+    Columns: state, listed, with_page, median_hours, p90_hours, max_hours.
+    """
+    first = listed.groupBy("plaza_id").agg(F.min(F.struct("fetched_at", "payload_id", "row_pos", "state")).alias("_first"))
+    first = first.select("plaza_id", F.col("_first.fetched_at").alias("_listed_at"), F.col("_first.state").alias("state"))
+    fetched = parsed.where(F.col("status") == "accepted").select("plaza_id", "fetched_at").distinct()
+    usable = (
+        fetched.join(first.select("plaza_id", "_listed_at"), "plaza_id")
+        .where(F.col("fetched_at") >= F.col("_listed_at"))
+        .groupBy("plaza_id")
+        .agg(F.min("fetched_at").alias("_page_at"))
+    )
+    micros = F.unix_micros("_page_at") - F.unix_micros("_listed_at")
+    levels = first.join(usable, "plaza_id", "left").groupBy("state", micros.alias("_micros")).agg(F.count(F.lit(1)).alias("_n"))
+    by_latency = Window.partitionBy("state").orderBy(F.col("_micros").asc_nulls_last())
+    fetched_only = F.when(F.col("_micros").isNotNull(), F.col("_n")).otherwise(0)
+    placed = levels.withColumns(
+        {
+            "_upto": F.sum("_n").over(by_latency.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "_all": F.sum(fetched_only).over(Window.partitionBy("state")),
+        }
+    )
+
+    def hours_at(tenths: int) -> Column:
+        position = F.ceil(F.col("_all") * tenths / 10)
+        return F.min(F.when(F.col("_upto") >= position, F.col("_micros"))) / 3_600_000_000
+
+    return placed.groupBy("state").agg(
+        F.sum("_n").alias("listed"),
+        F.sum(fetched_only).alias("with_page"),
+        hours_at(5).alias("median_hours"),
+        hours_at(9).alias("p90_hours"),
+        (F.max("_micros") / 3_600_000_000).alias("max_hours"),
+    )

@@ -10,7 +10,7 @@ rather than a per-plaza window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plazalytics.functions import text
@@ -28,6 +28,11 @@ FEE_COLUMNS = (
     "local_commercial",
 )
 
+MONTHS = (
+    "january", "february", "march", "april", "may", "june",
+    "july", "august", "september", "october", "november", "december",
+)
+
 # Descriptive columns whose changes the change log records, in report order.
 TRACKED_COLUMNS = (
     "operation_type",
@@ -240,3 +245,31 @@ def tariff_consistency(fees: DataFrame) -> DataFrame:
         F.when(single != 0, monthly / single).alias("monthly_ratio"),
         F.coalesce((ret < single) | (monthly < ret), F.lit(False)).alias("inconsistent"),
     )
+
+
+def notification_date(value: Column) -> Column:
+    """``05-Mar-2012`` or ``05-March-2012``, in any case, as a date; null for anything else."""
+    part = lambda i: F.regexp_extract(value, r"^([0-9]{2})-([A-Za-z]+)-([0-9]{4})$", i)
+    month = F.lower(part(2))
+    number = F.coalesce(*[F.when(month.isin(name, name[:3]), F.lit(f"{i:02}")) for i, name in enumerate(MONTHS, 1)])
+    return F.concat(part(3), F.lit("-"), number, F.lit("-"), part(1)).try_cast("date")
+
+
+def fee_schedule_by_notification(fees: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Fee revisions grouped by the notification date stored with the same load.
+
+    Where the attribute rows of a load name several dates, the latest counts;
+    revisions of loads without a readable date form the group null.
+
+    Columns: notified_on, revisions, plazas, increases, avg_change_pct,
+    first_load, last_load.
+    """
+    notified = attributes.groupBy("plaza_id", "loaded_at").agg(F.max(notification_date(F.col("fee_notification_date"))).alias("notified_on"))
+    return fee_revisions(fees).join(notified, ["plaza_id", "loaded_at"], "left").groupBy("notified_on").agg(
+        F.count(F.lit(1)).alias("revisions"),
+        F.countDistinct("plaza_id").alias("plazas"),
+        F.count_if(F.col("new_fee") > F.col("old_fee")).alias("increases"),
+        F.avg("change_pct").alias("avg_change_pct"),
+        F.min("loaded_at").alias("first_load"),
+        F.max("loaded_at").alias("last_load"),
+    )

@@ -78,6 +78,10 @@ ATTRIBUTE_COLUMNS = (
     "contact_name",
 )
 
+#: Reasons of pages rejected before their title, and before their tables, could be read.
+UNTITLED = ("no_response", "no_id", "no_title")
+UNREADABLE = (*UNTITLED, "missing_table", "unsupported_table")
+
 
 def page_keys(pages: DataFrame) -> DataFrame:
     """Key each landed page by the plaza id in its URL, without reading the markup body.
@@ -123,6 +127,11 @@ def _grid(table: Column) -> Column:
     )
 
 
+def tables_were_read() -> Column:
+    """Whether a parsed page, accepted or not, got as far as having its tables read."""
+    return F.col("reason").isNull() | ~F.col("reason").isin(*UNREADABLE)
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Check and parse every page row; one output row per input row (copies kept).
 
@@ -131,7 +140,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     responded (status 200 with html), title, operation_type,
     plaza_name, normalized_type, sheet (label/value entries of the second
     table), fee_headers, fees (non-blank tariff rows with their original
-    0-based position among data rows), reason (first failing check, null
+    0-based position among data rows; null where the tables cannot be read), reason (first failing check, null
     when accepted) and status ('accepted'/'rejected').
 
     The work is staged in successive projections so that each regex over the
@@ -269,7 +278,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         F.arrays_zip(F.col("_labels").alias("label"), F.col("_values").alias("value")).alias("sheet"),
         "fee_headers",
         "reason",
-        F.when(F.col("reason").isNull(), fees).alias("fees"),
+        F.when(tables_were_read(), fees).alias("fees"),
         F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("status"),
     )
 
@@ -376,16 +385,48 @@ def sheet_entries(parsed: DataFrame) -> DataFrame:
     Pages rejected before their tables could be read (no_response, no_id,
     no_title, missing_table, unsupported_table) are left out.
     """
-    early = ("no_response", "no_id", "no_title", "missing_table", "unsupported_table")
-    keep = parsed.where(F.col("reason").isNull() | ~F.col("reason").isin(*early))
-    return keep.select(
+    return parsed.where(tables_were_read()).select(
         "page_id", "plaza_id", F.posexplode("sheet").alias("row_pos", "entry")
     ).select("page_id", "plaza_id", F.col("row_pos").cast("int"), "entry.label", "entry.value")
 
 
+def title_was_read() -> Column:
+    """Whether a parsed page, accepted or not, got as far as having its title read."""
+    return F.col("reason").isNull() | ~F.col("reason").isin(*UNTITLED)
+
+
 def titles_of(parsed: DataFrame) -> DataFrame:
     """page_id, title, operation_type, plaza_name, normalized_type for pages with a title."""
-    early = ("no_response", "no_id", "no_title")
-    return parsed.where(F.col("reason").isNull() | ~F.col("reason").isin(*early)).select(
+    return parsed.where(title_was_read()).select(
         "page_id", "title", "operation_type", "plaza_name", "normalized_type"
     )
+
+
+def page_records(parsed: DataFrame) -> DataFrame:
+    """Parsed pages as they are stored for later questions, one row per page.
+
+    A title is null, and a list empty, where the page was rejected before that
+    part was read; tariff rows and headers are those of accepted pages. Each
+    tariff row has one cell per header, in header order.
+    """
+    accepted = F.col("status") == "accepted"
+    titled = [F.when(title_was_read(), F.col(c)).alias(c) for c in ("title", "operation_type", "plaza_name")]
+    fees = F.transform(
+        "fees",
+        lambda r: F.struct(
+            r["row_index"].alias("row_index"),
+            F.transform("fee_headers", lambda h: F.try_element_at(r["cells"], h)).alias("cells"),
+        ),
+    )
+    sheet = F.transform("sheet", lambda e: F.struct(e["label"].alias("label"), e["value"].alias("value")))
+    return parsed.select(
+        "page_id",
+        "fetched_at",
+        "plaza_id",
+        "status",
+        "reason",
+        *titled,
+        F.when(accepted, F.col("fee_headers")).otherwise(F.array().cast("array<string>")).alias("fee_headers"),
+        F.coalesce(F.when(accepted, fees), F.array().cast("array<struct<row_index:int,cells:array<string>>>")).alias("fees"),
+        F.coalesce(F.when(tables_were_read(), sheet), F.array().cast("array<struct<label:string,value:string>>")).alias("sheet"),
+    )

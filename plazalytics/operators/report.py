@@ -156,8 +156,10 @@ def rank_within(df: DataFrame, group_col: str, value_col: str) -> DataFrame:
 
 def top_revenue_plazas_by_state(current: DataFrame, top: int = 5) -> DataFrame:
     """The ``top`` highest-revenue rows of each state, ties at the cut kept."""
-    ranked = rank_within(current.select("state", "plaza_id", "plaza_name", "revenue"), "state", "revenue")
-    return ranked.where(F.col("rank") <= top).select("state", "plaza_id", "plaza_name", "revenue", "rank")
+    best_first = Window.partitionBy("state").orderBy(F.col("revenue").desc_nulls_last())
+    # A rank with an upper bound is cut in every task before rows of a state meet.
+    ranked = current.select("state", "plaza_id", "plaza_name", "revenue", F.rank().over(best_first).alias("rank"))
+    return ranked.where(F.col("rank") <= top)
 
 
 def revenue_share_within_state(current: DataFrame) -> DataFrame:

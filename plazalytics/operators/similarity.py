@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF, MinHashLSH
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plazalytics.functions import text
 from plazalytics.operators.quality import connected_components
+from plazalytics.sources.tables import run_dir, write_and_read
 
 
 def form_key(name: Column) -> Column:
@@ -68,8 +67,7 @@ def page_content_tokens(parsed: DataFrame) -> DataFrame:
     """Accepted pages with the set of their tariff and sheet content as tokens.
 
     Tokens are ``label=value`` for sheet rows and ``header=value`` for tariff
-    cells; the title (which names the plaza) is left out. Exact repeats of
-    a plaza's content are reduced to one page (the smallest page_id).
+    cells; the title (which names the plaza) is left out.
     """
     ok = parsed.where(F.col("status") == "accepted")
     sheet = F.transform("sheet", lambda e: F.concat_ws("=", e["label"], F.coalesce(e["value"], F.lit(""))))
@@ -81,54 +79,71 @@ def page_content_tokens(parsed: DataFrame) -> DataFrame:
             ),
         )
     )
-    tokens = ok.select("page_id", "plaza_id", F.array_sort(F.array_distinct(F.concat(sheet, fees))).alias("tokens"))
-    per_plaza = tokens.groupBy("plaza_id", "tokens").agg(F.min("page_id").alias("page_id"))
-    return per_plaza.select("page_id", "plaza_id", "tokens")
+    return ok.select("page_id", "plaza_id", F.array_sort(F.array_distinct(F.concat(sheet, fees))).alias("tokens"))
 
 
-def near_duplicate_pages(
-    parsed: DataFrame, threshold: float = 0.9, bands: int = 20, rows_per_band: int = 15, seed: int = 17
-) -> DataFrame:
+def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of different token sets with a Jaccard similarity of ``threshold`` or more, each pair once.
+
+    ``sets`` has a unique string ``content`` and an array ``tokens``. Tokens are
+    ordered from rare to frequent. Two sets as similar as that must then share
+    one of their first ``n - ceil(threshold * n) + 1`` tokens, so only sets that
+    share such a rare token are compared, at the first one they share. No pair
+    is missed. The comparison is the join's own condition, so pairs that
+    fail it are never written or shuffled.
+
+    Columns: a, b, jaccard.
+    """
+    tokens = sets.select("content", F.explode("tokens").alias("token"))
+    counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("_sets"))
+    ordered = tokens.join(counts, "token").groupBy("content").agg(F.array_sort(F.collect_list(F.struct("_sets", "token"))).alias("_t"))
+    n = F.size("all")
+    first = F.slice("all", 1, (n - F.ceil(F.lit(threshold) * n - 1e-9) + 1).cast("int"))
+    keyed = ordered.select("content", F.transform("_t", lambda t: t["token"]).alias("all")).select("content", "all", first.alias("first"))
+    keyed = keyed.select("*", F.explode("first").alias("token"))
+    a, b = keyed.alias("a"), keyed.alias("b")
+    shared = F.size(F.array_intersect("a.all", "b.all"))
+    jaccard = shared / (F.size("a.all") + F.size("b.all") - shared)
+    similar = (
+        (F.col("a.token") == F.col("b.token"))
+        & (F.col("a.content") < F.col("b.content"))
+        & (F.least(F.size("a.all"), F.size("b.all")) >= F.lit(threshold) * F.greatest(F.size("a.all"), F.size("b.all")) - 1e-9)
+        & (F.get(F.array_intersect("a.first", "b.first"), F.lit(0)) == F.col("a.token"))
+        & (jaccard >= threshold)
+    )
+    return a.join(b, similar).select(F.col("a.content").alias("a"), F.col("b.content").alias("b"), jaccard.alias("jaccard"))
+
+
+def near_duplicate_pages(parsed: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Groups of pages of two or more plazas whose content is nearly identical.
 
-    Each page's content tokens get ``bands * rows_per_band`` MinHash values
-    (Spark ML ``MinHashLSH``); each band of ``rows_per_band`` values is hashed
-    into one bucket key. Two pages share a bucket with probability
-    ``1 - (1 - J**r)**b`` for Jaccard similarity J: about 0.99 at J = 0.9 but
-    under 0.001 at J = 0.5, so the many pages that merely share fee tiers are
-    not linked. Pages sharing a bucket form groups (connected components from
-    grouped ``min`` aggregations, never as pairs); each page is verified
-    against its group's representative (smallest page_id) with the exact
-    Jaccard similarity of their token sets and kept at ``threshold`` or
-    above. Groups that keep pages of at least two plazas are reported.
-
-    Columns: page_id, plaza_id, group_id (the representative page), jaccard
-    (to the representative), group_plazas.
+    Pages with identical content are compared as one. Contents with a Jaccard
+    similarity of ``threshold`` or more are linked, and linked contents form a
+    group, also through others in between. All pages of groups that span at
+    least two plazas are reported, repeated fetches of a plaza included.
+
+    Columns: page_id, plaza_id, group_id (the group's smallest page_id), jaccard
+    (to the most similar other page of the group), group_plazas.
     """
+    spark = parsed.sparkSession
     pages = page_content_tokens(parsed).where(F.size("tokens") > 0)
-    hashed = HashingTF(inputCol="tokens", outputCol="_tf", numFeatures=1 << 20, binary=True).transform(pages)
-    lsh = MinHashLSH(inputCol="_tf", outputCol="_hashes", numHashTables=bands * rows_per_band, seed=seed).fit(hashed)
-    signature = F.transform("_hashes", lambda v: F.get(vector_to_array(v), 0))
-    keyed = lsh.transform(hashed).select("page_id", signature.alias("_sig"))
-    band_keys = F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda i: F.concat_ws(":", i.cast("string"), F.xxhash64(F.slice("_sig", i * rows_per_band + 1, rows_per_band)).cast("string")),
-    )
-    edges = keyed.select("page_id", F.explode(band_keys).alias("_bucket"))
-    groups = connected_components(edges, "page_id", "_bucket")
-    rep_tokens = pages.select(F.col("page_id").alias("label"), F.col("tokens").alias("_rep"))
-    verified = (
-        pages.join(groups, "page_id")
-        .join(rep_tokens, "label")
-        .select(
-            "page_id",
-            "plaza_id",
-            F.col("label").alias("group_id"),
-            (F.size(F.array_intersect("tokens", "_rep")) / F.size(F.array_union("tokens", "_rep"))).alias("jaccard"),
-        )
-        .where(F.col("jaccard") >= threshold)
+    # Tokens as 64-bit hashes; two different tokens of one page pair colliding is beyond practical odds.
+    hashed = F.transform("tokens", lambda t: F.xxhash64(t))
+    pages = pages.select("page_id", "plaza_id", F.md5(F.to_json("tokens")).alias("content"), hashed.alias("tokens"))
+    pages = write_and_read(pages, run_dir(spark, "page_contents"))
+    contents = pages.groupBy("content").agg(F.any_value("tokens").alias("tokens"), F.count(F.lit(1)).alias("_pages"))
+    links = write_and_read(similar_sets(contents, threshold), run_dir(spark, "page_links"))
+
+    # Every content is a key of its own; a link adds the other content's key.
+    keys = contents.select("content", F.col("content").alias("key"))
+    groups = connected_components(keys.unionByName(links.select(F.col("a").alias("content"), F.col("b").alias("key"))), "content", "key")
+    both = links.select(F.explode(F.array("a", "b")).alias("content"), "jaccard")
+    closest = both.groupBy("content").agg(F.max("jaccard").alias("_closest"))
+    about = groups.join(contents.select("content", "_pages"), "content").join(closest, "content", "left").select(
+        "content", "label", F.when(F.col("_pages") > 1, 1.0).otherwise(F.col("_closest")).alias("jaccard")
     )
-    plazas = verified.groupBy("group_id").agg(F.countDistinct("plaza_id").alias("group_plazas"))
-    return verified.join(plazas.where(F.col("group_plazas") >= 2), "group_id").select(
+    placed = pages.select("page_id", "plaza_id", "content").join(about, "content")
+    spans = placed.groupBy("label").agg(F.min("page_id").alias("group_id"), F.countDistinct("plaza_id").alias("group_plazas"))
+    return placed.join(spans.where(F.col("group_plazas") >= 2), "label").select(
         "page_id", "plaza_id", "group_id", "jaccard", "group_plazas"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plazalytics.operators import fetches, pages as P
-from plazalytics.sources.tables import read_table, run_dir, write_and_read, write_table
+from plazalytics.sources.tables import complete_versions, read_table, run_dir, write_and_read, write_table, write_version
 
 
 def landed_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -40,6 +40,27 @@ def write_page_tables(parsed: DataFrame, out: str, mode: str = "overwrite") -> d
     return result
 
 
+def parsed_page_store(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Bring the stored page parse at ``store`` up to date with the landed pages and return it.
+
+    Only pages whose id is not stored yet are parsed; without new pages nothing
+    is written. The new ids are written first, so that their real size
+    decides how they meet the pages. Each run adds one part, which readers see
+    once it is complete.
+    """
+    store = store or run_dir(spark, "parsed_page_store")
+    landed = P.with_row_locator(landed_pages(spark, root))
+    parts = complete_versions(spark, store)
+    if parts:
+        new = landed.select("page_id").distinct().join(spark.read.parquet(*parts).select("page_id"), "page_id", "left_anti")
+        new = write_and_read(new, run_dir(spark, "new_page_ids"))
+        if new.isEmpty():
+            return spark.read.parquet(*parts)
+        landed = landed.join(new, "page_id", "left_semi")
+    write_version(P.page_records(P.parse_distinct_pages(landed)), store)
+    return spark.read.parquet(*complete_versions(spark, store))
+
+
 def build_details(spark: SparkSession, root: str, out: str | None = None, mode: str = "overwrite") -> DataFrame:
     """Parse every landed page into attributes, fees and rejects; return the attributes.
 
@@ -94,7 +115,7 @@ def page_plaza_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_good_page(spark: SparkSession, root: str) -> DataFrame:
     """Per plaza, its most recent accepted page and the number of accepted pages."""
-    return fetches.latest_good_page(parsed_pages(spark, root))
+    return fetches.latest_good_page(parsed_pages(spark, root)).drop("plaza_name")
 
 
 def refetch_counts(spark: SparkSession, root: str) -> DataFrame:

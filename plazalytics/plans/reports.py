@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plazalytics.operators import history, report as R
 from plazalytics.plans.stored import current_plazas, merged_rows
-from plazalytics.sources.tables import read_table, run_dir, write_table
+from plazalytics.sources.tables import read_table, run_dir, write_and_read, write_table
 
 
 def publish_state_report(report: DataFrame, out: str) -> DataFrame:
@@ -82,7 +82,9 @@ def commissioning_year_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_share_within_state(spark: SparkSession, root: str) -> DataFrame:
     """Each current plaza's share of its state's revenue and its rank."""
-    return R.revenue_share_within_state(current_plazas(spark, root))
+    # Stored once: totals, ranks and the rows themselves all start from it.
+    current = current_plazas(spark, root).select("state", "plaza_id", "plaza_name", "revenue")
+    return R.revenue_share_within_state(write_and_read(current, run_dir(spark, "current_revenue")))
 
 
 def traffic_quantiles_by_state(spark: SparkSession, root: str) -> DataFrame:
@@ -98,4 +100,5 @@ def fee_levels_by_state_and_class(spark: SparkSession, root: str) -> DataFrame:
 
 def category_pivot(spark: SparkSession, root: str) -> DataFrame:
     """The per-state report in wide form: one ``n_<type>`` count column per operation type, zero-filled."""
-    return R.wide_state_report(R.state_insights(merged_rows(spark, root)))
+    # Stored once: the columns are named after the types in it.
+    return R.wide_state_report(write_and_read(R.state_insights(merged_rows(spark, root)), run_dir(spark, "state_report")))

@@ -101,6 +101,11 @@ def fee_revisions(spark: SparkSession, root: str) -> DataFrame:
     return history.fee_revisions(_fees(spark, root))
 
 
+def fee_schedule_by_notification(spark: SparkSession, root: str) -> DataFrame:
+    """Fee revisions per official notification date, to see what each notification changed."""
+    return history.fee_schedule_by_notification(_fees(spark, root), _attributes(spark, root))
+
+
 def state_plazas_by_load_run(spark: SparkSession, root: str) -> DataFrame:
     """Distinct plazas loaded per run date and state."""
     return history.state_plazas_by_load_run(_attributes(spark, root), _summary(spark, root))
@@ -155,9 +160,14 @@ def listing_page_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def listing_page_name_check(spark: SparkSession, root: str) -> DataFrame:
     """Current listing name versus the join name of each plaza's latest accepted page."""
-    parsed = page_plans.parsed_pages(spark, root)
-    latest = fetches.latest_good_page(parsed)
-    return fetches.listing_page_name_check(listing_plans.latest_listing_rows(spark, root), latest, parsed)
+    latest = fetches.latest_good_page(page_plans.parsed_pages(spark, root))
+    return fetches.listing_page_name_check(listing_plans.latest_listing_rows(spark, root), latest)
+
+
+def page_fetch_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per state, how long a newly listed plaza waits for its first usable page, to plan the crawler's schedule."""
+    listed = listing_plans.parsed_listing(spark, root).where("reason is null")
+    return fetches.page_fetch_latency(listed, page_plans.parsed_pages(spark, root))
 
 
 def fuzzy_name_reconciliation(spark: SparkSession, root: str) -> DataFrame:

@@ -89,8 +89,8 @@ def write_and_read(df: DataFrame, path: str, mode: str = "overwrite") -> DataFra
     return df.sparkSession.read.parquet(path)
 
 
-def latest_version(spark: SparkSession, base: str, below: int | None = None) -> str | None:
-    """Path of the newest complete version ``<base>/v=<n>`` (None when there is none), of those under ``below`` if given.
+def complete_versions(spark: SparkSession, base: str, below: int | None = None) -> list[str]:
+    """Paths of the complete versions ``<base>/v=<n>``, oldest first, of those under ``below`` if given.
 
     A version counts once its ``_SUCCESS`` marker exists, so a half-written
     version left by a failed job is never read.
@@ -99,13 +99,18 @@ def latest_version(spark: SparkSession, base: str, below: int | None = None) ->
     root = jvm.org.apache.hadoop.fs.Path(base)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
-        return None
+        return []
     versions = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if name.startswith("v=") and (below is None or int(name[2:]) < below) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             versions.append(name)
-    return f"{base}/{max(versions)}" if versions else None
+    return [f"{base}/{name}" for name in sorted(versions)]
+
+
+def latest_version(spark: SparkSession, base: str, below: int | None = None) -> str | None:
+    """Path of the newest of the :func:`complete_versions`, or None when there is none."""
+    return next(reversed(complete_versions(spark, base, below)), None)
 
 
 def write_version(df: DataFrame, base: str, version: int | None = None) -> DataFrame:

@@ -25,6 +25,24 @@ def test_type_model_beats_majority_class(spark):
     assert accuracy > majority + 0.05, (accuracy, majority)
 
 
+def test_hidden_types_are_predicted(spark):
+    """Pages whose stated type is replaced by a number take the same way as pages that never had one."""
+    pages = read_table(spark, data_dir("sf0.1"), "plaza_pages").dropDuplicates(["page_id"])
+    known = types.labelled(types.page_features(P.parse_pages(pages))).where("page_id % 5 = 0")
+    known = known.select("page_id", F.col("normalized_type").alias("stated")).cache()
+    # Made-up titles for the test: the last words in parentheses become a number.
+    untyped = F.regexp_replace("html", r"(?i)\((?:[^()<]|\([^()<]*\))*\)\s*</lable>", "(7)</lable>")
+    hidden = pages.join(known, "page_id", "left").withColumn("html", F.when(F.col("stated").isNull(), F.col("html")).otherwise(untyped))
+    parsed = P.parse_pages(hidden.select(pages.columns)).cache()
+    found = types.predict_operation_types(parsed).join(known, "page_id").cache()
+    assert found.count() > 0.95 * known.count()
+    right = found.where("predicted_type = stated").count() / found.count()
+    majority = found.groupBy("stated").count().agg(F.max("count")).first()[0] / found.count()
+    assert right > majority + 0.05, (right, majority)
+    fees = types.page_features(parsed).join(known, "page_id").where("log_fee > 0").count()
+    assert fees > 0.8 * known.count()
+
+
 def test_cost_model_no_worse_than_mean(spark):
     root = data_dir("sf0.1")
     rows = cost.cost_rows(read_table(spark, root, "toll_summary"), read_table(spark, root, "plaza_attributes"))

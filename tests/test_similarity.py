@@ -32,21 +32,51 @@ def with_misrouted_copies(spark):
     return pages.unionByName(copies), donor["plaza_id"]
 
 
+def groups_by_brute_force(rows, threshold):
+    """Page id -> (smallest page id of its group, similarity to the closest other page), groups of two plazas or more."""
+    sets = {r.page_id: set(r.tokens) for r in rows if r.tokens}
+    plaza = {r.page_id: r.plaza_id for r in rows}
+    label, closest = {p: p for p in sets}, {}
+    for a, b in itertools.combinations(sorted(sets), 2):
+        similarity = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        if similarity >= threshold:
+            for p in (a, b):
+                closest[p] = max(closest.get(p, 0), similarity)
+            old, new = max(label[a], label[b]), min(label[a], label[b])
+            label = {p: new if at == old else at for p, at in label.items()}
+    plazas = {}
+    for p, at in label.items():
+        plazas.setdefault(at, set()).add(plaza[p])
+    return {p: (at, closest[p]) for p, at in label.items() if len(plazas[at]) > 1}
+
+
 def test_near_duplicates_match_brute_force(spark):
-    pages, donor_plaza = with_misrouted_copies(spark)
-    parsed = P.parse_distinct_pages(pages).cache()
-    found = {(r.page_id, r.group_id): r for r in near_duplicate_pages(parsed).collect()}
-    assert {pid for pid, _ in found} >= {900000000001}
-    rows = page_content_tokens(parsed).collect()
-    sets = {r.page_id: (r.plaza_id, set(r.tokens)) for r in rows}
-    for (pid, gid), r in found.items():
-        a, b = sets[pid][1], sets[gid][1]
-        assert abs(len(a & b) / len(a | b) - r.jaccard) < 1e-9 and r.jaccard >= 0.9
-    strong = set()
-    for (p1, (z1, s1)), (p2, (z2, s2)) in itertools.combinations(sets.items(), 2):
-        if z1 != z2 and s1 and len(s1 & s2) / len(s1 | s2) >= 0.95:
-            strong |= {p1, p2}
-    assert strong <= {pid for pid, _ in found}
+    pages, _ = with_misrouted_copies(spark)
+    parsed = P.parse_distinct_pages(pages).where("page_id >= 900000000000 or page_id % 2 = 0").cache()
+    found = {r.page_id: (r.group_id, r.jaccard) for r in near_duplicate_pages(parsed).collect()}
+    expected = groups_by_brute_force(page_content_tokens(parsed).collect(), 0.9)
+    assert found == expected
+    assert 900000000001 in found
+
+
+def test_pages_linked_through_a_third(spark):
+    # Made-up pages for the test: 2 and 3 are alike, 1 is like 2 only, 4 repeats 3 for the same plaza, 5 stands alone.
+    def sheet(changed, extra=()):
+        return [(f"label {i}", "new" if i in changed else "old") for i in range(40)] + list(extra)
+
+    rows = [
+        (1, 11, "accepted", sheet({0, 1}), []),
+        (2, 12, "accepted", sheet({0}), []),
+        (3, 13, "accepted", sheet({5}), []),
+        (4, 13, "accepted", sheet({5}), []),
+        (5, 14, "accepted", [("other", "page")], []),
+        (6, 15, "rejected", sheet({0}), None),
+        (7, 16, "accepted", [], []),
+    ]
+    schema = "page_id bigint, plaza_id bigint, status string, sheet array<struct<label:string,value:string>>, fees array<struct<row_index:int,cells:map<string,string>>>"
+    got = {r.page_id: (r.plaza_id, r.group_id, round(r.jaccard, 6), r.group_plazas) for r in near_duplicate_pages(spark.createDataFrame(rows, schema)).collect()}
+    near = round(39 / 41, 6)
+    assert got == {1: (11, 1, near, 3), 2: (12, 1, near, 3), 3: (13, 1, 1.0, 3), 4: (13, 1, 1.0, 3)}
 
 
 def test_fuzzy_names(spark):
