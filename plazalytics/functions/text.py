@@ -35,6 +35,13 @@ LENIENT_INT = r"^\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*$"
 DATE_TOKEN = r"[0-9]{2}-[A-Za-z]+-[0-9]{4}"
 DIGIT_RUN = r"[0-9]+"
 
+MONTHS = (
+    "january", "february", "march", "april", "may", "june",
+    "july", "august", "september", "october", "november", "december",
+)
+# ``31-03-2024``, ``31-Mar-2024`` or ``31-March-2024``; use it without regard to case.
+WRITTEN_DATE = rf"(?<![0-9])([0-9]{{2}})-([0-9]{{2}}|{'|'.join(f'{m}|{m[:3]}' for m in MONTHS)})-([0-9]{{4}})(?![0-9])"
+
 
 def _lit(pattern: str) -> Column:
     return F.lit(pattern)
@@ -142,6 +149,14 @@ def date_token(c: Column) -> Column:
     return first_match(c, DATE_TOKEN)
 
 
+def written_date(c: Column) -> Column:
+    """First :data:`WRITTEN_DATE` of a text as a date; null without one, or if there is no such day."""
+    part = lambda i: first_group(c, f"(?i){WRITTEN_DATE}", i)
+    month = F.lower(part(2))
+    number = F.coalesce(*[F.when(month.isin(name, name[:3]), F.lit(f"{i:02}")) for i, name in enumerate(MONTHS, 1)], month)
+    return F.concat_ws("-", part(3), number, part(1)).try_cast("date")
+
+
 def first_digits(c: Column) -> Column:
     """First run of digits as text, leading zeros kept.
 

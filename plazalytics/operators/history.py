@@ -28,11 +28,6 @@ FEE_COLUMNS = (
     "local_commercial",
 )
 
-MONTHS = (
-    "january", "february", "march", "april", "may", "june",
-    "july", "august", "september", "october", "november", "december",
-)
-
 # Descriptive columns whose changes the change log records, in report order.
 TRACKED_COLUMNS = (
     "operation_type",
@@ -251,7 +246,7 @@ def notification_date(value: Column) -> Column:
     """``05-Mar-2012`` or ``05-March-2012``, in any case, as a date; null for anything else."""
     part = lambda i: F.regexp_extract(value, r"^([0-9]{2})-([A-Za-z]+)-([0-9]{4})$", i)
     month = F.lower(part(2))
-    number = F.coalesce(*[F.when(month.isin(name, name[:3]), F.lit(f"{i:02}")) for i, name in enumerate(MONTHS, 1)])
+    number = F.coalesce(*[F.when(month.isin(name, name[:3]), F.lit(f"{i:02}")) for i, name in enumerate(text.MONTHS, 1)])
     return F.concat(part(3), F.lit("-"), number, F.lit("-"), part(1)).try_cast("date")
 
 
@@ -273,3 +268,29 @@ def fee_schedule_by_notification(fees: DataFrame, attributes: DataFrame) -> Data
         F.min("loaded_at").alias("first_load"),
         F.max("loaded_at").alias("last_load"),
     )
+
+
+def chainage_metres(location: Column) -> Column:
+    """Whole metres of a place along a road: ``Km 302.450`` gives 302450, ``Km 12/345`` 12345; null without a number."""
+    part = lambda i: text.first_group(location, r"([0-9]+)(?:\.([0-9]+))?(?:/([0-9]+))?", i)
+    fraction = F.rpad(F.substring(part(2), 1, 3), 3, "0").cast("bigint")
+    kilometres = part(1).try_cast("decimal(15,0)").cast("bigint")
+    metres = F.when(part(3) == "", F.lit(0)).otherwise(part(3).try_cast("decimal(15,0)").cast("bigint"))
+    return kilometres * 1000 + fraction + metres
+
+
+def highway_trip_fees(summary: DataFrame, fees: DataFrame) -> DataFrame:
+    """Current fee of every stop along a highway, and the fees of a journey from the highway's start up to it.
+
+    A journey between two places costs the difference of their ``trip_fee``.
+    Fees are added up per place first, so the running total sees one row per
+    place and vehicle type however often a plaza is listed.
+    """
+    placed = summary.select("highway", "plaza_id", chainage_metres(F.col("location")).alias("position_m"))
+    stops = placed.where("position_m is not null").groupBy("highway", "plaza_id").agg(F.min("position_m").alias("position_m"))
+    card = plaza_fee_card(fees).select("plaza_id", F.explode("fees").alias("vehicle_type", "fee")).where("fee is not null")
+    paid = stops.join(card, "plaza_id")
+    place = ["highway", "vehicle_type", "position_m"]
+    along = Window.partitionBy("highway", "vehicle_type").orderBy("position_m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = paid.groupBy(*place).agg(F.sum("fee").alias("_here")).select(*place, F.sum("_here").over(along).alias("trip_fee"))
+    return paid.join(upto, place).select("highway", "vehicle_type", "plaza_id", "position_m", "fee", "trip_fee")

@@ -72,11 +72,12 @@ def inputs_nonempty(summary: DataFrame, attributes: DataFrame, fees: DataFrame)
     return spark.createDataFrame(flags, "table_name string, is_empty boolean")
 
 
-def join_and_clean(summary: DataFrame, attributes: DataFrame) -> DataFrame:
+def join_and_clean(summary: DataFrame, attributes: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Merged rows: exact (plaza_id, plaza_name) bag join, type cleaned, measures as ints.
 
     ``operation_type`` loses every ``(Toll``; the five measures become lenient
     32-bit integers (``'450.75'`` -> 450, anything not a plain number -> 0).
+    ``carry`` names more columns of ``attributes`` to keep.
     """
     s = summary.select("plaza_id", "plaza_name", "state", "highway", "location")
     a = attributes.select(
@@ -91,6 +92,7 @@ def join_and_clean(summary: DataFrame, attributes: DataFrame) -> DataFrame:
         "contact_phone",
         "contact_name",
         "loaded_at",
+        *carry,
     )
     joined = s.join(a, ["plaza_id", "plaza_name"], "inner")
     return joined.select(
@@ -108,6 +110,7 @@ def join_and_clean(summary: DataFrame, attributes: DataFrame) -> DataFrame:
         "contact_phone",
         "contact_name",
         "loaded_at",
+        *carry,
     )
 
 
@@ -122,8 +125,8 @@ def merge_plazas(summary: DataFrame, attributes: DataFrame, fees: DataFrame) ->
     return merged
 
 
-def latest_attributes(attributes: DataFrame) -> DataFrame:
-    """Per plaza_id, its stored attribute row with the greatest loaded_at.
+def latest_attributes(attributes: DataFrame, *within: str) -> DataFrame:
+    """Per plaza_id (and value of the columns ``within``), its stored attribute row with the greatest loaded_at.
 
     Rows tied on loaded_at are ordered by the remaining columns in table
     order (nulls first, ascending) and the last wins; that is exactly the
@@ -133,10 +136,8 @@ def latest_attributes(attributes: DataFrame) -> DataFrame:
     """
     rest = [c for c in ATTRIBUTE_TABLE_COLUMNS if c not in ("plaza_id", "loaded_at")]
     key = F.struct(F.col("loaded_at"), *[F.col(c) for c in rest])
-    best = attributes.groupBy("plaza_id").agg(F.max(key).alias("_best"))
-    return best.select("plaza_id", *[F.col(f"_best.{c}").alias(c) for c in rest], F.col("_best.loaded_at").alias("loaded_at")).select(
-        *ATTRIBUTE_TABLE_COLUMNS
-    )
+    best = attributes.groupBy("plaza_id", *within).agg(F.max(key).alias("_best"))
+    return best.select("plaza_id", *within, "_best.*").select(*ATTRIBUTE_TABLE_COLUMNS, *within)
 
 
 def current_plazas(summary: DataFrame, attributes: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plazalytics.functions import text
-from plazalytics.operators.merge import with_report_type
+from plazalytics.operators.merge import join_and_clean, latest_attributes, with_report_type
 
 TOTALS = (
     ("capital_cost", "total_capital_cost"),
@@ -294,3 +294,32 @@ def fee_levels_by_state_and_class(latest_fees: DataFrame, summary: DataFrame) ->
         F.avg("single_journey").alias("avg_fee"),
         F.max("single_journey").alias("max_fee"),
     )
+
+
+def state_report_by_month(summary: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Per-state plaza count and totals as they stood at the end of every month of the stored loads.
+
+    A plaza keeps its last values until it is loaded again. So each month's
+    last row of a plaza is added to its state in that month and taken off in
+    the month of the plaza's next load; running totals of these changes give the
+    report, without a copy of every plaza for every month.
+    """
+    loaded = attributes.withColumn("month", F.trunc(text.utc_date(F.col("loaded_at")), "month"))
+    # One row per plaza and month.
+    replaced = F.lead("month").over(Window.partitionBy("plaza_id").orderBy("month"))
+    last = latest_attributes(loaded, "month").withColumn("replaced", replaced)
+    rows = join_and_clean(summary.distinct(), last, carry=("month", "replaced"))
+    turns = F.array(
+        F.struct(F.col("month"), F.lit(1).cast("bigint").alias("sign")), F.struct(F.col("replaced").alias("month"), F.lit(-1).cast("bigint").alias("sign"))
+    )
+    changes = rows.select("state", *[src for src, _ in TOTALS], F.inline(turns)).where(F.col("month").isNotNull())
+    changes = changes.groupBy("state", "month").agg(
+        F.sum("sign").alias("plaza_count"), *[F.sum(F.col(src) * F.col("sign")).alias(out) for src, out in TOTALS]
+    )
+    onward = Window.partitionBy("state").orderBy("month")
+    names = ["plaza_count", *[out for _, out in TOTALS]]
+    standing = changes.select("state", "month", F.lead("month").over(onward).alias("next"), *[F.sum(c).over(onward).alias(c) for c in names])
+    last_month = loaded.agg(F.max("month")).scalar()
+    upto = F.coalesce(F.add_months("next", -1), last_month)
+    months = F.sequence("month", upto, F.make_ym_interval(F.lit(0), F.lit(1)))
+    return standing.where("plaza_count > 0").select(F.explode(months).alias("month"), "state", *names)

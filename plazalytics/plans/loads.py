@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plazalytics.functions import text
-from plazalytics.operators import history, listing as L, merge as M, pages as P, report as R
+from plazalytics.operators import fetches, history, listing as L, merge as M, pages as P, report as R
 from plazalytics.operators.merge import ATTRIBUTE_TABLE_COLUMNS
 from plazalytics.plans.pages import write_page_tables
 from plazalytics.plans.reports import publish_state_report
@@ -168,6 +168,28 @@ def fee_table_rows(parsed: DataFrame) -> DataFrame:
     return accepted.select(*cols, "loaded_at")
 
 
+def refresh_stored_loads(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """Load each plaza's latest accepted page where it is newer than what ``store`` holds; return the new attribute rows.
+
+    ``root`` and ``store`` are as for :func:`append_page_attributes`. Fee rows
+    are appended first, and only for loads that the fee table lacks, so a run
+    that broke off in between can be repeated. With nothing newer, nothing is appended.
+    """
+    out = run_dir(spark, "refresh_stored_loads")
+    stored = read_table(spark, store, "plaza_attributes")
+    parsed = write_and_read(P.parse_distinct_pages(P.with_row_locator(read_table(spark, root, "plaza_pages"))), f"{out}/_parsed_pages")
+    newest = stored.groupBy("plaza_id").agg(F.max("loaded_at").alias("stored_at"))
+    due = fetches.latest_good_page(parsed).join(newest, "plaza_id", "left").where("stored_at is null or fetched_at > stored_at")
+    pages = write_and_read(parsed.join(due.select("page_id"), "page_id", "left_semi"), f"{out}/pages")
+    new = conform_to(P.attributes(pages).withColumnRenamed("fetched_at", "loaded_at"), stored)
+    if not pages.isEmpty():
+        load = ["plaza_id", "loaded_at"]
+        fees = fee_table_rows(pages).join(read_table(spark, store, "plaza_fees").select(*load), load, "left_anti")
+        append_rows(fees, table_path(store, "plaza_fees"))
+        append_rows(new, table_path(store, "plaza_attributes"))
+    return new
+
+
 def rewrite_in_place(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` (which may be computed from that table).
 

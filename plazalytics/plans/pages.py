@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plazalytics.operators import fetches, pages as P
+from plazalytics.operators import fetches, measures, pages as P
+from plazalytics.plans import listing as listing_plans
 from plazalytics.sources.tables import complete_versions, read_table, run_dir, write_and_read, write_table, write_version
 
 
@@ -131,3 +132,21 @@ def most_fetched_plazas(spark: SparkSession, root: str) -> DataFrame:
 def page_reject_trend(spark: SparkSession, root: str) -> DataFrame:
     """Rejected pages per day and reason with their share of the day's fetches."""
     return fetches.page_reject_trend(parsed_pages(spark, root))
+
+
+def page_measures(spark: SparkSession, root: str) -> DataFrame:
+    """The five measures of every accepted page with fractions and as-on dates, which the stored loads partly lose."""
+    return measures.page_measures(parsed_pages(spark, root))
+
+
+def concession_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each plaza's revenue will have repaid its capital cost by the end of its concession."""
+    # Stored once: terms and readings both start from the parse.
+    accepted = parsed_pages(spark, root).where("status = 'accepted'").drop("fees", "fee_headers", "body_hash")
+    return measures.concession_outlook(write_and_read(accepted, run_dir(spark, "concession_outlook")))
+
+
+def state_revenue_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Toll revenue collected per state and quarter."""
+    readings = measures.revenue_readings(parsed_pages(spark, root))
+    return measures.state_revenue_by_quarter(readings, listing_plans.latest_listing_rows(spark, root))

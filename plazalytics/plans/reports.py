@@ -98,6 +98,11 @@ def fee_levels_by_state_and_class(spark: SparkSession, root: str) -> DataFrame:
     return R.fee_levels_by_state_and_class(history.latest_fee_schedule(fees), read_table(spark, root, "toll_summary"))
 
 
+def state_report_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """How the state totals developed, month by month."""
+    return R.state_report_by_month(read_table(spark, root, "toll_summary"), read_table(spark, root, "plaza_attributes"))
+
+
 def category_pivot(spark: SparkSession, root: str) -> DataFrame:
     """The per-state report in wide form: one ``n_<type>`` count column per operation type, zero-filled."""
     # Stored once: the columns are named after the types in it.

@@ -183,3 +183,8 @@ def near_duplicate_pages(spark: SparkSession, root: str) -> DataFrame:
 def tariff_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Current fare ladder per plaza and vehicle class, with out-of-order fares flagged."""
     return history.tariff_consistency(_fees(spark, root))
+
+
+def highway_trip_fees(spark: SparkSession, root: str) -> DataFrame:
+    """What a journey along each highway costs per vehicle class, plaza by plaza in road order."""
+    return history.highway_trip_fees(_summary(spark, root), _fees(spark, root))
