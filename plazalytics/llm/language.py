@@ -105,8 +105,12 @@ def fit_language_model(
     idf = _inverse_document_frequencies(known)
 
     keyed = known.withColumn("key", F.xxhash64("text"))
+    # Hashes are spread evenly: the smallest ones lie in a range that holds four times as many, so few have to be ordered.
+    share = F.lit(4.0 * per_language) / F.approx_count_distinct("key")
+    ranges = keyed.groupBy("label").agg((share * 2.0**64 - 2.0**63).alias("upto"))
+    low = keyed.select("label", "key").join(F.broadcast(ranges), "label").where(F.col("key") <= F.col("upto"))
     by_key = Window.partitionBy("label").orderBy("key")
-    picked = keyed.select("label", "key").distinct().withColumn("nth", F.row_number().over(by_key))
+    picked = low.select("label", "key").distinct().withColumn("nth", F.row_number().over(by_key))
     picked = picked.where(F.col("nth") <= per_language).drop("nth")
     # Bounded: per_language small keys for each language.
     sample = keyed.join(F.broadcast(picked), ["label", "key"]).dropDuplicates(["label", "key"])
