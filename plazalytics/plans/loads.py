@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plazalytics.functions import text
@@ -109,7 +109,7 @@ def end_to_end_state_report(spark: SparkSession, root: str, out: str | None = No
     return publish_state_report(R.state_insights(merged), f"{out}/report")
 
 
-def conform_to(df: DataFrame, target: DataFrame) -> DataFrame:
+def conformed(df: DataFrame, target: DataFrame) -> list[Column]:
     """Columns of ``target`` in its order, taken by name from ``df``; absent ones null."""
     cols = []
     for field in target.schema.fields:
@@ -117,14 +117,19 @@ def conform_to(df: DataFrame, target: DataFrame) -> DataFrame:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return cols
 
 
 def append_rows(new_rows: DataFrame, target_path: str) -> None:
-    """Append rows to a stored table, matching columns by name; stored rows are untouched."""
+    """Append rows to a stored table, matching columns by name; stored rows are untouched.
+
+    Columns that the table lacks are added to it: they are null in older rows
+    once the table is read with ``all_columns`` (see :func:`read_table`).
+    """
     spark = new_rows.sparkSession
-    target = spark.read.parquet(target_path)
-    write_table(conform_to(new_rows, target), target_path, "append")
+    target = spark.read.option("mergeSchema", True).parquet(target_path)
+    added = [F.col(c) for c in new_rows.columns if c not in target.columns]
+    write_table(new_rows.select(*conformed(new_rows, target), *added), target_path, "append")
 
 
 def append_page_attributes(spark: SparkSession, root: str, store: str) -> DataFrame:
@@ -181,7 +186,8 @@ def refresh_stored_loads(spark: SparkSession, root: str, store: str) -> DataFram
     newest = stored.groupBy("plaza_id").agg(F.max("loaded_at").alias("stored_at"))
     due = fetches.latest_good_page(parsed).join(newest, "plaza_id", "left").where("stored_at is null or fetched_at > stored_at")
     pages = write_and_read(parsed.join(due.select("page_id"), "page_id", "left_semi"), f"{out}/pages")
-    new = conform_to(P.attributes(pages).withColumnRenamed("fetched_at", "loaded_at"), stored)
+    new = P.attributes(pages).withColumnRenamed("fetched_at", "loaded_at")
+    new = new.select(*conformed(new, stored))
     if not pages.isEmpty():
         load = ["plaza_id", "loaded_at"]
         fees = fee_table_rows(pages).join(read_table(spark, store, "plaza_fees").select(*load), load, "left_anti")
@@ -204,8 +210,8 @@ def rewrite_in_place(df: DataFrame, path: str) -> DataFrame:
 
 def dedupe_attribute_loads(spark: SparkSession, store: str) -> DataFrame:
     """Rewrite ``<store>/plaza_attributes.parquet`` in place without exact repeated rows."""
-    path = table_path(store, "plaza_attributes")
-    return rewrite_in_place(history.dedupe_rows(spark.read.parquet(path)), path)
+    rows = read_table(spark, store, "plaza_attributes", all_columns=True)
+    return rewrite_in_place(history.dedupe_rows(rows), table_path(store, "plaza_attributes"))
 
 
 def upsert_latest(batch: DataFrame, target: str) -> DataFrame:

@@ -53,6 +53,8 @@ def save_as_table(
 ) -> None:
     """Write ``df`` as a catalog table (replacing it, schema included, or appending by name).
 
+    An append adds columns that the table lacks; they are null in its older rows.
+
     ``bucket_by=(n, "plaza_id")`` stores the rows in ``n`` buckets of that
     column, sorted within each: tables bucketed alike (summary, attributes,
     fees) then join on it without a shuffle.
@@ -67,6 +69,10 @@ def save_as_table(
         writer = writer.bucketBy(buckets, column).sortBy(column)
     if mode == "append" and df.sparkSession.catalog.tableExists(name):
         existing = df.sparkSession.table(name).columns
+        added = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name not in existing]
+        if added:
+            df.sparkSession.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
+            existing = df.sparkSession.table(name).columns
         df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in existing]).write.insertInto(name)
         return
     writer.saveAsTable(name)

@@ -21,9 +21,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as Parquet under ``root``."""
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, all_columns: bool = False) -> DataFrame:
+    """Read table ``name`` stored as Parquet under ``root``.
+
+    ``all_columns`` looks at every file for columns that later appends added;
+    otherwise one file's columns stand for all.
+    """
+    return spark.read.option("mergeSchema", all_columns).parquet(table_path(root, name))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -128,6 +128,16 @@ def test_append_matches_columns_by_name(spark, scratch_dir):
     assert sorted(spark_rows(spark.read.parquet(target)).elements()) == sorted([(1, "a", 1.5), (2, "b", None)])
 
 
+def test_append_adds_new_columns(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "wider.parquet")
+    spark.createDataFrame([(1, "a")], "plaza_id bigint, name string").write.parquet(target)
+    loads.append_rows(spark.createDataFrame([(7, 2, "b")], "lanes int, plaza_id bigint, name string"), target)
+    loads.append_rows(spark.createDataFrame([(3, 8)], "plaza_id bigint, lanes int"), target)
+    table = read_table(spark, scratch_dir, "wider", all_columns=True)
+    assert table.columns == ["plaza_id", "name", "lanes"]
+    assert sorted(table.collect()) == [(1, "a", None), (2, "b", 7), (3, None, 8)]
+
+
 def test_rewrite_in_place_dedupes(spark, scratch_dir):
     target = os.path.join(scratch_dir, "dedupe_target")
     spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (2, None), (2, "b")], "k bigint, v string").write.parquet(target)

@@ -46,8 +46,10 @@ def test_catalog_sink(spark):
     save_as_table(spark.createDataFrame([(1, "a")], "k bigint, v string"), "sink_check")
     save_as_table(spark.createDataFrame([("b", 2)], "v string, k bigint"), "sink_check", mode="append")
     assert sorted(tuple(r) for r in spark.table("sink_check").collect()) == [(1, "a"), (2, "b")]
+    save_as_table(spark.createDataFrame([(3, 4.5)], "k bigint, fee double"), "sink_check", mode="append")
+    assert sorted(spark.table("sink_check").select("k", "v", "fee").collect()) == [(1, "a", None), (2, "b", None), (3, None, 4.5)]
     audit = {r.table_name: (r.present, r.row_count) for r in table_audit(spark, ["sink_check", "missing_table"]).collect()}
-    assert audit == {"sink_check": (True, 2), "missing_table": (False, 0)}
+    assert audit == {"sink_check": (True, 3), "missing_table": (False, 0)}
     spark.sql("DROP TABLE sink_check")
 
 
