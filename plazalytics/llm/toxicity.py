@@ -1,12 +1,14 @@
-"""Toxicity scores from two class-conditional Kneser-Ney word models.
-
-One model describes toxic texts, one ordinary texts. A word's probability comes
-from its word pair; what discounting leaves over goes to the number of different
-words it follows in its class, then to the beginning of the word in its class,
-and last to counts that both classes share, so that a rare expression alone
-speaks for neither. Passages are compared by the length-normalised difference of
-both log-likelihoods; the most toxic passage of a text makes its score, so a
-long text cannot dilute an insult.
+"""Toxicity scores from class-conditional Kneser-Ney word models.
+
+A word pair is as toxic as its discounted counts in toxic and in ordinary texts
+say; where they say little, the word itself decides, by the number of different
+words it follows in each class. Passages are compared by the length-normalised
+difference of both log-likelihoods; the most toxic passage of a text makes its
+score, so a long text cannot dilute an insult.
+
+All counts stay in tables keyed by 64-bit hashes. Arrays of limited size, sent to
+the executors, hold bounds of them; only passages that may be the most toxic of
+their text by these bounds are looked up in the tables.
 """
 
 from __future__ import annotations
@@ -22,141 +24,138 @@ from pyspark.sql import functions as F
 from plazalytics.llm.hashing import run_hashes
 from plazalytics.sources.tables import run_dir, write_and_read
 
-#: Model tables have fixed sizes, whatever the corpus: slots for words, beginnings of words and word pairs.
-WORD_BITS, STEM_BITS, PAIR_BITS = 20, 16, 21
-#: Bytes of a word that make its beginning.
-STEM_BYTES = 4
-#: Taken off every count; what has been seen only once is left to the shared counts.
-DISCOUNT = 1.0
-#: Taken off the count of a word pair, so that copies of one text are no evidence.
-PAIR_DISCOUNT = 100.0
+#: Taken off every count.
+DISCOUNT = 0.75
+#: How many counts of a word it takes to outweigh that most words are harmless, and of a pair to outweigh its word.
+WORD_WEIGHT, PAIR_WEIGHT = 1.0, 30.0
 #: Words in a passage; shorter texts are one passage.
 PASSAGE_WORDS = 3
+#: Most slots (as a power of two) of the arrays of bounds; when they fill up, more passages are looked up, with the same result.
+BOUND_BITS = 22
 TEXT_CHUNK = 1 << 20
-#: Spreads pairs of word slots over the pair slots.
-PAIR_FACTOR = 40503
+#: Makes one key of two words.
+PAIR_FACTOR = np.int64(0x5851F42D4C957F2D)
 ORDINARY, TOXIC = 0, 1
-CLASSES = (ORDINARY, TOXIC)
 #: ASCII letters and digits, and all bytes of other characters, belong to words.
 IN_WORD = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
 
 
-def word_slots(text: str | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Slots of the lower-cased words of a text and of their beginnings, in chunks."""
-    text = text or ""
+def word_hashes(text: str | None) -> np.ndarray:
+    """64-bit hashes of the lower-cased words of a text."""
+    found, text = [np.empty(0, np.int64)], text or ""
     for at in range(0, len(text), TEXT_CHUNK):
         data = np.frombuffer(text[at : at + TEXT_CHUNK].lower().encode(errors="replace"), np.uint8)
         edges = np.diff(np.r_[False, IN_WORD[data], False].astype(np.int8))
-        starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-        slot = lambda upto, bits: (run_hashes(data, starts, upto) >> np.uint64(64 - bits)).astype(np.int64)
-        yield slot(ends, WORD_BITS), slot(np.minimum(ends, starts + STEM_BYTES), STEM_BITS)
+        found.append(run_hashes(data, np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)).view(np.int64))
+    return np.concatenate(found)
+
+
+def pair_keys(words: np.ndarray) -> np.ndarray:
+    """A key for each word and the one before it; 0 stands before the first."""
+    key = np.r_[np.int64(0), words[:-1]][: len(words)] * PAIR_FACTOR + words
+    return key ^ (key >> 29)
+
+
+def _ratio(toxic, ordinary, balance: float, expected, weight: float):
+    """How much likelier something is in toxic texts, by its counts in both classes.
+
+    ``balance`` is the size of the toxic class in ordinary ones. Without counts the
+    ratio is ``expected``, which weighs as much as ``weight`` counts. Takes numbers, arrays or columns.
+    """
+    share = expected * balance / (expected * balance + 1)
+    return (toxic + share * weight) / (ordinary + (1 - share) * weight) / balance
 
 
-def _before(words: np.ndarray) -> np.ndarray:
-    """The word before each word; slot 0 stands before the first."""
-    return np.r_[0, words[:-1]] if len(words) else words
+@dataclass(frozen=True)
+class Bounds:
+    """Bounds of the counts by slot, the last bits of a key."""
+
+    word: np.ndarray  # the only word of the slot, or 0
+    low: np.ndarray  # least ratio of its words
+    high: np.ndarray  # and the largest
+    pairs: np.ndarray  # [class, slot]: largest discounted count of its pairs
+    balance: float
+
+    def candidates(self, words: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, int]:
+        """Places of the words of all passages that may be the most toxic one, and the length of a passage."""
+        n = min(PASSAGE_WORDS, len(words))
+        if not n:
+            return np.empty(0, np.int64), 1
+        slot, at = words & (len(self.word) - 1), pairs & (self.pairs.shape[1] - 1)
+        unknown = (self.word[slot] != 0) & (self.word[slot] != words)
+        low, high = (np.where(unknown, 1.0, x[slot]) for x in (self.low, self.high))
+        low = _ratio(0.0, self.pairs[ORDINARY, at], self.balance, low, PAIR_WEIGHT)
+        high = _ratio(self.pairs[TOXIC, at], 0.0, self.balance, high, PAIR_WEIGHT)
+        low, high = (np.cumsum(np.r_[0, np.log(x)]) for x in (low, high))
+        low, high = low[n:] - low[:-n], high[n:] - high[:-n]
+        best = low.argmax()
+        first = np.r_[best, np.flatnonzero(high > low[best] + 1e-6)]
+        places = first[:, None] + np.arange(n)
+        _, once = np.unique((pairs[places] * np.arange(1, 2 * n, 2)).sum(axis=1), return_index=True)
+        return places[once].ravel(), n
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Counts by class and slot, and the line from a passage's score to a probability."""
-
-    pair_keys: np.ndarray  # [slot]: the pair that the slot is about, or -1
-    pairs: np.ndarray  # [class, slot]: its discounted count
-    after: np.ndarray  # [class, word]: pairs that begin with the word
-    left: np.ndarray  # [class, word]: share of them that discounting leaves to the word's own probability
-    words: np.ndarray  # [class, word]: discounted share of all different pairs that end in the word
-    stems: np.ndarray  # [class, stem]: share of the different pairs whose second word begins so
-    rest: np.ndarray  # [class]: what discounting leaves over of ``words``
-    word_kinds: np.ndarray  # [word]: different pairs that end in the word, in both classes together
-    stem_kinds: np.ndarray  # [stem]: the same by beginnings
+    """Tables of all words and pairs, their bounds, and the line from a passage's score to a probability."""
+
+    words: DataFrame  # word, ratio
+    pairs: DataFrame  # pair, ordinary, toxic: counts
+    bounds: Bounds
     slope: float = 1.0
     offset: float = 0.0
 
-    def log_ratio(self, words: np.ndarray, stems: np.ndarray) -> np.ndarray:
-        """Per word, how much likelier it is in a toxic text, as a logarithm."""
-        before = _before(words)
-        slot = (before * PAIR_FACTOR + words) & ((1 << PAIR_BITS) - 1)
-        pair = self.pairs[:, slot] * (self.pair_keys[slot] == (before << WORD_BITS | words))
-        shared = (self.word_kinds[words] + 0.1) / (self.stem_kinds[stems] + 10)
-        low = self.words[:, words] + self.rest[:, None] * self.stems[:, stems] * shared
-        p = pair / np.maximum(self.after[:, before], 1) + self.left[:, before] * low
-        return np.log(p[TOXIC]) - np.log(p[ORDINARY])
-
-    def passage_score(self, text: str | None) -> float:
-        """Highest mean log-likelihood ratio over the passages of a text; 0 without words."""
-        best = []
-        for words, stems in word_slots(text):
-            if len(words):
-                total = np.cumsum(np.r_[0, self.log_ratio(words, stems)])
-                n = min(PASSAGE_WORDS, len(words))
-                best.append(float((total[n:] - total[:-n]).max()) / PASSAGE_WORDS)
-        return max(best, default=0.0)
-
 
 def _pair_counts(texts: DataFrame) -> DataFrame:
-    """``before``, ``word``, ``stem`` and the counts ``n0``, ``n1`` of every word pair in each class."""
+    """``pair``, its second ``word`` and how often ``ordinary`` and ``toxic`` texts hold it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
-            for text, toxic in zip(batch.column("text"), batch.column("toxic"), strict=True):
-                for words, stems in word_slots(text.as_py()):
-                    # Class, word before and word in one number; a word's slot decides its beginning's slot but for collisions.
-                    key = (_before(words) << WORD_BITS | words) << STEM_BITS | stems
-                    parts.append(key << 1 | toxic.as_py())
-            if parts:
-                key, n = np.unique(np.concatenate(parts), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key >> 1), pa.array(n * (key & 1 == 0)), pa.array(n * (key & 1))], ["key", "n0", "n1"])
-
-    counted = texts.select("text", "toxic").mapInArrow(count, "key bigint, n0 bigint, n1 bigint")
-    summed = counted.groupBy("key").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
-    part = lambda shift, bits: F.shiftright("key", shift).bitwiseAND(F.lit((1 << bits) - 1))
-    return summed.select(part(STEM_BITS + WORD_BITS, WORD_BITS).alias("before"), part(STEM_BITS, WORD_BITS).alias("word"), part(0, STEM_BITS).alias("stem"), "n0", "n1")
-
-
-def _table(pairs: DataFrame, slot: Column, bits: int, values: dict[int, Column]) -> np.ndarray:
-    """Sums by class and slot; at most ``2**bits`` rows come to the driver."""
-    rows = pairs.groupBy(slot.alias("slot")).agg(*[F.sum(values[c]).cast("float").alias(f"n{c}") for c in CLASSES]).toArrow()
-    found = np.zeros((len(CLASSES), 1 << bits), np.float32)
-    for c in CLASSES:
-        found[c, rows.column("slot").to_numpy()] = rows.column(f"n{c}").to_numpy()
-    return found
+            toxic = batch.column("toxic").to_numpy()
+            words = [word_hashes(t.as_py()) for t in batch.column("text")]
+            if not words:
+                continue
+            pairs = np.concatenate([pair_keys(w) for w in words])
+            in_toxic = np.repeat(toxic, [len(w) for w in words])
+            pair, first, which = np.unique(pairs, return_index=True, return_inverse=True)
+            n = [np.bincount(which[in_toxic == c], minlength=len(pair)) for c in (ORDINARY, TOXIC)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (pair, np.concatenate(words)[first], *n)], ["pair", "word", "ordinary", "toxic"])
+
+    counted = texts.select("text", "toxic").mapInArrow(count, "pair bigint, word bigint, ordinary bigint, toxic bigint")
+    return counted.groupBy("pair", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+
+
+def _discounted(n: Column) -> Column:
+    return F.greatest(n - DISCOUNT, F.lit(0.0))
+
+
+def _by_slot(table: DataFrame, key: str, *values: Column) -> tuple[int, pa.Table]:
+    """Number of slots for the keys of ``table``, and ``values`` of each slot in use."""
+    slots = 1 << min(BOUND_BITS, (4 * table.count() + 1).bit_length())
+    return slots, table.groupBy(F.col(key).bitwiseAND(F.lit(slots - 1)).cast("int").alias("slot")).agg(*values).toArrow()
 
 
 def _fit_counts(pairs: DataFrame) -> ToxicityModel:
-    """Model tables from all pairs; only sums by slot leave the executors."""
-    both = F.col("n0") + F.col("n1")
-    slot = (F.col("before") * PAIR_FACTOR + F.col("word")).bitwiseAND(F.lit((1 << PAIR_BITS) - 1))
-    key = F.shiftleft("before", WORD_BITS).bitwiseOR(F.col("word"))
-    # A slot is about its most frequent pair; other pairs are left to their words.
-    frequent = pairs.where(both > PAIR_DISCOUNT).groupBy(slot.alias("slot")).agg(F.max(F.struct(both.alias("n"), key.alias("key"), "before", "n0", "n1")).alias("p"))
-    frequent = write_and_read(frequent.select("slot", "p.*"), run_dir(pairs.sparkSession, "frequent-pairs"))
-    discounted = {c: F.greatest(F.col(f"n{c}") - PAIR_DISCOUNT, F.lit(0.0)) for c in CLASSES}
-    rows = frequent.select("slot", "key").toArrow()
-    pair_keys = np.full(1 << PAIR_BITS, -1, np.int64)
-    pair_keys[rows.column("slot").to_numpy()] = rows.column("key").to_numpy()
-
-    seen = {c: (F.col(f"n{c}") > 0).cast("int") for c in CLASSES}
-    after = _table(pairs, F.col("before"), WORD_BITS, {c: F.col(f"n{c}") for c in CLASSES})
-    used = _table(frequent, F.col("before"), WORD_BITS, discounted)
-    word = _table(pairs, F.col("word"), WORD_BITS, seen)
-    stem = _table(pairs, F.col("stem"), STEM_BITS, seen)
-
-    kinds = np.maximum(word.sum(axis=1), 1)[:, None]  # of different pairs in each class
-    words, stems = (np.maximum(n - DISCOUNT, 0) / kinds for n in (word, stem))
-    everywhere = (stem.sum(axis=0) + 0.01) / (stem.sum() + 0.01 * stem.shape[1])
-    return ToxicityModel(
-        pair_keys=pair_keys,
-        pairs=_table(frequent, F.col("slot"), PAIR_BITS, discounted),
-        after=after,
-        left=1 - used / np.maximum(after, 1),
-        words=words,
-        stems=stems + (1 - stems.sum(axis=1, keepdims=True)) * everywhere,
-        rest=1 - words.sum(axis=1),
-        word_kinds=word.sum(axis=0),
-        stem_kinds=stem.sum(axis=0),
-    )
+    """The model of all pairs, with an even scale."""
+    kinds = [F.sum((F.col(c) > 0).cast("bigint")).alias(c) for c in ("ordinary", "toxic")]
+    n = pairs.agg(*kinds, F.sum("ordinary").alias("all_ordinary"), F.sum("toxic").alias("all_toxic")).first()
+    balance = lambda toxic, ordinary: ((toxic or 0) + 1) / ((ordinary or 0) + 1)
+    ratio = _ratio(_discounted(F.col("toxic")), _discounted(F.col("ordinary")), balance(n.toxic, n.ordinary), F.lit(1.0), WORD_WEIGHT)
+    words = write_and_read(pairs.groupBy("word").agg(*kinds).select("word", ratio.alias("ratio")), run_dir(pairs.sparkSession, "word-ratios"))
+
+    slots, rows = _by_slot(words, "word", F.min("ratio").alias("low"), F.max("ratio").alias("high"), F.min("word").alias("word"), F.count("*").alias("n"))
+    slot, low, high, word, count = (rows.column(c).to_numpy() for c in ("slot", "low", "high", "word", "n"))
+    only, least, most = np.zeros(slots, np.int64), np.ones(slots), np.ones(slots)
+    only[slot] = np.where(count == 1, word, 0)
+    # A word that no training text holds has the ratio 1, and may share the slot of several others.
+    least[slot] = np.where(count == 1, low, np.minimum(low, 1))
+    most[slot] = np.where(count == 1, high, np.maximum(high, 1))
+
+    slots, rows = _by_slot(pairs, "pair", *[F.max(_discounted(F.col(c))).cast("float").alias(c) for c in ("ordinary", "toxic")])
+    largest = np.zeros((2, slots), np.float32)
+    for c, name in ((ORDINARY, "ordinary"), (TOXIC, "toxic")):
+        largest[c, rows.column("slot").to_numpy()] = rows.column(name).to_numpy()
+    return ToxicityModel(words, pairs.select("pair", "ordinary", "toxic"), Bounds(only, least, most, largest, balance(n.all_toxic, n.all_ordinary)))
 
 
 def _line(score: np.ndarray, toxic: np.ndarray, rounds: int = 50) -> tuple[float, float]:
@@ -171,18 +170,19 @@ def _line(score: np.ndarray, toxic: np.ndarray, rounds: int = 50) -> tuple[float
 
 
 def fit_toxicity_model(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", calibration_rows: int = 20_000) -> ToxicityModel:
-    """Learn from rows whose label is 0 or 1.
+    """Learn from rows whose label is 0 or 1; copies of a text count once.
 
     Four fifths of the texts, told apart by a hash, are counted in full. The
     scores of at most ``calibration_rows`` of the others set how a score becomes a
     probability. Without texts of both classes there, scores keep an even scale.
     """
+    spark = labelled.sparkSession
     known = labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull())
-    known = known.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
-    lot = F.pmod(F.xxhash64("text"), F.lit(5))
-    pairs = write_and_read(_pair_counts(known.where(lot > 0)), run_dir(labelled.sparkSession, "word-pairs"))
-    model = _fit_counts(pairs)
-    others = known.where(lot == 0).select(F.xxhash64("text").alias("id"), "text", "toxic").orderBy("id").limit(calibration_rows)
+    known = known.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).distinct()
+    known = write_and_read(known.withColumn("id", F.xxhash64("text")), run_dir(spark, "labelled-texts"))
+    lot = F.pmod("id", F.lit(5))
+    model = _fit_counts(write_and_read(_pair_counts(known.where(lot > 0)), run_dir(spark, "word-pairs")))
+    others = known.where(lot == 0).orderBy("id").limit(calibration_rows)
     rows = _scored(others, model, "toxic").select("score", "toxic").toArrow()
     score, toxic = rows.column("score").to_numpy(), rows.column("toxic").to_numpy()
     if len(set(toxic.tolist())) < 2:
@@ -192,17 +192,34 @@ def fit_toxicity_model(labelled: DataFrame, text_col: str = "text", label_col: s
 
 
 def _scored(rows: DataFrame, model: ToxicityModel, *more: str) -> DataFrame:
-    """``id``, passage ``score`` and the columns ``more``."""
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    """``id``, passage ``score`` (0 without words) and the columns ``more``."""
+    spark = rows.sparkSession
+    shared = spark.sparkContext.broadcast(model.bounds)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [shared.value.passage_score(t.as_py()) for t in batch.column("text")]
-            columns = [batch.column("id"), pa.array(scores, pa.float64()), *(batch.column(c) for c in more)]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "score", *more])
+            lengths, asked = [], []
+            for text in batch.column("text"):
+                words = word_hashes(text.as_py())
+                pairs = pair_keys(words)
+                places, n = shared.value.candidates(words, pairs)
+                lengths.append(n)
+                asked.append((words[places], pairs[places]))
+            ends = pa.array(np.cumsum([0] + [len(w) for w, _ in asked]), pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int64), *x]))) for x in ([a[0] for a in asked], [a[1] for a in asked])]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(lengths, pa.int32()), *lists, *(batch.column(c) for c in more)], ["id", "length", "word", "pair", *more])
 
     kinds = "".join(f", {c} {rows.schema[c].dataType.simpleString()}" for c in more)
-    return rows.select("id", "text", *more).mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, score double{kinds}")
+    picked = rows.select("id", "text", *more).mapInArrow(pick, f"id {rows.schema['id'].dataType.simpleString()}, length int, word array<bigint>, pair array<bigint>{kinds}")
+    picked = write_and_read(picked.withColumn("row", F.monotonically_increasing_id()), run_dir(spark, "toxic-passages"))
+
+    asked = picked.select("row", "length", F.posexplode(F.arrays_zip("word", "pair")).alias("at", "w"))
+    asked = asked.select("row", F.floor(F.col("at") / F.col("length")).alias("passage"), "w.word", "w.pair")
+    count = lambda c: _discounted(F.coalesce(c, F.lit(0)))
+    ratio = _ratio(count("toxic"), count("ordinary"), model.bounds.balance, F.coalesce("ratio", F.lit(1.0)), PAIR_WEIGHT)
+    looked_up = asked.join(model.words, "word", "left").join(model.pairs, "pair", "left").select("row", "passage", F.log(ratio).alias("r"))
+    best = looked_up.groupBy("row", "passage").agg((F.sum("r") / PASSAGE_WORDS).alias("score")).groupBy("row").agg(F.max("score").alias("score"))
+    return picked.select("row", "id", *more).join(best, "row", "left").select("id", F.coalesce("score", F.lit(0.0)).alias("score"), *more)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
