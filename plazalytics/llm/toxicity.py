@@ -172,18 +172,19 @@ def _line(score: np.ndarray, toxic: np.ndarray, rounds: int = 50) -> tuple[float
 def fit_toxicity_model(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", calibration_rows: int = 20_000) -> ToxicityModel:
     """Learn from rows whose label is 0 or 1; copies of a text count once.
 
-    Four fifths of the texts, told apart by a hash, are counted in full. The
-    scores of at most ``calibration_rows`` of the others set how a score becomes a
-    probability. Without texts of both classes there, scores keep an even scale.
+    At most ``calibration_rows`` texts, and no more than about a fifth, are set
+    aside by a hash; their scores set how a score becomes a probability. All
+    others are counted. Without texts of both classes set aside, scores keep an even scale.
     """
     spark = labelled.sparkSession
     known = labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull())
     known = known.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).distinct()
     known = write_and_read(known.withColumn("id", F.xxhash64("text")), run_dir(spark, "labelled-texts"))
-    lot = F.pmod("id", F.lit(5))
-    model = _fit_counts(write_and_read(_pair_counts(known.where(lot > 0)), run_dir(spark, "word-pairs")))
-    others = known.where(lot == 0).orderBy("id").limit(calibration_rows)
-    rows = _scored(others, model, "toxic").select("score", "toxic").toArrow()
+    fifth = F.pmod("id", F.lit(5)) == 0
+    last = known.where(fifth).select("id").orderBy("id").limit(calibration_rows).agg(F.max("id")).first()[0]
+    aside = fifth & (F.col("id") <= last) if last is not None else F.lit(False)
+    model = _fit_counts(write_and_read(_pair_counts(known.where(~aside)), run_dir(spark, "word-pairs")))
+    rows = _scored(known.where(aside), model, "toxic").select("score", "toxic").toArrow()
     score, toxic = rows.column("score").to_numpy(), rows.column("toxic").to_numpy()
     if len(set(toxic.tolist())) < 2:
         return model
