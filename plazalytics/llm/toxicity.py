@@ -32,6 +32,7 @@ WORD_WEIGHT, PAIR_WEIGHT = 1.0, 30.0
 PASSAGE_WORDS = 3
 #: Most slots (as a power of two) of the arrays of bounds; when they fill up, more passages are looked up, with the same result.
 BOUND_BITS = 22
+#: Bytes of a text that are hashed at once.
 TEXT_CHUNK = 1 << 20
 #: Makes one key of two words.
 PAIR_FACTOR = np.int64(0x5851F42D4C957F2D)
@@ -42,11 +43,15 @@ IN_WORD = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
 
 def word_hashes(text: str | None) -> np.ndarray:
     """64-bit hashes of the lower-cased words of a text."""
-    found, text = [np.empty(0, np.int64)], text or ""
-    for at in range(0, len(text), TEXT_CHUNK):
-        data = np.frombuffer(text[at : at + TEXT_CHUNK].lower().encode(errors="replace"), np.uint8)
-        edges = np.diff(np.r_[False, IN_WORD[data], False].astype(np.int8))
-        found.append(run_hashes(data, np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)).view(np.int64))
+    data = np.frombuffer((text or "").lower().encode(errors="replace"), np.uint8)
+    edges = np.diff(np.r_[False, IN_WORD[data], False].astype(np.int8))
+    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    found = [np.empty(0, np.int64)]
+    # Long texts are hashed in parts of whole words.
+    for words in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(starts // TEXT_CHUNK)) + 1):
+        if len(words):
+            at = starts[words[0]]
+            found.append(run_hashes(data[at : ends[words[-1]]], starts[words] - at, ends[words] - at).view(np.int64))
     return np.concatenate(found)
 
 
