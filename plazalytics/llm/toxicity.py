@@ -18,6 +18,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,11 @@ WORD_WEIGHT, PAIR_WEIGHT = 1.0, 30.0
 #: Words in a passage; shorter texts are one passage.
 PASSAGE_WORDS = 3
 #: Most slots (as a power of two) of the arrays of bounds; when they fill up, more passages are looked up, with the same result.
-BOUND_BITS = 22
+BOUND_BITS = 20
+#: Bits of the map of the pairs that are looked up; others need not be shuffled.
+ASKED_BITS = 26
+#: Copied texts up to this number are sent to every executor.
+BROADCAST_COPIES = 1_000_000
 #: Bytes of a text that are hashed at once.
 TEXT_CHUNK = 1 << 20
 #: Makes one key of two words.
@@ -106,13 +111,13 @@ class ToxicityModel:
 
     words: DataFrame  # word, ratio
     pairs: DataFrame  # pair, ordinary, toxic: counts
-    bounds: Bounds
+    bounds: Broadcast[Bounds]  # sent once for all texts that are scored
     slope: float = 1.0
     offset: float = 0.0
 
 
 def _pair_counts(texts: DataFrame) -> DataFrame:
-    """``pair``, its second ``word`` and how often ``ordinary`` and ``toxic`` texts hold it."""
+    """``pair``, its second ``word`` and how often ``ordinary`` and ``toxic`` texts hold it; ``n`` copies of a text count as one."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,13 +126,17 @@ def _pair_counts(texts: DataFrame) -> DataFrame:
             if not words:
                 continue
             pairs = np.concatenate([pair_keys(w) for w in words])
-            in_toxic = np.repeat(toxic, [len(w) for w in words])
+            lengths = [len(w) for w in words]
+            in_toxic, weight = np.repeat(toxic, lengths), np.repeat(1 / batch.column("n").to_numpy(), lengths)
             pair, first, which = np.unique(pairs, return_index=True, return_inverse=True)
-            n = [np.bincount(which[in_toxic == c], minlength=len(pair)) for c in (ORDINARY, TOXIC)]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (pair, np.concatenate(words)[first], *n)], ["pair", "word", "ordinary", "toxic"])
+            n = [np.bincount(which[in_toxic == c], weight[in_toxic == c], len(pair)) for c in (ORDINARY, TOXIC)]
+            word = np.concatenate(words)[first]
+            order = np.argsort(word)  # rows of one word compress well side by side
+            yield pa.RecordBatch.from_arrays([pa.array(x[order]) for x in (pair, word, *n)], ["pair", "word", "ordinary", "toxic"])
 
-    counted = texts.select("text", "toxic").mapInArrow(count, "pair bigint, word bigint, ordinary bigint, toxic bigint")
-    return counted.groupBy("pair", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+    counted = texts.select("text", "toxic", "n").mapInArrow(count, "pair bigint, word bigint, ordinary double, toxic double")
+    whole = [F.round(F.sum(c)).cast("bigint").alias(c) for c in ("ordinary", "toxic")]
+    return counted.groupBy("pair", "word").agg(*whole).sortWithinPartitions("word")
 
 
 def _discounted(n: Column) -> Column:
@@ -150,17 +159,19 @@ def _fit_counts(pairs: DataFrame) -> ToxicityModel:
 
     slots, rows = _by_slot(words, "word", F.min("ratio").alias("low"), F.max("ratio").alias("high"), F.min("word").alias("word"), F.count("*").alias("n"))
     slot, low, high, word, count = (rows.column(c).to_numpy() for c in ("slot", "low", "high", "word", "n"))
-    only, least, most = np.zeros(slots, np.int64), np.ones(slots), np.ones(slots)
+    only, least, most = np.zeros(slots, np.int64), np.ones(slots, np.float32), np.ones(slots, np.float32)
     only[slot] = np.where(count == 1, word, 0)
     # A word that no training text holds has the ratio 1, and may share the slot of several others.
     least[slot] = np.where(count == 1, low, np.minimum(low, 1))
     most[slot] = np.where(count == 1, high, np.maximum(high, 1))
 
-    slots, rows = _by_slot(pairs, "pair", *[F.max(_discounted(F.col(c))).cast("float").alias(c) for c in ("ordinary", "toxic")])
-    largest = np.zeros((2, slots), np.float32)
+    # Every slot may hold pairs seen once; only larger counts need to be gathered.
+    slots, rows = _by_slot(pairs.where("ordinary > 1 or toxic > 1"), "pair", *[F.max(_discounted(F.col(c))).cast("float").alias(c) for c in ("ordinary", "toxic")])
+    largest = np.full((2, slots), 1 - DISCOUNT, np.float32)
     for c, name in ((ORDINARY, "ordinary"), (TOXIC, "toxic")):
-        largest[c, rows.column("slot").to_numpy()] = rows.column(name).to_numpy()
-    return ToxicityModel(words, pairs.select("pair", "ordinary", "toxic"), Bounds(only, least, most, largest, balance(n.all_toxic, n.all_ordinary)))
+        largest[c, rows.column("slot").to_numpy()] = np.maximum(rows.column(name).to_numpy(), 1 - DISCOUNT)
+    bounds = Bounds(only, least, most, largest, balance(n.all_toxic, n.all_ordinary))
+    return ToxicityModel(words, pairs.select("pair", "ordinary", "toxic"), pairs.sparkSession.sparkContext.broadcast(bounds))
 
 
 def _line(score: np.ndarray, toxic: np.ndarray, rounds: int = 50) -> tuple[float, float]:
@@ -183,13 +194,16 @@ def fit_toxicity_model(labelled: DataFrame, text_col: str = "text", label_col: s
     """
     spark = labelled.sparkSession
     known = labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull())
-    known = known.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).distinct()
-    known = write_and_read(known.withColumn("id", F.xxhash64("text")), run_dir(spark, "labelled-texts"))
+    known = known.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"), F.xxhash64(text_col).alias("id"))
+    copies = known.groupBy("id", "toxic").agg(F.count("*").alias("n")).where("n > 1")
+    copies = write_and_read(copies, run_dir(spark, "copied-texts"))
+    # With few copied texts, the texts need not be shuffled to meet them.
+    copies = F.broadcast(copies) if copies.count() <= BROADCAST_COPIES else copies
     fifth = F.pmod("id", F.lit(5)) == 0
-    last = known.where(fifth).select("id").orderBy("id").limit(calibration_rows).agg(F.max("id")).first()[0]
+    last = known.where(fifth).select("id").distinct().orderBy("id").limit(calibration_rows).agg(F.max("id")).first()[0]
     aside = fifth & (F.col("id") <= last) if last is not None else F.lit(False)
-    model = _fit_counts(write_and_read(_pair_counts(known.where(~aside)), run_dir(spark, "word-pairs")))
-    rows = _scored(known.where(aside), model, "toxic").select("score", "toxic").toArrow()
+    model = _fit_counts(write_and_read(_pair_counts(known.where(~aside).join(copies, ["id", "toxic"], "left").fillna(1, ["n"])), run_dir(spark, "word-pairs")))
+    rows = _scored(known.where(aside), model, "toxic").dropDuplicates(["id", "toxic"]).toArrow()
     score, toxic = rows.column("score").to_numpy(), rows.column("toxic").to_numpy()
     if len(set(toxic.tolist())) < 2:
         return model
@@ -197,10 +211,19 @@ def fit_toxicity_model(labelled: DataFrame, text_col: str = "text", label_col: s
     return replace(model, slope=slope, offset=offset)
 
 
+def _asked_only(pairs: DataFrame, asked: DataFrame) -> DataFrame:
+    """``pairs`` without most of those that ``asked`` does not hold."""
+    part = F.col("pair").bitwiseAND(F.lit((1 << ASKED_BITS) - 1))
+    part, bit = F.shiftright(part, 6).alias("part"), F.col("pair").bitwiseAND(F.lit(63)).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    held = asked.groupBy(part).agg(F.bit_or(one).alias("bits"))
+    return pairs.withColumn("part", part).join(F.broadcast(held), "part").where(F.getbit("bits", bit) == 1).select(pairs.columns)
+
+
 def _scored(rows: DataFrame, model: ToxicityModel, *more: str) -> DataFrame:
     """``id``, passage ``score`` (0 without words) and the columns ``more``."""
     spark = rows.sparkSession
-    shared = spark.sparkContext.broadcast(model.bounds)
+    shared = model.bounds
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,8 +245,8 @@ def _scored(rows: DataFrame, model: ToxicityModel, *more: str) -> DataFrame:
     asked = picked.select("row", "length", F.posexplode(F.arrays_zip("word", "pair")).alias("at", "w"))
     asked = asked.select("row", F.floor(F.col("at") / F.col("length")).alias("passage"), "w.word", "w.pair")
     count = lambda c: _discounted(F.coalesce(c, F.lit(0)))
-    ratio = _ratio(count("toxic"), count("ordinary"), model.bounds.balance, F.coalesce("ratio", F.lit(1.0)), PAIR_WEIGHT)
-    looked_up = asked.join(model.words, "word", "left").join(model.pairs, "pair", "left").select("row", "passage", F.log(ratio).alias("r"))
+    ratio = _ratio(count("toxic"), count("ordinary"), model.bounds.value.balance, F.coalesce("ratio", F.lit(1.0)), PAIR_WEIGHT)
+    looked_up = asked.join(model.words, "word", "left").join(_asked_only(model.pairs, asked), "pair", "left").select("row", "passage", F.log(ratio).alias("r"))
     best = looked_up.groupBy("row", "passage").agg((F.sum("r") / PASSAGE_WORDS).alias("score")).groupBy("row").agg(F.max("score").alias("score"))
     return picked.select("row", "id", *more).join(best, "row", "left").select("id", F.coalesce("score", F.lit(0.0)).alias("score"), *more)
 
