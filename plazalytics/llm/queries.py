@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plazalytics.llm import decontaminate, language, mixing, secrets, simhash, substrings, topk, toxicity, warc
+from plazalytics.llm import alignment, decontaminate, language, licenses, mixing, secrets, simhash, substrings, topk, toxicity, warc
 from plazalytics.sources.tables import read_table, run_dir
 
 #: Labels up to this number are sent to every executor (about 16 bytes each); more are joined by a shuffle.
@@ -85,3 +87,31 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     labelled = docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id")
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(labelled))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Licences named in every document, and how much their terms limit reuse."""
+    found = licenses.scan_licenses(read_table(spark, root, "documents"))
+    base = F.filter("places", lambda p: p["base"])
+    starts = F.transform(base, lambda p: p["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        licenses.label_list(base).alias("base_labels"),
+        licenses.label_list(F.col("places")).alias("labels"),
+        F.col("limit").alias("score"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a sentence-piece tokenizer correspond in every document.
+
+    ``tokenizers`` is the folder of their files, by default that of the environment variable TOKENIZER_DIR.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    compared = alignment.compare_tokens(read_table(spark, root, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    digest = F.when(F.col("groups") == "", F.lit("")).otherwise(F.sha2("groups", 256))
+    return compared.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
