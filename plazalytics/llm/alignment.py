@@ -13,6 +13,7 @@ and aligned once, and a text's alignment is put together from its pieces.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -29,7 +30,7 @@ from plazalytics.sources.tables import run_dir, write_and_read
 #: A space that no token crosses. U+2581 is how sentence pieces write a space.
 CUT = re.compile(r"(?<=[^\s▁]) (?=[^\s▁])")
 #: Characters of a text that are cut at a time, and pieces that are tokenized at a time.
-TEXT_CHUNK, PIECE_CHUNK = 1 << 20, 10_000
+TEXT_CHUNK, PIECE_CHUNK = 1 << 20, 2000
 #: Words whose tokens are put together at a time.
 WORD_CHUNK = 1 << 18
 ALIGNED = "a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
@@ -64,6 +65,7 @@ class Aligner:
     """Both tokenizers, made from the contents of their files, and the bytes of all their tokens."""
 
     def __init__(self, byte_tokenizer: bytes, piece_tokenizer: bytes) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         import sentencepiece
         from tokenizers import Tokenizer
 
@@ -115,7 +117,8 @@ class Aligner:
         found = [place[o] + end[np.repeat(kept, side[1])] for o, end, side in zip(of, ends, sides, strict=True)]
         _, a_last, b_last = np.intersect1d(*found, assume_unique=True, return_indices=True)
         groups = np.bincount(of[0][a_last], minlength=len(pieces))
-        return kept, [tokens[0], counts[0], tokens[1], counts[1], np.diff(a_last, prepend=-1), groups, np.diff(b_last, prepend=-1), groups]
+        columns = tokens[0], counts[0], tokens[1], counts[1], np.diff(a_last, prepend=-1), groups, np.diff(b_last, prepend=-1), groups
+        return kept, [c.astype(np.int32) for c in columns]
 
 
 def _pieces(text: str) -> Iterator[str]:
@@ -145,19 +148,19 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id_
             aligner = aligner or Aligner(*files.value)
             index: dict[str, int] = {}
             words = [
-                np.fromiter((index.setdefault(p, len(index)) for p in _pieces(t)), np.int64) if (t := text.as_py()) else np.zeros(0, np.int64)
+                np.fromiter((index.setdefault(p, len(index)) for p in _pieces(t)), np.int32) if (t := text.as_py()) else np.zeros(0, np.int32)
                 for text in batch.column("text")
             ]
             pieces = list(index)
             parts = [aligner.align(pieces[at : at + PIECE_CHUNK]) for at in range(0, len(pieces), PIECE_CHUNK)]
             kept = np.concatenate([np.ones(0, bool), *(k for k, _ in parts)])
             words = [w if kept[w].all() else w[:0] for w in words]
-            columns = [np.concatenate([np.zeros(0, np.int64), *(found[k] for _, found in parts)]) for k in range(8)]
+            columns = [np.concatenate([np.zeros(0, np.int32), *(found[k] for _, found in parts)]) for k in range(8)]
             values, cuts = columns[::2], [_cuts(n) for n in columns[1::2]]
             # Rows are put together a few at a time, as their tokens take more room than their words.
             lot = _cuts(np.array([len(w) for w in words]))[:-1] // WORD_CHUNK
             for rows in np.split(np.arange(len(words)), np.flatnonzero(np.diff(lot)) + 1):
-                which = np.concatenate([np.zeros(0, np.int64), *(words[k] for k in rows)])
+                which = np.concatenate([np.zeros(0, np.int32), *(words[k] for k in rows)])
                 last = _cuts(np.array([len(words[k]) for k in rows]))
                 lists = [
                     pa.ListArray.from_arrays(pa.array(_cuts(c[which + 1] - c[which])[last], pa.int32()), pa.array(_gathered(v, c, which), pa.int32()))
