@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
-@lru_cache(maxsize=4)
+#: Powers made so far, by their number.
+_MADE: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of BASE and of its inverse modulo 2**64."""
-    both = []
-    for factor in (BASE, pow(BASE, -1, 2**64)):
-        powers = np.full(size, factor, np.uint64)
-        powers[0] = 1
-        both.append(np.multiply.accumulate(powers))
-    return both[0], both[1]
+    """Powers of BASE and of its inverse modulo 2**64; ``size`` is a power of two, so few are ever made."""
+    if size not in _MADE:
+        both = []
+        for factor in (BASE, pow(BASE, -1, 2**64)):
+            powers = np.full(size, factor, np.uint64)
+            powers[0] = 1
+            both.append(np.multiply.accumulate(powers))
+        _MADE[size] = both[0], both[1]
+    return _MADE[size]
 
 
 def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

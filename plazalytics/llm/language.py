@@ -140,19 +140,20 @@ def identify_languages(
     rejected if ``score`` is under ``least_similarity``. Equal scores go to the
     first language by name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain values, which executors can read without this package.
+    shared = docs.sparkSession.sparkContext.broadcast((model.idf, model.languages, model.centroids))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted = shared.value
-        names = np.array([*fitted.languages, UNDETERMINED], object)
+        idf, languages, centroids = shared.value
+        names = np.array([*languages, UNDETERMINED], object)
         for batch in batches:
             for at in range(0, batch.num_rows, VECTOR_CHUNK):
                 part = batch.slice(at, VECTOR_CHUNK)
                 best, score = np.full(part.num_rows, -1), np.zeros(part.num_rows)
                 lettered = part.column("lettered").to_numpy(zero_copy_only=False).astype(bool)
-                if len(fitted.centroids) and lettered.any():
+                if len(centroids) and lettered.any():
                     texts = part.column("text").filter(part.column("lettered"))
-                    near = vectors(np.stack([trigram_counts(t.as_py()) for t in texts]), fitted.idf) @ fitted.centroids.T
+                    near = vectors(np.stack([trigram_counts(t.as_py()) for t in texts]), idf) @ centroids.T
                     best[lettered], score[lettered] = near.argmax(axis=1), np.clip(near.max(axis=1), 0, 1)
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(names[best], pa.string()), pa.array(score)], ["id", "lang_pred", "score"])
 

@@ -1,55 +1,52 @@
 """Toxicity scores from class-conditional Kneser-Ney word models.
 
-A word pair is as toxic as its discounted counts in toxic and in ordinary texts
-say; where they say little, the word itself decides, by the number of different
-words it follows in each class. Passages are compared by the length-normalised
-difference of both log-likelihoods; the most toxic passage of a text makes its
-score, so a long text cannot dilute an insult.
-
-All counts stay in tables keyed by 64-bit hashes. Arrays of limited size, sent to
-the executors, hold bounds of them; only passages that may be the most toxic of
-their text by these bounds are looked up in the tables.
+One model is learned from toxic texts and one from ordinary ones. Each tells how
+likely a word is after the one before it: by how many texts hold the pair; where
+they say little, by how many different words the word follows in its class; and
+where that says little too, by a count of the words of both classes, which the
+models share. So a rare word is about as likely in both and tells little.
+
+A text is scored by the difference of both log-likelihoods, normalised by the
+text's length. As a long text would dilute an insult, its most telling word pair
+and its most telling word count too. Texts set aside from the counts tell what
+each of the three is worth.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plazalytics.llm.hashing import run_hashes
 from plazalytics.sources.tables import run_dir, write_and_read
 
-#: Taken off every count.
+#: Taken off every count; what was seen once is no evidence at all.
 DISCOUNT = 0.75
-#: How many counts of a word it takes to outweigh that most words are harmless, and of a pair to outweigh its word.
-WORD_WEIGHT, PAIR_WEIGHT = 1.0, 30.0
-#: Words in a passage; shorter texts are one passage.
-PASSAGE_WORDS = 3
-#: Most slots (as a power of two) of the arrays of bounds; when they fill up, more passages are looked up, with the same result.
-BOUND_BITS = 20
-#: Bits of the map of the pairs that are looked up; others need not be shuffled.
-ASKED_BITS = 26
-#: Copied texts up to this number are sent to every executor.
-BROADCAST_COPIES = 1_000_000
+#: Bytes of text that each class is learned from; larger classes are sampled by a hash of the text.
+SAMPLE_BYTES = 200_000_000
+#: Texts that set how much the evidence is worth, and their largest share.
+CALIBRATION_TEXTS, CALIBRATION_SHARE = 20_000, 0.2
 #: Bytes of a text that are hashed at once.
 TEXT_CHUNK = 1 << 20
-#: Makes one key of two words.
-PAIR_FACTOR = np.int64(0x5851F42D4C957F2D)
-ORDINARY, TOXIC = 0, 1
-#: ASCII letters and digits, and all bytes of other characters, belong to words.
+#: Stands before the first word.
+START = 0
+CLASSES = ("ordinary", "toxic")
+#: How much likelier a text is as a toxic one, in logarithms: per word, and by its most telling pair and word.
+EVIDENCE = ("per_word", "best_pair", "best_word")
+#: Bytes of words: letters, digits and everything beyond ASCII.
 IN_WORD = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
 
 
 def word_hashes(text: str | None) -> np.ndarray:
     """64-bit hashes of the lower-cased words of a text."""
     data = np.frombuffer((text or "").lower().encode(errors="replace"), np.uint8)
-    edges = np.diff(np.r_[False, IN_WORD[data], False].astype(np.int8))
+    edges = np.diff(np.concatenate([[False], IN_WORD[data], [False]]).astype(np.int8))
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     found = [np.empty(0, np.int64)]
     # Long texts are hashed in parts of whole words.
@@ -60,203 +57,171 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.concatenate(found)
 
 
-def pair_keys(words: np.ndarray) -> np.ndarray:
-    """A key for each word and the one before it; 0 stands before the first."""
-    key = np.r_[np.int64(0), words[:-1]][: len(words)] * PAIR_FACTOR + words
-    return key ^ (key >> 29)
-
-
-def _ratio(toxic, ordinary, balance: float, expected, weight: float):
-    """How much likelier something is in toxic texts, by its counts in both classes.
-
-    ``balance`` is the size of the toxic class in ordinary ones. Without counts the
-    ratio is ``expected``, which weighs as much as ``weight`` counts. Takes numbers, arrays or columns.
-    """
-    share = expected * balance / (expected * balance + 1)
-    return (toxic + share * weight) / (ordinary + (1 - share) * weight) / balance
-
-
-@dataclass(frozen=True)
-class Bounds:
-    """Bounds of the counts by slot, the last bits of a key."""
-
-    word: np.ndarray  # the only word of the slot, or 0
-    low: np.ndarray  # least ratio of its words
-    high: np.ndarray  # and the largest
-    pairs: np.ndarray  # [class, slot]: largest discounted count of its pairs
-    balance: float
-
-    def candidates(self, words: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, int]:
-        """Places of the words of all passages that may be the most toxic one, and the length of a passage."""
-        n = min(PASSAGE_WORDS, len(words))
-        if not n:
-            return np.empty(0, np.int64), 1
-        slot, at = words & (len(self.word) - 1), pairs & (self.pairs.shape[1] - 1)
-        unknown = (self.word[slot] != 0) & (self.word[slot] != words)
-        low, high = (np.where(unknown, 1.0, x[slot]) for x in (self.low, self.high))
-        low = _ratio(0.0, self.pairs[ORDINARY, at], self.balance, low, PAIR_WEIGHT)
-        high = _ratio(self.pairs[TOXIC, at], 0.0, self.balance, high, PAIR_WEIGHT)
-        low, high = (np.cumsum(np.r_[0, np.log(x)]) for x in (low, high))
-        low, high = low[n:] - low[:-n], high[n:] - high[:-n]
-        best = low.argmax()
-        first = np.r_[best, np.flatnonzero(high > low[best] + 1e-6)]
-        places = first[:, None] + np.arange(n)
-        _, once = np.unique((pairs[places] * np.arange(1, 2 * n, 2)).sum(axis=1), return_index=True)
-        return places[once].ravel(), n
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """Rows of each word and the one before it."""
+    return np.stack([np.concatenate([[START], words[:-1]])[: len(words)], words], axis=1)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Tables of all words and pairs, their bounds, and the line from a passage's score to a probability."""
+    """What the executors look up (see :func:`_tables`), and the weights of the :data:`EVIDENCE` and a constant."""
 
-    words: DataFrame  # word, ratio
-    pairs: DataFrame  # pair, ordinary, toxic: counts
-    bounds: Broadcast[Bounds]  # sent once for all texts that are scored
-    slope: float = 1.0
-    offset: float = 0.0
+    tables: Broadcast
+    weights: tuple[float, ...]
 
 
 def _pair_counts(texts: DataFrame) -> DataFrame:
-    """``pair``, its second ``word`` and how often ``ordinary`` and ``toxic`` texts hold it; ``n`` copies of a text count as one."""
+    """``before``, ``word`` and how many ``ordinary`` and ``toxic`` texts hold this pair; ``n`` copies of a text count as one."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic = batch.column("toxic").to_numpy()
-            words = [word_hashes(t.as_py()) for t in batch.column("text")]
-            if not words:
+            found = [np.unique(_pairs(word_hashes(t.as_py())), axis=0) for t in batch.column("text")]
+            if not found:
                 continue
-            pairs = np.concatenate([pair_keys(w) for w in words])
-            lengths = [len(w) for w in words]
-            in_toxic, weight = np.repeat(toxic, lengths), np.repeat(1 / batch.column("n").to_numpy(), lengths)
-            pair, first, which = np.unique(pairs, return_index=True, return_inverse=True)
-            n = [np.bincount(which[in_toxic == c], weight[in_toxic == c], len(pair)) for c in (ORDINARY, TOXIC)]
-            word = np.concatenate(words)[first]
-            order = np.argsort(word)  # rows of one word compress well side by side
-            yield pa.RecordBatch.from_arrays([pa.array(x[order]) for x in (pair, word, *n)], ["pair", "word", "ordinary", "toxic"])
-
-    counted = texts.select("text", "toxic", "n").mapInArrow(count, "pair bigint, word bigint, ordinary double, toxic double")
-    whole = [F.round(F.sum(c)).cast("bigint").alias(c) for c in ("ordinary", "toxic")]
-    return counted.groupBy("pair", "word").agg(*whole).sortWithinPartitions("word")
-
-
-def _discounted(n: Column) -> Column:
-    return F.greatest(n - DISCOUNT, F.lit(0.0))
-
-
-def _by_slot(table: DataFrame, key: str, *values: Column) -> tuple[int, pa.Table]:
-    """Number of slots for the keys of ``table``, and ``values`` of each slot in use."""
-    slots = 1 << min(BOUND_BITS, (4 * table.count() + 1).bit_length())
-    return slots, table.groupBy(F.col(key).bitwiseAND(F.lit(slots - 1)).cast("int").alias("slot")).agg(*values).toArrow()
-
-
-def _fit_counts(pairs: DataFrame) -> ToxicityModel:
-    """The model of all pairs, with an even scale."""
-    kinds = [F.sum((F.col(c) > 0).cast("bigint")).alias(c) for c in ("ordinary", "toxic")]
-    n = pairs.agg(*kinds, F.sum("ordinary").alias("all_ordinary"), F.sum("toxic").alias("all_toxic")).first()
-    balance = lambda toxic, ordinary: ((toxic or 0) + 1) / ((ordinary or 0) + 1)
-    ratio = _ratio(_discounted(F.col("toxic")), _discounted(F.col("ordinary")), balance(n.toxic, n.ordinary), F.lit(1.0), WORD_WEIGHT)
-    words = write_and_read(pairs.groupBy("word").agg(*kinds).select("word", ratio.alias("ratio")), run_dir(pairs.sparkSession, "word-ratios"))
-
-    slots, rows = _by_slot(words, "word", F.min("ratio").alias("low"), F.max("ratio").alias("high"), F.min("word").alias("word"), F.count("*").alias("n"))
-    slot, low, high, word, count = (rows.column(c).to_numpy() for c in ("slot", "low", "high", "word", "n"))
-    only, least, most = np.zeros(slots, np.int64), np.ones(slots, np.float32), np.ones(slots, np.float32)
-    only[slot] = np.where(count == 1, word, 0)
-    # A word that no training text holds has the ratio 1, and may share the slot of several others.
-    least[slot] = np.where(count == 1, low, np.minimum(low, 1))
-    most[slot] = np.where(count == 1, high, np.maximum(high, 1))
-
-    # Every slot may hold pairs seen once; only larger counts need to be gathered.
-    slots, rows = _by_slot(pairs.where("ordinary > 1 or toxic > 1"), "pair", *[F.max(_discounted(F.col(c))).cast("float").alias(c) for c in ("ordinary", "toxic")])
-    largest = np.full((2, slots), 1 - DISCOUNT, np.float32)
-    for c, name in ((ORDINARY, "ordinary"), (TOXIC, "toxic")):
-        largest[c, rows.column("slot").to_numpy()] = np.maximum(rows.column(name).to_numpy(), 1 - DISCOUNT)
-    bounds = Bounds(only, least, most, largest, balance(n.all_toxic, n.all_ordinary))
-    return ToxicityModel(words, pairs.select("pair", "ordinary", "toxic"), pairs.sparkSession.sparkContext.broadcast(bounds))
-
-
-def _line(score: np.ndarray, toxic: np.ndarray, rounds: int = 50) -> tuple[float, float]:
-    """Slope and offset of a logistic regression, lightly held towards 0 so that separable classes have one too."""
-    x, at = np.stack([score, np.ones(len(score))], axis=1), np.zeros(2)
-    hold = np.diag([0.01, 0.001])
+            lengths = [len(p) for p in found]
+            toxic, weight = np.repeat(batch.column("toxic").to_numpy(), lengths), np.repeat(1 / batch.column("n").to_numpy(), lengths)
+            pairs = np.concatenate(found)
+            order = np.lexsort((pairs[:, 1], pairs[:, 0]))
+            pairs, toxic, weight = pairs[order], toxic[order], weight[order]
+            first = np.flatnonzero(np.concatenate([[True], (pairs[1:] != pairs[:-1]).any(axis=1)])[: len(pairs)])
+            if len(first):
+                n = [np.add.reduceat(weight * (toxic == k), first).astype(np.float32) for k in range(2)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (pairs[first, 0], pairs[first, 1], *n)], ["before", "word", *CLASSES])
+
+    counted = texts.select("text", "toxic", "n").mapInArrow(count, "before bigint, word bigint, ordinary float, toxic float")
+    return counted.groupBy("before", "word").agg(*[F.round(F.sum(c)).cast("int").alias(c) for c in CLASSES])
+
+
+def _tables(pairs: DataFrame) -> tuple[np.ndarray, ...]:
+    """Sorted arrays of the model: words, their likelihoods and backoff weights, pairs, and their likelihoods.
+
+    Only words and pairs seen more than once are listed, all others share the
+    first place. Their number is bounded by the sample that was counted.
+    """
+    kept = lambda c: F.when(F.col(c) > 1, F.col(c) - DISCOUNT).otherwise(0.0)
+    follows = [F.sum((F.col(c) > 0).cast("int")).alias(f"kinds_{c}") for c in CLASSES]
+    as_word = pairs.groupBy("word").agg(*follows)
+    # What a word's followers leave to words not seen after it.
+    left = [F.coalesce(1 - F.try_divide(F.sum(kept(c)), F.sum(c)), F.lit(1.0)).cast("float").alias(f"left_{c}") for c in CLASSES]
+    as_before = pairs.groupBy(F.col("before").alias("word")).agg(*left, *[F.sum(c).alias(f"n_{c}") for c in CLASSES])
+    both = as_word.join(as_before, "word", "full").fillna(0, [f"kinds_{c}" for c in CLASSES]).fillna(1.0, [f"left_{c}" for c in CLASSES])
+    seen = F.col("kinds_ordinary") + F.col("kinds_toxic")
+    total = as_word.agg(F.count("*"), F.sum("kinds_ordinary"), F.sum("kinds_toxic")).first()
+    rows = both.where((seen > 1) | (F.col("word") == START)).orderBy("word").toArrow()
+    column = lambda name: rows.column(name).to_numpy().astype(np.float64)
+    words = rows.column("word").to_numpy()
+
+    # Likelihoods of a word by how many different words it follows.
+    kinds = np.stack([column(f"kinds_{c}") for c in CLASSES])
+    sizes = np.array([total[1] or 0, total[2] or 0], np.float64)[:, None] + 1
+    shared = 1 / ((total[0] or 0) + 1)
+    off = lambda n: np.where(n > 1, n - DISCOUNT, 0)
+    own = np.concatenate([np.zeros((2, 1)), off(kinds) / sizes], axis=1)
+    likely = own + (1 - own.sum(axis=1, keepdims=True)) * shared
+    backoff = np.concatenate([np.ones((2, 1)), np.stack([column(f"left_{c}") for c in CLASSES])], axis=1)
+
+    frequent = pairs.where("ordinary > 1 or toxic > 1").select("before", "word", *[kept(c).cast("float").alias(c) for c in CLASSES]).toArrow()
+    place = lambda name: np.searchsorted(words, frequent.column(name).to_numpy()) + 1
+    # A word that always follows the same one is not listed, nor are its pairs.
+    before, word = place("before"), place("word")
+    known = np.isin(frequent.column("before").to_numpy(), words) & np.isin(frequent.column("word").to_numpy(), words)
+    key = (before * (len(words) + 1) + word)[known]
+    order = np.argsort(key)
+    times = np.stack([column(f"n_{c}") for c in CLASSES])
+    after = np.stack([frequent.column(c).to_numpy()[known] / np.maximum(times[k][before[known] - 1], 1) for k, c in enumerate(CLASSES)])
+    return words, likely.astype(np.float32), backoff.astype(np.float32), key[order], after[:, order].astype(np.float32)
+
+
+def evidence(text: str | None, tables: tuple[np.ndarray, ...]) -> tuple[float, ...]:
+    """The :data:`EVIDENCE` of a text; a text without words has none."""
+    words, likely, backoff, pairs, after = tables
+    said = word_hashes(text)
+    if not len(said):
+        return (0.0,) * len(EVIDENCE)
+    at = _places(words, np.concatenate([[START], said]))
+    before, word = at[:-1], at[1:]
+    chance = backoff[:, before] * likely[:, word]
+    pair = _places(pairs, before * (len(words) + 1) + word)
+    chance[:, pair > 0] += after[:, pair[pair > 0] - 1]
+    by_pair, by_word = (np.log(x[1]) - np.log(x[0]) for x in (chance, likely[:, word]))
+    return float(by_pair.mean()), float(by_pair.max()), float(by_word.max())
+
+
+def _places(listed: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Places of values in a sorted list, from 1; 0 for those that are not listed."""
+    at = np.searchsorted(listed, values)
+    found = at < len(listed)
+    found[found] = listed[at[found]] == values[found]
+    return np.where(found, at + 1, 0)
+
+
+def _compared(rows: DataFrame, tables: Broadcast, *more: str) -> DataFrame:
+    """``id``, the :data:`EVIDENCE` of each text and the columns ``more``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.array([evidence(t.as_py(), tables.value) for t in batch.column("text")]).reshape(-1, len(EVIDENCE))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *map(pa.array, found.T.copy()), *(batch.column(c) for c in more)], ["id", *EVIDENCE, *more])
+
+    kinds = "".join(f", {c} double" for c in EVIDENCE) + "".join(f", {c} {rows.schema[c].dataType.simpleString()}" for c in more)
+    return rows.select("id", "text", *more).mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}{kinds}")
+
+
+def _logistic(found: np.ndarray, toxic: np.ndarray, rounds: int = 50) -> tuple[float, ...]:
+    """Weights of a logistic regression, lightly held towards 0 so that separable classes have some too."""
+    x = np.column_stack([found, np.ones(len(found))])
+    at, hold = np.zeros(x.shape[1]), np.eye(x.shape[1]) * 0.01
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ at, -30, 30)))
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + hold, x.T @ (toxic - p) - hold @ at)
         at = at + step * min(1, 5 / max(np.abs(step).max(), 1e-12))
-    return float(at[0]), float(at[1])
+    return tuple(at.tolist())
 
 
-def fit_toxicity_model(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", calibration_rows: int = 20_000) -> ToxicityModel:
+def fit_toxicity_model(
+    labelled: DataFrame,
+    text_col: str = "text",
+    label_col: str = "toxic",
+    sample_bytes: int = SAMPLE_BYTES,
+    calibration_texts: int = CALIBRATION_TEXTS,
+) -> ToxicityModel:
     """Learn from rows whose label is 0 or 1; copies of a text count once.
 
-    At most ``calibration_rows`` texts, and no more than about a fifth, are set
-    aside by a hash; their scores set how a score becomes a probability. All
-    others are counted. Without texts of both classes set aside, scores keep an even scale.
+    About ``sample_bytes`` bytes of text are counted per class, all if there are
+    fewer. Of the texts, about ``calibration_texts``, and no more than a fifth, are
+    not counted; their labels set the weights of the evidence. Without texts of both
+    classes among them, the weights are even.
     """
     spark = labelled.sparkSession
     known = labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull())
     known = known.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"), F.xxhash64(text_col).alias("id"))
-    copies = known.groupBy("id", "toxic").agg(F.count("*").alias("n")).where("n > 1")
-    copies = write_and_read(copies, run_dir(spark, "copied-texts"))
-    # With few copied texts, the texts need not be shuffled to meet them.
-    copies = F.broadcast(copies) if copies.count() <= BROADCAST_COPIES else copies
-    fifth = F.pmod("id", F.lit(5)) == 0
-    last = known.where(fifth).select("id").distinct().orderBy("id").limit(calibration_rows).agg(F.max("id")).first()[0]
-    aside = fifth & (F.col("id") <= last) if last is not None else F.lit(False)
-    model = _fit_counts(write_and_read(_pair_counts(known.where(~aside).join(copies, ["id", "toxic"], "left").fillna(1, ["n"])), run_dir(spark, "word-pairs")))
-    rows = _scored(known.where(aside), model, "toxic").dropDuplicates(["id", "toxic"]).toArrow()
-    score, toxic = rows.column("score").to_numpy(), rows.column("toxic").to_numpy()
+    copies = known.groupBy("id", "toxic").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("size"))
+    copies = write_and_read(copies, run_dir(spark, "labelled-texts"))
+    total = {r.toxic: r for r in copies.groupBy("toxic").agg(F.count("*").alias("n"), F.sum("size").alias("size")).collect()}
+
+    # A text's lots are even numbers from 0 to 1 that depend on the text only.
+    lot = lambda seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    aside = lot(1) < min(CALIBRATION_SHARE, calibration_texts / max(1, sum(r.n for r in total.values())))
+    shares = [min(1.0, sample_bytes / max(1, total[k].size)) if k in total else 1.0 for k in (0, 1)]
+    counted = ~aside & (lot(2) < F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0]))
+    repeated = write_and_read(copies.where("n > 1").select("id", "toxic", "n"), run_dir(spark, "copied-texts"))
+    learned = known.where(counted).join(repeated, ["id", "toxic"], "left").fillna(1, ["n"])
+    tables = spark.sparkContext.broadcast(_tables(write_and_read(_pair_counts(learned), run_dir(spark, "word-pairs"))))
+
+    rows = _compared(known.where(aside), tables, "toxic").dropDuplicates(["id", "toxic"]).toArrow()
+    toxic = rows.column("toxic").to_numpy()
     if len(set(toxic.tolist())) < 2:
-        return model
-    slope, offset = _line(score, toxic)
-    return replace(model, slope=slope, offset=offset)
-
-
-def _asked_only(pairs: DataFrame, asked: DataFrame) -> DataFrame:
-    """``pairs`` without most of those that ``asked`` does not hold."""
-    part = F.col("pair").bitwiseAND(F.lit((1 << ASKED_BITS) - 1))
-    part, bit = F.shiftright(part, 6).alias("part"), F.col("pair").bitwiseAND(F.lit(63)).cast("int")
-    one = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-    held = asked.groupBy(part).agg(F.bit_or(one).alias("bits"))
-    return pairs.withColumn("part", part).join(F.broadcast(held), "part").where(F.getbit("bits", bit) == 1).select(pairs.columns)
-
-
-def _scored(rows: DataFrame, model: ToxicityModel, *more: str) -> DataFrame:
-    """``id``, passage ``score`` (0 without words) and the columns ``more``."""
-    spark = rows.sparkSession
-    shared = model.bounds
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths, asked = [], []
-            for text in batch.column("text"):
-                words = word_hashes(text.as_py())
-                pairs = pair_keys(words)
-                places, n = shared.value.candidates(words, pairs)
-                lengths.append(n)
-                asked.append((words[places], pairs[places]))
-            ends = pa.array(np.cumsum([0] + [len(w) for w, _ in asked]), pa.int32())
-            lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int64), *x]))) for x in ([a[0] for a in asked], [a[1] for a in asked])]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(lengths, pa.int32()), *lists, *(batch.column(c) for c in more)], ["id", "length", "word", "pair", *more])
-
-    kinds = "".join(f", {c} {rows.schema[c].dataType.simpleString()}" for c in more)
-    picked = rows.select("id", "text", *more).mapInArrow(pick, f"id {rows.schema['id'].dataType.simpleString()}, length int, word array<bigint>, pair array<bigint>{kinds}")
-    picked = write_and_read(picked.withColumn("row", F.monotonically_increasing_id()), run_dir(spark, "toxic-passages"))
-
-    asked = picked.select("row", "length", F.posexplode(F.arrays_zip("word", "pair")).alias("at", "w"))
-    asked = asked.select("row", F.floor(F.col("at") / F.col("length")).alias("passage"), "w.word", "w.pair")
-    count = lambda c: _discounted(F.coalesce(c, F.lit(0)))
-    ratio = _ratio(count("toxic"), count("ordinary"), model.bounds.value.balance, F.coalesce("ratio", F.lit(1.0)), PAIR_WEIGHT)
-    looked_up = asked.join(model.words, "word", "left").join(_asked_only(model.pairs, asked), "pair", "left").select("row", "passage", F.log(ratio).alias("r"))
-    best = looked_up.groupBy("row", "passage").agg((F.sum("r") / PASSAGE_WORDS).alias("score")).groupBy("row").agg(F.max("score").alias("score"))
-    return picked.select("row", "id", *more).join(best, "row", "left").select("id", F.coalesce("score", F.lit(0.0)).alias("score"), *more)
+        return ToxicityModel(tables, (1.0,) * len(EVIDENCE) + (0.0,))
+    return ToxicityModel(tables, _logistic(np.column_stack([rows.column(c).to_numpy() for c in EVIDENCE]), toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``id_col`` and ``score``, the probability that the text is toxic.
 
-    Texts that are null or have no words get what the model gives a passage
-    that speaks for neither class.
+    Texts that are null or have no words get what the model gives a text that
+    speaks for neither class. Repeated rows each get the same score.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    line = F.lit(model.slope) * F.col("score") + F.lit(model.offset)
-    return _scored(rows, model).select(F.col("id").alias(id_col), (1 / (1 + F.exp(-F.greatest(F.least(line, F.lit(30.0)), F.lit(-30.0))))).alias("score"))
+    line = sum((F.col(c) * weight for c, weight in zip(EVIDENCE, model.weights, strict=False)), F.lit(model.weights[-1]))
+    line = F.greatest(F.least(line, F.lit(30.0)), F.lit(-30.0))
+    return _compared(rows, model.tables).select(F.col("id").alias(id_col), (1 / (1 + F.exp(-line))).alias("score"))
