@@ -31,6 +31,8 @@ from plazalytics.sources.tables import run_dir, write_and_read
 CUT = re.compile(r"(?<=[^\s▁]) (?=[^\s▁])")
 #: Characters of a text that are cut at a time, and pieces that are tokenized at a time.
 TEXT_CHUNK, PIECE_CHUNK = 1 << 20, 2000
+#: Different pieces that are remembered before the texts read so far are put together.
+MOST_PIECES = 100_000
 #: Words whose tokens are put together at a time.
 WORD_CHUNK = 1 << 18
 ALIGNED = "a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
@@ -129,6 +131,25 @@ def _pieces(text: str) -> Iterator[str]:
     yield from CUT.split(text[at:])
 
 
+def _put_together(ids: pa.Array, words: list[np.ndarray], pieces: list[str], aligner: Aligner) -> Iterator[pa.RecordBatch]:
+    """Rows of :data:`ALIGNED` for texts given as places in the list of pieces."""
+    parts = [aligner.align(pieces[at : at + PIECE_CHUNK]) for at in range(0, len(pieces), PIECE_CHUNK)]
+    kept = np.concatenate([np.ones(0, bool), *(k for k, _ in parts)])
+    words = [w if kept[w].all() else w[:0] for w in words]
+    columns = [np.concatenate([np.zeros(0, np.int32), *(found[k] for _, found in parts)]) for k in range(8)]
+    values, cuts = columns[::2], [_cuts(n) for n in columns[1::2]]
+    # A few rows at a time, as their tokens take more room than their words.
+    lot = _cuts(np.array([len(w) for w in words]))[:-1] // WORD_CHUNK
+    for rows in np.split(np.arange(len(words)), np.flatnonzero(np.diff(lot)) + 1):
+        which = np.concatenate([words[k] for k in rows])
+        last = _cuts(np.array([len(words[k]) for k in rows]))
+        lists = [
+            pa.ListArray.from_arrays(pa.array(_cuts(c[which + 1] - c[which])[last], pa.int32()), pa.array(_gathered(v, c, which), pa.int32()))
+            for v, c in zip(values, cuts, strict=True)
+        ]
+        yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), *lists], ["id", "a", "b", "a_sizes", "b_sizes"])
+
+
 def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokens of every text by both tokenizers, in groups that cover the same bytes, one row per row of ``docs``.
 
@@ -143,30 +164,17 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id_
     files = spark.sparkContext.broadcast((Path(byte_tokenizer).read_bytes(), Path(piece_tokenizer).read_bytes()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = None
+        aligner = Aligner(*files.value)
         for batch in batches:
-            aligner = aligner or Aligner(*files.value)
             index: dict[str, int] = {}
-            words = [
-                np.fromiter((index.setdefault(p, len(index)) for p in _pieces(t)), np.int32) if (t := text.as_py()) else np.zeros(0, np.int32)
-                for text in batch.column("text")
-            ]
-            pieces = list(index)
-            parts = [aligner.align(pieces[at : at + PIECE_CHUNK]) for at in range(0, len(pieces), PIECE_CHUNK)]
-            kept = np.concatenate([np.ones(0, bool), *(k for k, _ in parts)])
-            words = [w if kept[w].all() else w[:0] for w in words]
-            columns = [np.concatenate([np.zeros(0, np.int32), *(found[k] for _, found in parts)]) for k in range(8)]
-            values, cuts = columns[::2], [_cuts(n) for n in columns[1::2]]
-            # Rows are put together a few at a time, as their tokens take more room than their words.
-            lot = _cuts(np.array([len(w) for w in words]))[:-1] // WORD_CHUNK
-            for rows in np.split(np.arange(len(words)), np.flatnonzero(np.diff(lot)) + 1):
-                which = np.concatenate([np.zeros(0, np.int32), *(words[k] for k in rows)])
-                last = _cuts(np.array([len(words[k]) for k in rows]))
-                lists = [
-                    pa.ListArray.from_arrays(pa.array(_cuts(c[which + 1] - c[which])[last], pa.int32()), pa.array(_gathered(v, c, which), pa.int32()))
-                    for v, c in zip(values, cuts, strict=True)
-                ]
-                yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows)), *lists], ["id", "a", "b", "a_sizes", "b_sizes"])
+            words: list[np.ndarray] = []
+            done = 0
+            for row, text in enumerate(batch.column("text"), 1):
+                pieces = _pieces(text.as_py()) if text.as_py() else ()
+                words.append(np.fromiter((index.setdefault(p, len(index)) for p in pieces), np.int32))
+                if len(index) > MOST_PIECES or row == batch.num_rows:
+                    yield from _put_together(batch.column("id").slice(done, len(words)), words, list(index), aligner)
+                    index, words, done = {}, [], row
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, {ALIGNED}").withColumnRenamed("id", id_col)

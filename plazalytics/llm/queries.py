@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plazalytics.llm import alignment, decontaminate, language, licenses, mixing, secrets, simhash, substrings, topk, toxicity, warc
-from plazalytics.sources.tables import read_table, run_dir, write_and_read
+from plazalytics.sources.tables import read_table, run_dir
 
 
 def fold(id_col: str, parts: int) -> Column:
@@ -78,11 +78,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """How likely every document is toxic; a quarter of the documents is kept out of the training."""
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
     held_out = fold("doc_id", 4) == 2
-    labels = labels.where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    # Stored, so that its real size decides whether the texts have to be shuffled.
-    labels = write_and_read(labels, run_dir(spark, "labels"))
-    labelled = docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id")
-    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(labelled))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

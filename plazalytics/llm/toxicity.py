@@ -28,8 +28,8 @@ from plazalytics.sources.tables import run_dir, write_and_read
 
 #: Taken off every count; what was seen once is no evidence at all.
 DISCOUNT = 0.75
-#: Bytes of text that each class is learned from; larger classes are sampled by a hash of the text.
-SAMPLE_BYTES = 200_000_000
+#: Labels of each class that are learned from; larger classes are sampled by a hash of their ids.
+SAMPLE_LABELS = 100_000
 #: Texts that set how much the evidence is worth, and their largest share.
 CALIBRATION_TEXTS, CALIBRATION_SHARE = 20_000, 0.2
 #: Bytes of a text that are hashed at once.
@@ -71,25 +71,22 @@ class ToxicityModel:
 
 
 def _pair_counts(texts: DataFrame) -> DataFrame:
-    """``before``, ``word`` and how many ``ordinary`` and ``toxic`` texts hold this pair; ``n`` copies of a text count as one."""
+    """``before``, ``word`` and how many ``ordinary`` and ``toxic`` texts hold this pair."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.unique(_pairs(word_hashes(t.as_py())), axis=0) for t in batch.column("text")]
-            if not found:
-                continue
-            lengths = [len(p) for p in found]
-            toxic, weight = np.repeat(batch.column("toxic").to_numpy(), lengths), np.repeat(1 / batch.column("n").to_numpy(), lengths)
-            pairs = np.concatenate(found)
+            pairs = np.concatenate([np.empty((0, 2), np.int64), *found])
+            toxic = np.repeat(batch.column("toxic").to_numpy(), [len(p) for p in found])
             order = np.lexsort((pairs[:, 1], pairs[:, 0]))
-            pairs, toxic, weight = pairs[order], toxic[order], weight[order]
-            first = np.flatnonzero(np.concatenate([[True], (pairs[1:] != pairs[:-1]).any(axis=1)])[: len(pairs)])
-            if len(first):
-                n = [np.add.reduceat(weight * (toxic == k), first).astype(np.float32) for k in range(2)]
+            pairs, toxic = pairs[order], toxic[order]
+            if len(pairs):
+                first = np.flatnonzero(np.concatenate([[True], (pairs[1:] != pairs[:-1]).any(axis=1)]))
+                n = [np.add.reduceat(toxic == k, first, dtype=np.int32) for k in range(2)]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (pairs[first, 0], pairs[first, 1], *n)], ["before", "word", *CLASSES])
 
-    counted = texts.select("text", "toxic", "n").mapInArrow(count, "before bigint, word bigint, ordinary float, toxic float")
-    return counted.groupBy("before", "word").agg(*[F.round(F.sum(c)).cast("int").alias(c) for c in CLASSES])
+    counted = texts.select("text", "toxic").mapInArrow(count, "before bigint, word bigint, ordinary int, toxic int")
+    return counted.groupBy("before", "word").agg(*[F.sum(c).cast("int").alias(c) for c in CLASSES])
 
 
 def _tables(pairs: DataFrame) -> tuple[np.ndarray, ...]:
@@ -179,36 +176,37 @@ def _logistic(found: np.ndarray, toxic: np.ndarray, rounds: int = 50) -> tuple[f
 
 
 def fit_toxicity_model(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
-    sample_bytes: int = SAMPLE_BYTES,
+    sample_labels: int = SAMPLE_LABELS,
     calibration_texts: int = CALIBRATION_TEXTS,
 ) -> ToxicityModel:
-    """Learn from rows whose label is 0 or 1; copies of a text count once.
+    """Learn from the documents whose id has the label 0 or 1; copies of a text with one label count once.
 
-    About ``sample_bytes`` bytes of text are counted per class, all if there are
-    fewer. Of the texts, about ``calibration_texts``, and no more than a fifth, are
-    not counted; their labels set the weights of the evidence. Without texts of both
-    classes among them, the weights are even.
+    Of each class about ``sample_labels`` labels are used, all if there are fewer.
+    About ``calibration_texts`` texts, and no more than a fifth, are not counted; their
+    labels set the weights of the evidence. Without texts of both classes among
+    them, the weights are even. Ids, labels and texts that are null teach nothing.
     """
-    spark = labelled.sparkSession
-    known = labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull())
-    known = known.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"), F.xxhash64(text_col).alias("id"))
-    copies = known.groupBy("id", "toxic").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("size"))
-    copies = write_and_read(copies, run_dir(spark, "labelled-texts"))
-    total = {r.toxic: r for r in copies.groupBy("toxic").agg(F.count("*").alias("n"), F.sum("size").alias("size")).collect()}
-
-    # A text's lots are even numbers from 0 to 1 that depend on the text only.
-    lot = lambda seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    aside = lot(1) < min(CALIBRATION_SHARE, calibration_texts / max(1, sum(r.n for r in total.values())))
-    shares = [min(1.0, sample_bytes / max(1, total[k].size)) if k in total else 1.0 for k in (0, 1)]
-    counted = ~aside & (lot(2) < F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0]))
-    repeated = write_and_read(copies.where("n > 1").select("id", "toxic", "n"), run_dir(spark, "copied-texts"))
-    learned = known.where(counted).join(repeated, ["id", "toxic"], "left").fillna(1, ["n"])
-    tables = spark.sparkContext.broadcast(_tables(write_and_read(_pair_counts(learned), run_dir(spark, "word-pairs"))))
-
-    rows = _compared(known.where(aside), tables, "toxic").dropDuplicates(["id", "toxic"]).toArrow()
+    spark = docs.sparkSession
+    # A number from 0 to 1 that depends on a column only.
+    lot = lambda column, seed: F.pmod(F.xxhash64(column, F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    labels = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
+    total = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    share = F.when(F.col("toxic") == 1, min(1.0, sample_labels / total.get(1, 1))).otherwise(min(1.0, sample_labels / total.get(0, 1)))
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # Both lists that are sent to the executors hold ids of the sample only, so no text has to be shuffled.
+    known = texts.join(F.broadcast(labels.where(lot("id", 1) < share).distinct()), "id")
+    chosen = known.groupBy(F.xxhash64("text").alias("key"), "toxic").agg(F.min("id").alias("id"))
+    chosen = write_and_read(chosen, run_dir(spark, "labelled-texts"))
+    aside = lot("key", 2) < min(CALIBRATION_SHARE, calibration_texts / max(1, chosen.count()))
+    part = lambda rows: texts.join(F.broadcast(rows.select("id", "toxic")), "id")
+    tables = spark.sparkContext.broadcast(_tables(write_and_read(_pair_counts(part(chosen.where(~aside))), run_dir(spark, "word-pairs"))))
+
+    rows = _compared(part(chosen.where(aside)), tables, "toxic").toArrow()
     toxic = rows.column("toxic").to_numpy()
     if len(set(toxic.tolist())) < 2:
         return ToxicityModel(tables, (1.0,) * len(EVIDENCE) + (0.0,))
