@@ -118,3 +118,52 @@ def state_revenue_by_quarter(readings: DataFrame, listing: DataFrame) -> DataFra
         .groupBy("state", "quarter_start")
         .agg(F.count("*").alias("plazas"), F.sum("revenue").alias("revenue"))
     )
+
+
+def revenue_change_points(readings: DataFrame, min_change: float = 0.2) -> DataFrame:
+    """Per plaza with three readings or more, the day on which its pace of collecting revenue changed most.
+
+    It is the reading farthest from the straight line between the first and the
+    last one, the earliest of equals. ``pace_before`` and ``pace_after`` are the
+    revenue per day up to that reading and after it; ``changed`` tells whether they
+    differ by more than ``min_change`` of the pace before.
+    """
+    reading = F.struct("day", "value")
+    ends = readings.groupBy("plaza_id").agg(F.min(reading).alias("first"), F.max(reading).alias("last"))
+    pace = lambda a, b: (b["value"] - a["value"]) / F.date_diff(b["day"], a["day"])
+    first, last = F.col("first"), F.col("last")
+    between = readings.join(ends, "plaza_id").where((F.col("day") > first["day"]) & (F.col("day") < last["day"]))
+    line = first["value"] + (last["value"] - first["value"]) * F.date_diff("day", first["day"]) / F.date_diff(last["day"], first["day"])
+    farthest = F.struct(F.round(F.abs(F.col("value") - line), 6).alias("gap"), (-F.unix_date("day")).alias("earliest"), "day", "value")
+    turned = between.groupBy("plaza_id", "first", "last").agg(F.max(farthest).alias("at"))
+    found = turned.select("plaza_id", F.col("at.day").alias("changed_on"), pace(first, F.col("at")).alias("pace_before"), pace(F.col("at"), last).alias("pace_after"))
+    changed = F.abs(F.col("pace_after") - F.col("pace_before")) > F.lit(min_change) * F.abs("pace_before")
+    return found.withColumn("changed", changed)
+
+
+#: Accuracy of the stored traffic summaries; ranks are off by about 2.3 / k, a quarter of a percent.
+SKETCH_SIZE = 1000
+
+
+def monthly_traffic_summaries(parsed: DataFrame, listing: DataFrame) -> DataFrame:
+    """One quantile sketch of the plazas' traffic per ``state`` and ``month``, to be stored and merged later.
+
+    A plaza counts once a month, with the greatest traffic stated for it. ``listing``
+    has one row per plaza with its state; unlisted plazas form the state null.
+    """
+    stated = page_measures(parsed).where((F.col("measure") == "traffic") & F.col("value").isNotNull())
+    month = F.trunc(F.coalesce("as_of", text.utc_date(F.col("fetched_at"))), "month")
+    per_plaza = stated.groupBy("plaza_id", month.alias("month")).agg(F.max("value").alias("value"))
+    placed = per_plaza.join(listing.select("plaza_id", "state"), "plaza_id", "left")
+    return placed.groupBy("state", "month").agg(F.kll_sketch_agg_double("value", F.lit(SKETCH_SIZE)).alias("sketch"))
+
+
+def traffic_quantiles(summaries: DataFrame, months: int = 12) -> DataFrame:
+    """Number, median and 90th percentile of the traffic figures of the ``months`` months up to each stored one."""
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(months - 1)))
+    spread = summaries.select("state", "month", "sketch", ahead.alias("later")).select("state", F.add_months("month", F.col("later")).alias("month"), "sketch")
+    merged = spread.groupBy("state", "month").agg(F.kll_merge_agg_double("sketch", F.lit(SKETCH_SIZE)).alias("sketch"))
+    held = summaries.select(F.col("state").alias("_state"), F.col("month").alias("_month"))
+    merged = merged.join(held, F.col("state").eqNullSafe(F.col("_state")) & (F.col("month") == F.col("_month")), "left_semi")
+    quantile = lambda q: F.kll_sketch_get_quantile_double("sketch", F.lit(q))
+    return merged.select("state", "month", F.kll_sketch_get_n_double("sketch").alias("n"), quantile(0.5).alias("p50"), quantile(0.9).alias("p90"))

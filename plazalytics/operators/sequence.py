@@ -65,3 +65,34 @@ def with_previous(df: DataFrame, group_cols: list[str], order_cols: list[str], v
         same_group.alias("has_prev"),
         *[F.when(same_group, F.col(f"prev_{c}")).alias(f"prev_{c}") for c in value_cols],
     )
+
+
+#: Rows of the global order that one task looks at together.
+BLOCK_ROWS = 100_000
+
+
+def with_running(
+    df: DataFrame, group_cols: list[str], order_cols: list[str], value: str, how: str, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Add ``running_<value>``: the sum, or the last value that is not null, of the group's rows up to this one.
+
+    ``how`` is ``"sum"`` or ``"last"``. Rows are ordered by ``group_cols +
+    order_cols``, which must be unique. A group of any size is cut into blocks of
+    the global order; each block is worked on by itself, and what the earlier blocks
+    of its group come to is added from a table with one row per group and block.
+    """
+    aggregate = {"sum": F.sum, "last": lambda c: F.last(c, ignorenulls=True)}[how]
+    numbered = number_in_order(df, group_cols + order_cols).withColumn("_block", F.floor(F.col("_seq") / block_rows))
+    inside = Window.partitionBy(*group_cols, "_block").orderBy("_seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = numbered.withColumn("_inside", aggregate(value).over(inside))
+    totals = numbered.groupBy(*group_cols, "_block").agg(F.max_by("_inside", "_seq").alias("_total"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(
+        F.struct(*group_cols).alias("_group"), F.col("_block").alias("_of"), aggregate("_total").over(earlier).alias("_carried")
+    ).where(F.col("_carried").isNotNull())
+    joined = numbered.join(carried, (F.col("_block") == F.col("_of")) & F.struct(*group_cols).eqNullSafe(F.col("_group")), "left")
+    if how == "sum":
+        running = F.coalesce("_inside", F.lit(0)) + F.coalesce("_carried", F.lit(0))
+    else:
+        running = F.coalesce("_inside", "_carried")
+    return joined.select(*df.columns, running.alias(f"running_{value}"))

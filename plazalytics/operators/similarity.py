@@ -147,3 +147,55 @@ def near_duplicate_pages(parsed: DataFrame, threshold: float = 0.9) -> DataFrame
     return placed.join(spans.where(F.col("group_plazas") >= 2), "label").select(
         "page_id", "plaza_id", "group_id", "jaccard", "group_plazas"
     )
+
+
+def plain_name(name: Column) -> Column:
+    """A name in lower case with ``&`` for its entity and single spaces inside: ``' Oak &amp;  Elm '`` -> ``'oak & elm'``."""
+    return F.trim(F.regexp_replace(F.lower(F.replace(name, F.lit("&amp;"), F.lit("&"))), r"(?U)\s+", " "))
+
+
+def one_typing_error(a: Column, b: Column) -> Column:
+    """Whether one inserted, missing or wrong character, or two swapped neighbours, tell two different texts apart."""
+    places = F.sequence(F.lit(1), F.greatest(F.char_length(a) - 1, F.lit(1)))
+    part = lambda text, at, n: F.substring(text, at, n)
+    swapped = lambda i: F.concat(part(a, F.lit(1), i - 1), part(a, i + 1, F.lit(1)), part(a, i, F.lit(1)), part(a, i + 2, F.char_length(a))) == b
+    return (F.levenshtein(a, b, 1) == 1) | ((F.char_length(a) == F.char_length(b)) & F.exists(places, swapped))
+
+
+def close_names(names: DataFrame) -> DataFrame:
+    """Pairs ``name_a`` < ``name_b`` of the distinct texts in ``name`` that one typing error tells apart.
+
+    Such texts are equal, or one equals the other, once a character is left out of
+    one or both. So each is listed under itself and under all its forms with one
+    character left out, and only texts under the same form are compared.
+    """
+    n = F.char_length("name")
+    without = F.transform(F.sequence(F.lit(1), n), lambda i: F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, n)))
+    forms = names.select("name", F.explode(F.array_distinct(F.concat(F.array("name"), without))).alias("form"))
+    forms = forms.select("name", F.xxhash64("form").alias("form"))
+    a, b = forms.withColumnRenamed("name", "name_a"), forms.withColumnRenamed("name", "name_b")
+    pairs = a.join(b, "form").where((F.col("name_a") < F.col("name_b")) & one_typing_error(F.col("name_a"), F.col("name_b")))
+    return pairs.select("name_a", "name_b").distinct()
+
+
+def misspelled_names(summary: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Names used for different plaza ids that one typing error tells apart.
+
+    Columns: name_a, name_b, ids_a and ids_b (how many ids have the name), same_highway
+    (whether two different ids, one with each name, share a highway: a hint
+    that one plaza is stored under two ids).
+    """
+    both = summary.select("plaza_id", "plaza_name").union(attributes.select("plaza_id", "plaza_name"))
+    used = both.select("plaza_id", plain_name(F.col("plaza_name")).alias("name")).where("name <> ''").distinct()
+    used = write_and_read(used, run_dir(summary.sparkSession, "plaza-names"))
+    ids = [F.min("plaza_id").alias("low"), F.max("plaza_id").alias("high")]
+    names = used.groupBy("name").agg(F.count("*").alias("ids"), *ids)
+    by_highway = used.join(summary.select("plaza_id", "highway").distinct(), "plaza_id").groupBy("name", "highway").agg(*ids)
+    side = lambda table, s: table.select(*[F.col(c).alias(c if c == "highway" else f"{c}_{s}") for c in table.columns])
+    # Two sets of ids hold two different ones unless both are the same single id.
+    differ = F.least("low_a", "low_b") < F.greatest("high_a", "high_b")
+    pairs = close_names(names.select("name")).join(side(names, "a"), "name_a").join(side(names, "b"), "name_b").where(differ)
+    pairs = write_and_read(pairs.select("name_a", "name_b", "ids_a", "ids_b"), run_dir(summary.sparkSession, "close-names"))
+    shared = pairs.join(side(by_highway, "a"), "name_a").join(side(by_highway, "b"), ["name_b", "highway"]).where(differ)
+    shared = shared.select("name_a", "name_b", F.lit(True).alias("same_highway")).distinct()
+    return pairs.join(shared, ["name_a", "name_b"], "left").fillna(False, ["same_highway"])

@@ -150,3 +150,16 @@ def state_revenue_by_quarter(spark: SparkSession, root: str) -> DataFrame:
     """Toll revenue collected per state and quarter."""
     readings = measures.revenue_readings(parsed_pages(spark, root))
     return measures.state_revenue_by_quarter(readings, listing_plans.latest_listing_rows(spark, root))
+
+
+def revenue_change_points(spark: SparkSession, root: str, min_change: float = 0.2) -> DataFrame:
+    """When the pace at which each plaza collects revenue changed most."""
+    readings = write_and_read(measures.revenue_readings(parsed_pages(spark, root)), run_dir(spark, "revenue_readings"))
+    return measures.revenue_change_points(readings, min_change)
+
+
+def monthly_traffic_sketches(spark: SparkSession, root: str, months: int = 12, out: str | None = None) -> DataFrame:
+    """Traffic quantiles per state for the ``months`` up to each month, from summaries stored in ``<out>/summaries``."""
+    out = out or run_dir(spark, "monthly_traffic_sketches")
+    made = measures.monthly_traffic_summaries(parsed_pages(spark, root), listing_plans.latest_listing_rows(spark, root))
+    return measures.traffic_quantiles(write_and_read(made, f"{out}/summaries"), months)

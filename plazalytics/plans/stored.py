@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plazalytics.operators import fetches, history, merge as M, quality, report as R, similarity
+from plazalytics.operators import fetches, history, merge as M, quality, report as R, similarity, tariffs
 from plazalytics.plans import listing as listing_plans, pages as page_plans
 from plazalytics.sources.tables import read_table, run_dir, write_and_read
 
@@ -188,3 +188,23 @@ def tariff_consistency(spark: SparkSession, root: str) -> DataFrame:
 def highway_trip_fees(spark: SparkSession, root: str) -> DataFrame:
     """What a journey along each highway costs per vehicle class, plaza by plaza in road order."""
     return history.highway_trip_fees(_summary(spark, root), _fees(spark, root))
+
+
+def fee_in_force_at_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page shows the tariff that was stored as current when it was fetched."""
+    return tariffs.fee_in_force_at_fetch(_fees(spark, root), page_plans.parsed_pages(spark, root))
+
+
+def fee_validity_periods(spark: SparkSession, root: str) -> DataFrame:
+    """From when to when each fee of every plaza held, by the stored loads and all landed pages."""
+    return tariffs.fee_validity_periods(_fees(spark, root), page_plans.parsed_pages(spark, root))
+
+
+def overlapping_fee_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Fee rises that other plazas of the same highway may have made at the same time."""
+    return tariffs.overlapping_rises(tariffs.fee_rises(_fees(spark, root), page_plans.parsed_pages(spark, root)), _summary(spark, root))
+
+
+def misspelled_plaza_names(spark: SparkSession, root: str) -> DataFrame:
+    """Names of different plaza ids that differ only by a typing error."""
+    return similarity.misspelled_names(_summary(spark, root), _attributes(spark, root))
