@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plazalytics.operators.listing import SUMMARY_COLUMNS
 from plazalytics.operators.pages import ATTRIBUTE_COLUMNS
 from plazalytics.sources.tables import latest_version, run_dir, table_path
-from plazalytics.streaming import ingest
+from plazalytics.streaming import ingest, waiting
 
 
 def _run(query) -> None:
@@ -67,6 +67,13 @@ def streaming_latest_attributes(spark: SparkSession, root: str, out: str | None
     return _latest(spark, f"{out}/latest", schema).select(*ATTRIBUTE_COLUMNS)
 
 
+def streaming_page_latency(spark: SparkSession, root: str, max_wait_hours: float = 168, out: str | None = None) -> DataFrame:
+    """How long each listed plaza waits for its first usable page, and which wait too long, kept current as both land."""
+    out = out or run_dir(spark, "streaming_page_latency")
+    _run(waiting.start_page_latency(spark, table_path(root, "listing_payloads"), table_path(root, "plaza_pages"), out, f"{out}/_checkpoint"))
+    return waiting.page_latency(spark, out, max_wait_hours)
+
+
 def _latest(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The newest snapshot a streaming job wrote, or an empty table before its first batch."""
     path = latest_version(spark, folder)

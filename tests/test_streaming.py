@@ -14,7 +14,7 @@ from plazalytics.operators import fetches, listing as L, pages as P
 from plazalytics.operators.listing import SUMMARY_COLUMNS
 from plazalytics.operators.pages import ATTRIBUTE_COLUMNS
 from plazalytics.sources.tables import latest_version
-from plazalytics.streaming import ingest
+from plazalytics.streaming import ingest, waiting
 
 N_FILES = 5
 
@@ -138,3 +138,29 @@ def test_stream_jobs_equal_batch_jobs(spark, scratch_dir):
     assert spark_rows(streams.streaming_latest_attributes(spark, root)) == spark_rows(
         P.attributes(parsed).join(latest, "page_id", "left_semi")
     )
+
+
+def test_waiting_times_when_rows_land_in_any_order(spark, scratch_dir):
+    """One file per batch, stopped and restarted; later files bring earlier listings and earlier pages."""
+    root = data_dir("sf0.001")
+    payloads, pages = f"{scratch_dir}/waiting-payloads", f"{scratch_dir}/waiting-pages"
+    for name, out in (("listing_payloads", payloads), ("plaza_pages", pages)):
+        os.makedirs(out)
+        table = spark.read.parquet(f"{root}/{name}.parquet")
+        lots = F.pmod(F.xxhash64(table.columns[0]), F.lit(4))  # files hold rows of all times
+        for k in range(4):
+            _write_one(table.where(lots == k).union(table.where(lots == 0).limit(3)), out, f"part-{k}", time.time() - 1000 + k)
+    out, checkpoint = f"{scratch_dir}/waiting", f"{scratch_dir}/waiting-checkpoint"
+    start = lambda s, source, o, c, **more: waiting.start_page_latency(s, payloads, pages, o, c, **more)
+    run_interrupted(start, spark, None, out, checkpoint)
+
+    listed = L.parse_listing(spark.read.parquet(f"{root}/listing_payloads.parquet")).where("reason is null").select("plaza_id", "fetched_at").collect()
+    landed = P.parse_pages(spark.read.parquet(f"{root}/plaza_pages.parquet")).select("plaza_id", "fetched_at", "page_id", "status").collect()
+    until, want = max(p.fetched_at for p in landed), set()
+    for plaza in {r.plaza_id for r in listed}:
+        first = min(r.fetched_at for r in listed if r.plaza_id == plaza)
+        page = min(((p.fetched_at, p.page_id) for p in landed if p.plaza_id == plaza and p.status == "accepted" and p.fetched_at >= first), default=(None, None))
+        hours = ((page[0] or max(until, first)) - first).total_seconds() / 3600
+        want.add((plaza, first, page[1], page[0], round(hours, 6), hours > 4000))
+    found = {(*r[:4], round(r.wait_hours, 6), r.overdue) for r in waiting.page_latency(spark, out, max_wait_hours=4000).collect()}
+    assert found == want and len({w[-1] for w in want}) == 2
