@@ -32,9 +32,9 @@ CUT = re.compile(r"(?<=[^\s▁]) (?=[^\s▁])")
 #: Characters of a text that are cut at a time, and pieces that are tokenized at a time.
 TEXT_CHUNK, PIECE_CHUNK = 1 << 20, 2000
 #: Different pieces that are remembered before the texts read so far are put together.
-MOST_PIECES = 100_000
-#: Words whose tokens are put together at a time.
-WORD_CHUNK = 1 << 18
+MOST_PIECES = 500_000
+#: Words whose tokens are put together at a time, and rows whose tokens are looked at together afterwards.
+WORD_CHUNK, ROW_CHUNK = 1 << 18, 256
 ALIGNED = "a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
 
 
@@ -180,6 +180,11 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id_
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, {ALIGNED}").withColumnRenamed("id", id_col)
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(at, ROW_CHUNK) for at in range(0, batch.num_rows, ROW_CHUNK))
+
+
 def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """For each group of a batch one key for the tokens of both sides that end it, and how many groups each row has."""
     flat = lambda name: batch.column(name).flatten().to_numpy().astype(np.int64)
@@ -195,7 +200,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             keys, n = np.unique(_links(batch)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys >> 32), pa.array(keys & 0xFFFFFFFF), pa.array(n)], ["a", "b", "n"])
 
@@ -246,7 +251,7 @@ def compare_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, times, best = shared.value
-        for batch in batches:
+        for batch in _few_rows(batches):
             links, groups = _links(batch)
             at, cuts = np.searchsorted(keys, links), _cuts(groups)
             summed = [_cuts(x[at])[cuts[1:]] - _cuts(x[at])[cuts[:-1]] for x in (best, times)] if len(keys) else [groups * 0] * 2

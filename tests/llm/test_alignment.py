@@ -58,6 +58,7 @@ def _running(ids: list[int], table: list[bytes]) -> list[int]:
 
 def test_tokens_equal_those_of_whole_texts(spark, monkeypatch):
     monkeypatch.setattr(alignment, "TEXT_CHUNK", 50)  # long texts are cut in several places
+    monkeypatch.setattr(alignment, "ROW_CHUNK", 7)
     rng = random.Random(9)
     words = ["The", "plaza", "naïve", "toll,", "fee.\n", "東京", "🙂", "x1", "(a)", "it's", "  ", "Ünï", "\t"]
     texts = dict(enumerate([*ODD, *(" ".join(rng.choices(words, k=rng.randint(1, 80))) for _ in range(80))]))
