@@ -35,7 +35,7 @@ TEXT_CHUNK, PIECE_CHUNK = 1 << 20, 2000
 MOST_PIECES = 500_000
 #: Words whose tokens are put together at a time, and rows whose tokens are looked at together afterwards.
 WORD_CHUNK, ROW_CHUNK = 1 << 18, 256
-ALIGNED = "a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
+ALIGNED = "a array<int>, b array<int>, a_last array<boolean>, b_last array<boolean>"
 
 
 def _byte_level(token: str, letters: dict[str, int]) -> bytes:
@@ -83,11 +83,11 @@ class Aligner:
         self.b_bytes = [bytes([int(t[3:5], 16)]) if one else t.replace("▁", " ").encode() for t, one in zip(names, self.single, strict=True)]
         self.a_lengths, self.b_lengths = (np.array([len(t) for t in table]) for table in (self.a_bytes, self.b_bytes))
 
-    def align(self, pieces: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Whether both tokenizers keep each piece's bytes, and its tokens and sizes of groups.
+    def align(self, pieces: list[str]) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+        """Whether both tokenizers keep each piece's bytes, its tokens, and which of them are the last of a group.
 
-        A group ends where a token of both ends. Returns, for ``a``, ``b``,
-        ``a_sizes`` and ``b_sizes``, all values and how many each piece has.
+        A group ends where a token of both ends. Returns, for ``a`` and ``b``, all
+        tokens, how many each piece has, and whether each is the last of its group.
         """
         texts = [" " + p for p in pieces]
         first = self.a.encode_batch(texts, add_special_tokens=False)
@@ -112,15 +112,12 @@ class Aligner:
             kept &= [whole[at:to] == t for at, to, t in zip(begins[:-1].tolist(), begins[1:].tolist(), data, strict=True)]
             ends.append(np.where(np.repeat(rough, n), decoded[1:] - np.repeat(begins[:-1], n), end))
         # Pieces that are not kept have no tokens. All others end with a group.
-        place = _cuts(length)[:-1]
-        tokens = [side[0][np.repeat(kept, side[1])] for side in sides]
+        tokens = [side[0][np.repeat(kept, side[1])].astype(np.int32) for side in sides]
         counts = [side[1] * kept for side in sides]
-        of = [np.repeat(np.arange(len(pieces)), n) for n in counts]
-        found = [place[o] + end[np.repeat(kept, side[1])] for o, end, side in zip(of, ends, sides, strict=True)]
-        _, a_last, b_last = np.intersect1d(*found, assume_unique=True, return_indices=True)
-        groups = np.bincount(of[0][a_last], minlength=len(pieces))
-        columns = tokens[0], counts[0], tokens[1], counts[1], np.diff(a_last, prepend=-1), groups, np.diff(b_last, prepend=-1), groups
-        return kept, [c.astype(np.int32) for c in columns]
+        place = _cuts(length)[:-1]
+        found = [np.repeat(place, n) + end[np.repeat(kept, side[1])] for n, end, side in zip(counts, ends, sides, strict=True)]
+        shared = np.intersect1d(*found, assume_unique=True)
+        return kept, (tokens[0], counts[0], np.isin(found[0], shared), tokens[1], counts[1], np.isin(found[1], shared))
 
 
 def _pieces(text: str) -> Iterator[str]:
@@ -136,18 +133,17 @@ def _put_together(ids: pa.Array, words: list[np.ndarray], pieces: list[str], ali
     parts = [aligner.align(pieces[at : at + PIECE_CHUNK]) for at in range(0, len(pieces), PIECE_CHUNK)]
     kept = np.concatenate([np.ones(0, bool), *(k for k, _ in parts)])
     words = [w if kept[w].all() else w[:0] for w in words]
-    columns = [np.concatenate([np.zeros(0, np.int32), *(found[k] for _, found in parts)]) for k in range(8)]
-    values, cuts = columns[::2], [_cuts(n) for n in columns[1::2]]
+    a, n_a, a_last, b, n_b, b_last = (np.concatenate([np.zeros(0, kind), *(found[k] for _, found in parts)]) for k, kind in enumerate([np.int32, np.int64, bool] * 2))
     # A few rows at a time, as their tokens take more room than their words.
     lot = _cuts(np.array([len(w) for w in words]))[:-1] // WORD_CHUNK
     for rows in np.split(np.arange(len(words)), np.flatnonzero(np.diff(lot)) + 1):
         which = np.concatenate([words[k] for k in rows])
         last = _cuts(np.array([len(words[k]) for k in rows]))
         lists = [
-            pa.ListArray.from_arrays(pa.array(_cuts(c[which + 1] - c[which])[last], pa.int32()), pa.array(_gathered(v, c, which), pa.int32()))
-            for v, c in zip(values, cuts, strict=True)
+            pa.ListArray.from_arrays(pa.array(_cuts(n[which])[last], pa.int32()), pa.array(_gathered(values, _cuts(n), which)))
+            for values, n in ((a, n_a), (b, n_b), (a_last, n_a), (b_last, n_b))
         ]
-        yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), *lists], ["id", "a", "b", "a_sizes", "b_sizes"])
+        yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), *lists], ["id", "a", "b", "a_last", "b_last"])
 
 
 def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -156,7 +152,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id_
     ``byte_tokenizer`` is the path (on the machine of the driver) of a byte-level BPE in
     JSON, which gets a space before each text; ``piece_tokenizer`` that of a sentence-piece model with byte
     fallback, which adds this space itself. Returns ``id_col``, the token ids ``a``
-    and ``b``, and ``a_sizes`` and ``b_sizes``: how many of them each group has.
+    and ``b``, and ``a_last`` and ``b_last``: whether each token is the last of its group.
     Texts that are null, empty or not kept byte by byte have no tokens. Other
     columns are ignored; repeated rows each get the same result.
     """
@@ -185,11 +181,17 @@ def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch.slice(at, ROW_CHUNK) for at in range(0, batch.num_rows, ROW_CHUNK))
 
 
+def _tokens(batch: pa.RecordBatch, side: str) -> tuple[np.ndarray, np.ndarray]:
+    """All token ids of one side of a batch, and the places of those that end a group."""
+    last = batch.column(f"{side}_last").flatten().to_numpy(zero_copy_only=False)
+    return batch.column(side).flatten().to_numpy().astype(np.int64), np.flatnonzero(last)
+
+
 def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """For each group of a batch one key for the tokens of both sides that end it, and how many groups each row has."""
-    flat = lambda name: batch.column(name).flatten().to_numpy().astype(np.int64)
-    a, b = (flat(t)[np.cumsum(flat(f"{t}_sizes")) - 1] for t in ("a", "b"))
-    return a << 32 | b, np.diff(batch.column("a_sizes").offsets.to_numpy())
+    (a, a_last), (b, b_last) = _tokens(batch, "a"), _tokens(batch, "b")
+    offsets = batch.column("a").offsets.to_numpy()
+    return a[a_last] << 32 | b[b_last], np.diff(np.searchsorted(a_last, offsets - offsets[0]))
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -204,27 +206,22 @@ def count_links(aligned: DataFrame) -> DataFrame:
             keys, n = np.unique(_links(batch)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys >> 32), pa.array(keys & 0xFFFFFFFF), pa.array(n)], ["a", "b", "n"])
 
-    each = aligned.select("a", "b", "a_sizes", "b_sizes").mapInArrow(run, "a bigint, b bigint, n bigint")
+    each = aligned.select("a", "b", "a_last", "b_last").mapInArrow(run, "a bigint, b bigint, n bigint")
     return each.groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
 def _as_text(batch: pa.RecordBatch) -> list[str]:
     """Each row's groups as ``a1,a2|b1;a3|b2,b3``."""
-    tokens, order, marks = [], [], []
-    sizes = [batch.column(f"{t}_sizes").flatten().to_numpy().astype(np.int64) for t in ("a", "b")]
-    for k, name in enumerate(("a", "b")):
-        ids = batch.column(name).flatten().to_numpy().astype(np.int64)
-        before = _cuts(sizes[0])[1:] if k else _cuts(sizes[1])[:-1]  # tokens of the other side that come first
-        last = np.zeros(len(ids), np.int64)
-        last[np.cumsum(sizes[k]) - 1] = 1
-        tokens.append(ids)
-        order.append(np.arange(len(ids)) + np.repeat(before, sizes[k]))
-        marks.append(last * (k + 1))
-    ids, at, mark = (np.concatenate(x) for x in (tokens, order, marks))
-    sorted_ids, sorted_marks = np.empty_like(ids), np.empty_like(mark)
-    sorted_ids[at], sorted_marks[at] = ids, mark
+    (a, a_last), (b, b_last) = _tokens(batch, "a"), _tokens(batch, "b")
+    cuts = [np.concatenate([[0], last + 1]) for last in (a_last, b_last)]
+    # A group's tokens of one side follow all earlier groups, and those of the other its own of the first.
+    at_a = np.arange(len(a)) + np.repeat(cuts[1][:-1], np.diff(cuts[0]))
+    at_b = np.arange(len(b)) + np.repeat(cuts[0][1:], np.diff(cuts[1]))
+    ids, marks = np.empty(len(a) + len(b), np.int64), np.zeros(len(a) + len(b), np.int64)
+    ids[at_a], ids[at_b] = a, b
+    marks[at_a[a_last]], marks[at_b[b_last]] = 1, 2
     # Every token with the sign that follows it is made once.
-    keys, which = np.unique(sorted_ids * 3 + sorted_marks, return_inverse=True)
+    keys, which = np.unique(ids * 3 + marks, return_inverse=True)
     names = [f"{key // 3}{',|;'[key % 3]}" for key in keys.tolist()]
     parts = list(map(names.__getitem__, which.tolist()))
     ends = (batch.column("a").offsets.to_numpy().astype(np.int64) + batch.column("b").offsets.to_numpy()).tolist()
@@ -264,4 +261,4 @@ def compare_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, i
 
     kind = aligned.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups string"
-    return aligned.select(F.col(id_col).alias("id"), "a", "b", "a_sizes", "b_sizes").mapInArrow(run, schema).withColumnRenamed("id", id_col)
+    return aligned.select(F.col(id_col).alias("id"), "a", "b", "a_last", "b_last").mapInArrow(run, schema).withColumnRenamed("id", id_col)
