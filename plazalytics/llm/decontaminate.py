@@ -64,25 +64,26 @@ def find_contamination(
     item_text_col: str = "text",
     window_words: int = 13,
 ) -> DataFrame:
-    """Benchmark words in each document, one row per document id.
+    """Benchmark words in each document, one row per row of ``docs``.
 
     Returns ``id_col``, ``n_words``, ``n_hit`` (words inside any window that also
     occurs in the benchmark), ``items`` (sorted distinct ids, as strings, of the
     items with such windows) and ``spans`` (array of structs ``start``, ``length``
     of the matching windows, in words). Null texts have no words. Items without
     words match nothing; items without an id count towards ``n_hit`` only. Rows
-    that share an id are read as parts of one document: their hits add up.
+    may share an id or have none: each is judged by its own text.
     """
     spark = docs.sparkSession
     windows = write_and_read(benchmark_windows(benchmark, item_col, item_text_col, window_words), run_dir(spark, "benchmark-windows"))
     # At most window_words rows.
     lengths = [r[0] for r in windows.select("length").distinct().orderBy("length").collect()]
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # Ids may be null or repeated, so the text is part of a row's key.
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("copy")).alias("id")
+    texts = docs.select(key, F.col(text_col).alias("text"))
     counted = texts.select("id", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("n_words"))
-    counted = counted.select(F.col("id").alias(id_col), "n_words")
     if not lengths:
         none = F.array().cast("array<struct<start:int,length:int>>")
-        return counted.select("*", F.lit(0).cast("bigint").alias("n_hit"), F.array().cast("array<string>").alias("items"), none.alias("spans"))
+        return counted.select(F.col("id.id").alias(id_col), "n_words", F.lit(0).cast("bigint").alias("n_hit"), F.array().cast("array<string>").alias("items"), none.alias("spans"))
 
     # First pass: anchors. lower() may join more letters than A-Z; the second pass decides.
     hashed = lambda sequences, size: F.transform(sequences, lambda s: F.xxhash64(F.lit(size), F.lower(s["words"])))
@@ -120,9 +121,9 @@ def find_contamination(
         hits.select("id", "length", "words").distinct().join(_bounded(windows, windows.count()), ["length", "words"])
         .groupBy("id").agg(F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("items"))
     )
-    found = spans.join(items, "id").select(F.col("id").alias(id_col), covered.cast("bigint").alias("n_hit"), "items", "spans")
-    return counted.join(found, id_col, "left").select(
-        id_col,
+    found = spans.join(items, "id").select("id", covered.cast("bigint").alias("n_hit"), "items", "spans")
+    return counted.join(found, "id", "left").select(
+        F.col("id.id").alias(id_col),
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),

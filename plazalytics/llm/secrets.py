@@ -1,9 +1,9 @@
 """Finding credentials in texts and telling live ones from widely copied examples.
 
 Candidates are found by pattern. A candidate's value is hashed and counted
-over the whole corpus: a value that several owners hold is a copied example
-(documentation, tutorials, test data); one that a single owner holds looks
-live. Loose patterns, which would flag much harmless text by themselves, count
+over the whole corpus: a value that several owners hold, or many repositories of
+one owner, is a copied example (documentation, tutorials, test data); any other
+looks live. Loose patterns, which would flag much harmless text by themselves, count
 as secrets only where this ownership count says the value belongs to one owner.
 """
 
@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plazalytics.sources.tables import run_dir, write_and_read
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -84,12 +86,13 @@ def find_candidates(docs: DataFrame, id_col: str, text_col: str, owner_col: str,
 
 
 def value_ownership(candidates: DataFrame) -> DataFrame:
-    """Per value hash the number of distinct repositories (documents) and distinct owners that hold it.
+    """Per value hash the number of distinct repositories and distinct owners that hold it.
 
-    Rows are first reduced to distinct (value, owner, document), so a value
-    pasted everywhere costs each task a few partial rows.
+    Each different text of an owner is a repository; copies of a text are one.
+    Rows are first reduced to distinct (value, owner, text), so a value pasted
+    everywhere costs each task a few partial rows.
     """
-    by_owner = candidates.select("value_hash", "owner", "id").distinct().groupBy("value_hash", "owner").agg(F.count("*").alias("n"))
+    by_owner = candidates.select("value_hash", "owner", "copy").distinct().groupBy("value_hash", "owner").agg(F.count("*").alias("n"))
     return by_owner.groupBy("value_hash").agg(F.sum("n").alias("n_repositories"), F.count("*").alias("n_owners"))
 
 
@@ -105,6 +108,7 @@ def scan_secrets(
     text_col: str = "text",
     owner_col: str = "source",
     example_owners: int = 2,
+    example_repositories: int = 5,
     kinds: tuple[Kind, ...] = KINDS,
 ) -> DataFrame:
     """Secrets of every document, one row per row of ``docs``.
@@ -112,11 +116,13 @@ def scan_secrets(
     Returns ``id_col``, ``found`` (array of structs ``begin``, ``order`` of the
     kind, ``end``, ``live``; by begin, then kind), ``spans`` (the same as text),
     ``n_live`` and ``n_example``. A value held by ``example_owners`` owners or
-    more is an example, otherwise it looks live. Null texts are empty; rows
+    ``example_repositories`` repositories is an example, otherwise it looks live. Null texts are empty; rows
     without an owner share one. Repeated rows each get the same result.
     """
-    candidates = find_candidates(docs, id_col, text_col, owner_col, kinds)
-    owned = candidates.join(value_ownership(candidates), "value_hash").withColumn("live", F.col("n_owners") < example_owners)
+    # Stored: the texts are searched once, and the candidates are counted and then judged.
+    candidates = write_and_read(find_candidates(docs, id_col, text_col, owner_col, kinds), run_dir(docs.sparkSession, "secret-candidates"))
+    live = (F.col("n_owners") < example_owners) & (F.col("n_repositories") < example_repositories)
+    owned = candidates.join(value_ownership(candidates), "value_hash").withColumn("live", live)
     loose = [i for i, k in enumerate(kinds) if k.loose]
     span = F.struct("begin", "order", "end", "live")
     per_doc = (

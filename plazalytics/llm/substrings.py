@@ -216,11 +216,12 @@ def remove_repeated_passages(
     start anywhere else, in the same document too. All windows are judged on the
     input. Returns ``id_col``, ``n_words``, ``n_removed`` and ``text`` (the words that
     stay, joined by single spaces). Null texts have no words. Copies of a text
-    remove each other entirely. Ids must tell documents apart; rows that share
-    one lose the words at the places found in any of them, and rows without an id keep all.
+    remove each other entirely, whether or not they share an id. Ids may be null.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    # Ids may be null or repeated, so the text is part of a row's key.
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("copy")).alias("id")
+    texts = docs.select(key, F.col(text_col).cast("binary").alias("text"))
     bitmap = _repeated_minimisers(texts, window_words, run_words, bitmap_bits)
     packed = write_and_read(_packed(texts, bitmap, bitmap_bits, window_words, run_words), run_dir(spark, "packed-windows"))
 
@@ -255,4 +256,4 @@ def remove_repeated_passages(
 
     kind = texts.schema["id"].dataType.simpleString()
     kept = texts.join(covered, "id", "left").mapInArrow(cut, f"id {kind}, n_words bigint, n_removed bigint, text binary")
-    return kept.select(F.col("id").alias(id_col), "n_words", "n_removed", F.col("text").cast("string").alias("text"))
+    return kept.select(F.col("id.id").alias(id_col), "n_words", "n_removed", F.col("text").cast("string").alias("text"))

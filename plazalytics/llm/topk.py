@@ -91,7 +91,8 @@ def top_k(
     ``id_col`` and ``score``; of equal scores the smaller id comes first; a query
     has fewer rows if there are fewer vectors. Vectors that are null or hold a
     null or non-finite component take no part; vectors of different lengths are
-    never compared. Ids are whole numbers; a repeated row is listed as often as it occurs.
+    never compared. Ids are whole numbers; a repeated row is listed as often as it
+    occurs, but asks once. Of rows that share an id, the smallest vector asks.
     """
     rows = vectors.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("bigint").alias("id"),
@@ -103,7 +104,8 @@ def top_k(
     part = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     width = F.size("vector").alias("width")
-    left = rows.where("asks").select("id", "vector", width, part(blocks, 1).alias("block"), every(shards).alias("shard"))
+    asking_rows = rows.where("asks").groupBy("id").agg(F.min("vector").alias("vector"))
+    left = asking_rows.select("id", "vector", width, part(blocks, 1).alias("block"), every(shards).alias("shard"))
     right = rows.select("id", "vector", width, part(shards, 2).alias("shard"), every(blocks).alias("block"))
 
     def tile(queries: pa.Table, others: pa.Table) -> pa.Table:

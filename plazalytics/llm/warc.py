@@ -33,10 +33,10 @@ def base32(sha1: Column) -> Column:
 
 
 def find_revisits(keys: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """``id`` and ``original`` of pages whose payload another page with a larger id also has."""
+    """``id``, ``sha1`` and ``original`` of pages whose payload another page with a larger id also has."""
     keys = keys.where(F.col("bytes") >= least_bytes).select("id", "sha1")
     shared = keys.groupBy("sha1").agg(F.max("id").alias("original"), F.count("*").alias("n")).where("n > 1")
-    return keys.join(shared, "sha1").where("id < original").select("id", "original")
+    return keys.join(shared, "sha1").where("id < original").select("id", "sha1", "original").distinct()
 
 
 def write_archives(
@@ -47,6 +47,8 @@ def write_archives(
     Of pages with equal payloads of at least ``least_revisit_bytes`` bytes, the
     one with the largest id is a response; the others are revisits that refer to
     it and hold no payload. Null pages are empty; a null address is left blank.
+    Rows may share an id: each is judged by its own payload, and of equal rows all
+    that have the largest id are responses. Rows without an id are responses.
     """
     spark = pages.sparkSession
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), F.coalesce(html_col, F.lit("")).alias("html"))
@@ -71,7 +73,7 @@ def write_archives(
     digested = rows.withColumn("sha1", F.sha1(F.col("html").cast("binary")))
     record = F.concat(F.lit(MAGIC), F.concat_ws(LINE, *fields), F.lit(BLANK + HTTP_HEADER), kept)
     # Each record ends with two line breaks, which the text writer puts after every row.
-    digested.join(revisits, "id", "left").select(record.alias("value")).write.option("lineSep", BLANK).text(path)
+    digested.join(revisits, ["id", "sha1"], "left").select(record.alias("value")).write.option("lineSep", BLANK).text(path)
 
 
 def _field(head: Column, name: str) -> Column:
@@ -186,8 +188,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         base32(F.col("sha1")).alias("payload_digest"),
     )
     responses = read.where("record_type <> 'revisit'")
-    full = responses.select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("b"), F.col("payload_digest").alias("d"))
-    revisits = read.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(full, "refers_to", "left")
+    # A revisit states the digest of its payload; pages that share an id are told apart by it.
+    full = responses.select(
+        F.col("page_id").alias("refers_to"), "stored_digest", F.col("payload_bytes").alias("b"), F.col("payload_digest").alias("d")
+    ).dropDuplicates(["refers_to", "stored_digest"])
+    revisits = read.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(full, ["refers_to", "stored_digest"], "left")
     revisits = revisits.withColumnsRenamed({"b": "payload_bytes", "d": "payload_digest"})
     return responses.unionByName(revisits).select(
         "page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest",
