@@ -13,46 +13,70 @@ from plazalytics.llm import decontaminate, language, mixing, secrets, simhash
 from plazalytics.sources.tables import read_table, run_dir, write_and_read
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``, which is stored first so that its real size decides how to join."""
-    ids = write_and_read(dropped.select("doc_id"), run_dir(docs.sparkSession, "dropped-documents"))
-    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a number per ``row``, by which a stage decides; its columns stand together in ``doc``.
+
+    So rows may be repeated or lack an id, and no column can clash with a stage's own.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    return write_and_read(rows, run_dir(docs.sparkSession, "numbered-documents"))
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of ``rows`` but for ``dropped``, which is stored first so that its real size decides how to join."""
+    dropped = write_and_read(dropped.select("row"), run_dir(rows.sparkSession, "dropped-documents"))
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents without letters and those unlike every language of the corpus."""
-    model = language.fit_language_model(docs)
-    return _without(docs, language.identify_languages(docs, model).where("rejected"))
+    """Drops documents that are null or without letters, and those unlike every language of the corpus."""
+    rows = _numbered(docs)
+    texts = rows.select("row", "doc.text", "doc.lang")
+    return _without(rows, language.identify_languages(texts, language.fit_language_model(texts), id_col="row").where("rejected"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group of near-duplicate documents, keeps the one with the smallest id."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_bits=2)
-    return _without(docs, groups.where("doc_id <> component_id"))
+    """Of each group of near-duplicate documents, repeated rows included, keeps that with the smallest id.
+
+    Documents without an id come last; texts without words are one group.
+    """
+    rows = _numbered(docs)
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row").alias("key")
+    groups = simhash.near_duplicate_groups(rows.select(key, "doc.text"), id_col="key", shingle_words=3, max_bits=2)
+    return _without(rows, groups.where("key <> component_id").select("key.row"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents of which a twentieth or more is benchmark text."""
-    found = decontaminate.find_contamination(docs, read_table(spark, root, "benchmark"))
-    return _without(docs, found.where(decontaminate.is_contaminated(F.col("n_hit"), F.col("n_words"))))
+    """Drops documents of which a twentieth or more is benchmark text; null texts stay."""
+    rows = _numbered(docs)
+    found = decontaminate.find_contamination(rows.select("row", "doc.text"), read_table(spark, root, "benchmark"), id_col="row")
+    return _without(rows, found.where(decontaminate.is_contaminated(F.col("n_hit"), F.col("n_words"))))
 
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replaces credentials that look live by a mask; no document is dropped."""
-    found = secrets.scan_secrets(docs).where("n_live > 0").select("doc_id", "found")
-    found = write_and_read(found.dropDuplicates(["doc_id"]), run_dir(spark, "live-secrets"))
-    masked = docs.join(found, "doc_id", "left").withColumn(
-        "text", F.when(F.col("found").isNull(), F.col("text")).otherwise(secrets.mask_secrets(F.col("text"), F.col("found")))
+    """Replaces credentials that look live by a mask and corrects ``n_chars``; every row stays."""
+    rows = _numbered(docs)
+    found = secrets.scan_secrets(rows.select("row", "doc.text", "doc.source"), id_col="row").where("n_live > 0")
+    found = write_and_read(found.select("row", "found"), run_dir(spark, "live-secrets"))
+    masked = rows.join(found, "row", "left").withColumn(
+        "masked", F.when(F.col("found").isNotNull(), secrets.mask_secrets(F.col("doc.text"), F.col("found")))
     )
-    changed = F.when(F.col("found").isNotNull(), F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return masked.withColumn("n_chars", changed).select(docs.columns)
+    new = {"text": F.col("masked"), "n_chars": F.char_length("masked")}
+    column = lambda c: F.coalesce(new[c].cast(docs.schema[c].dataType), F.col(f"doc.`{c}`")) if c in new else F.col(f"doc.`{c}`")
+    return masked.select(*[column(c).alias(c) for c in docs.columns])
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The training mix: each document as often as the mix takes it, numbered by ``copy`` from 1."""
-    mixed = mixing.mix_sources(docs, weights=(1, 2, 3), most_copies=3)
-    taken = mixed.where("copies > 0").select("doc_id", "copies")
-    return docs.join(taken, "doc_id").select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    """The training mix: each row as often as the mix takes it, numbered from 1 in the last column.
+
+    That column is ``copy``, with underscores added while ``docs`` has a column of that name.
+    """
+    rows, name = _numbered(docs), "copy"
+    while name in docs.columns:
+        name += "_"
+    mixed = mixing.mix_sources(rows.select("row", "doc.text", "doc.source"), id_col="row", weights=(1, 2, 3), most_copies=3)
+    taken = mixed.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    return rows.join(taken, "row").select("doc.*", F.col("copy").alias(name))
 
 
 STAGES = [
