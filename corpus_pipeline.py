@@ -13,26 +13,34 @@ from plazalytics.llm import decontaminate, language, mixing, secrets, simhash
 from plazalytics.sources.tables import read_table, run_dir, write_and_read
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` stored with a number per ``row``, by which a stage decides; its columns stand together in ``doc``.
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with its columns together in ``doc`` and a ``key`` of each row: its id, null last, and a hash of all columns.
 
-    So rows may be repeated or lack an id, and no column can clash with a stage's own.
+    So different rows may share an id or lack one, and no column can clash with a
+    stage's own. Only rows that are equal in every column share a key.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
-    return write_and_read(rows, run_dir(docs.sparkSession, "numbered-documents"))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64(*columns).alias("row"))
+    return docs.select(key.alias("key"), F.struct(*columns).alias("doc"))
 
 
-def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents of ``rows`` but for ``dropped``, which is stored first so that its real size decides how to join."""
-    dropped = write_and_read(dropped.select("row"), run_dir(rows.sparkSession, "dropped-documents"))
-    return rows.join(dropped, "row", "left_anti").select("doc.*")
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """A small table, stored so that its real size decides how it is joined."""
+    return write_and_read(rows, run_dir(rows.sparkSession, name))
+
+
+def _once(rows: DataFrame) -> DataFrame:
+    """One of each group of equal rows; only rows that are repeated are shuffled."""
+    repeated = _stored(rows.groupBy("key").count().where("count > 1").select("key"), "repeated-documents")
+    return rows.join(repeated, "key", "left_anti").unionByName(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that are null or without letters, and those unlike every language of the corpus."""
-    rows = _numbered(docs)
-    texts = rows.select("row", "doc.text", "doc.lang")
-    return _without(rows, language.identify_languages(texts, language.fit_language_model(texts), id_col="row").where("rejected"))
+    rows = _keyed(docs)
+    texts = rows.select("key", "doc.text", "doc.lang")
+    found = language.identify_languages(texts, language.fit_language_model(texts), id_col="key")
+    return rows.join(_stored(found.where("rejected").select("key"), "unknown-languages"), "key", "left_anti").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -40,43 +48,44 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     Documents without an id come last; texts without words are one group.
     """
-    rows = _numbered(docs)
-    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row").alias("key")
-    groups = simhash.near_duplicate_groups(rows.select(key, "doc.text"), id_col="key", shingle_words=3, max_bits=2)
-    return _without(rows, groups.where("key <> component_id").select("key.row"))
+    rows = _keyed(docs)
+    groups = simhash.near_duplicate_groups(rows.select("key", "doc.text"), id_col="key", shingle_words=3, max_bits=2)
+    dropped = _stored(groups.where("key <> component_id").select("key"), "near-duplicates")
+    return _once(rows.join(dropped, "key", "left_anti")).select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents of which a twentieth or more is benchmark text; null texts stay."""
-    rows = _numbered(docs)
-    found = decontaminate.find_contamination(rows.select("row", "doc.text"), read_table(spark, root, "benchmark"), id_col="row")
-    return _without(rows, found.where(decontaminate.is_contaminated(F.col("n_hit"), F.col("n_words"))))
+    rows = _keyed(docs)
+    found = decontaminate.find_contamination(rows.select("key", "doc.text"), read_table(spark, root, "benchmark"), id_col="key")
+    found = found.where(decontaminate.is_contaminated(F.col("n_hit"), F.col("n_words")))
+    return rows.join(_stored(found.select("key"), "contaminated-documents"), "key", "left_anti").select("doc.*")
 
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replaces credentials that look live by a mask and corrects ``n_chars``; every row stays."""
-    rows = _numbered(docs)
-    found = secrets.scan_secrets(rows.select("row", "doc.text", "doc.source"), id_col="row").where("n_live > 0")
-    found = write_and_read(found.select("row", "found"), run_dir(spark, "live-secrets"))
-    masked = rows.join(found, "row", "left").withColumn(
-        "masked", F.when(F.col("found").isNotNull(), secrets.mask_secrets(F.col("doc.text"), F.col("found")))
-    )
+    rows = _keyed(docs)
+    found = secrets.scan_secrets(rows.select("key", "doc.text", "doc.source"), id_col="key").where("n_live > 0")
+    found = _stored(found.select("key", "found").dropDuplicates(["key"]), "live-secrets")
+    masked = F.when(F.col("found").isNotNull(), secrets.mask_secrets(F.col("doc.text"), F.col("found")))
+    changed = rows.join(found, "key", "left").withColumn("masked", masked)
     new = {"text": F.col("masked"), "n_chars": F.char_length("masked")}
     column = lambda c: F.coalesce(new[c].cast(docs.schema[c].dataType), F.col(f"doc.`{c}`")) if c in new else F.col(f"doc.`{c}`")
-    return masked.select(*[column(c).alias(c) for c in docs.columns])
+    return changed.select(*[column(c).alias(c) for c in docs.columns])
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The training mix: each row as often as the mix takes it, numbered from 1 in the last column.
+    """The training mix: each row as often as the mix takes it and those equal to it, numbered from 1 in the last column.
 
     That column is ``copy``, with underscores added while ``docs`` has a column of that name.
     """
-    rows, name = _numbered(docs), "copy"
+    rows, name = _keyed(docs), "copy"
     while name in docs.columns:
         name += "_"
-    mixed = mixing.mix_sources(rows.select("row", "doc.text", "doc.source"), id_col="row", weights=(1, 2, 3), most_copies=3)
-    taken = mixed.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-    return rows.join(taken, "row").select("doc.*", F.col("copy").alias(name))
+    mixed = mixing.mix_sources(rows.select("key", "doc.text", "doc.source"), id_col="key", weights=(1, 2, 3), most_copies=3)
+    taken = _stored(mixed.groupBy("key").agg(F.sum("copies").alias("copies")).where("copies > 0"), "mixed-documents")
+    copies = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias(name)
+    return _once(rows).join(taken, "key").select("doc", copies).select("doc.*", name)
 
 
 STAGES = [
