@@ -32,7 +32,7 @@ CUT = re.compile(r"(?<=[^\s▁]) (?=[^\s▁])")
 #: Characters of a text that are cut at a time, and pieces that are tokenized at a time.
 TEXT_CHUNK, PIECE_CHUNK = 1 << 20, 2000
 #: Different pieces that are remembered before the texts read so far are put together.
-MOST_PIECES = 500_000
+MOST_PIECES = 150_000
 #: Words whose tokens are put together at a time, and rows whose tokens are looked at together afterwards.
 WORD_CHUNK, ROW_CHUNK = 1 << 18, 256
 ALIGNED = "a array<int>, b array<int>, a_last array<boolean>, b_last array<boolean>"
@@ -83,41 +83,63 @@ class Aligner:
         self.b_bytes = [bytes([int(t[3:5], 16)]) if one else t.replace("▁", " ").encode() for t, one in zip(names, self.single, strict=True)]
         self.a_lengths, self.b_lengths = (np.array([len(t) for t in table]) for table in (self.a_bytes, self.b_bytes))
 
-    def align(self, pieces: list[str]) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    def align(self, pieces: list[str], apart: bool = False) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
         """Whether both tokenizers keep each piece's bytes, its tokens, and which of them are the last of a group.
 
         A group ends where a token of both ends. Returns, for ``a`` and ``b``, all
         tokens, how many each piece has, and whether each is the last of its group.
+        Pieces are tokenized in lines, which is faster, unless ``apart`` is set or a line is not kept.
         """
-        texts = [" " + p for p in pieces]
+        lines = pieces if apart else _lines(pieces)
+        texts = [" " + t for t in lines]
         first = self.a.encode_batch(texts, add_special_tokens=False)
-        second = self.b.encode(pieces, return_type="proto", num_threads=1)
-        a, a_end = _joined(t.ids for t in first), _joined((end for _, end in t.offsets) for t in first)
+        second = self.b.encode(lines, return_type="proto", num_threads=1)
+        joined = "".join(texts)
+        chars, data = np.frombuffer(joined.encode("utf-32-le"), np.uint32), joined.encode()
+        at = _cuts(1 + (chars > 0x7F) + (chars > 0x7FF) + (chars > 0xFFFF))  # the byte at which each character begins
+        begin = _cuts(np.array([len(t) for t in texts]))[:-1]
+        bounds = at[np.append(begin, len(chars))].tolist()
+
+        # Spans are exact but for parts of characters. Those of a count characters, those of b bytes after the line's first space.
+        n_a, n_b = np.array([len(t) for t in first]), np.array([len(t.pieces) for t in second])
+        last = np.repeat(begin, n_a) + _joined((end for _, end in t.offsets) for t in first)
         spans = _joined(chain.from_iterable(map(attrgetter("id", "end"), t.pieces)) for t in second)
-        b, b_end = spans[::2], spans[1::2] + 1  # the space before the piece
-        data = [t.encode(errors="replace") for t in texts]
-        length, n_a = np.array([len(t) for t in data]), np.array([len(t.ids) for t in first])
-        n_b = np.array([len(t.pieces) for t in second])
-        sides = [(a, n_a, a_end, self.a_bytes, self.a_lengths), (b, n_b, b_end, self.b_bytes, self.b_lengths)]
-
-        # Spans are exact but for parts of characters.
-        rough = ~np.array([t.isascii() for t in pieces], bool)
-        rough |= np.bincount(np.repeat(np.arange(len(pieces)), n_b)[self.single[b]], minlength=len(pieces)) > 0
-        kept = np.ones(len(pieces), bool)
-        ends = []
-        for tokens, n, end, table, lengths in sides:
+        b, b_end = spans[::2], np.repeat(at[begin], n_b) + spans[1::2] + 1
+        sides = [
+            (_joined(t.ids for t in first), n_a, at[last], chars[last - 1] > 0x7F, self.a_bytes, self.a_lengths),
+            (b, n_b, b_end, self.single[b], self.b_bytes, self.b_lengths),
+        ]
+        kept, ends = np.ones(len(texts), bool), []
+        for tokens, n, end, rough, table, lengths in sides:
             decoded = _cuts(lengths[tokens])
-            begins = decoded[_cuts(n)]
+            starts = decoded[_cuts(n)]
             whole = b"".join(map(table.__getitem__, tokens.tolist()))
-            kept &= [whole[at:to] == t for at, to, t in zip(begins[:-1].tolist(), begins[1:].tolist(), data, strict=True)]
-            ends.append(np.where(np.repeat(rough, n), decoded[1:] - np.repeat(begins[:-1], n), end))
+            cuts = starts.tolist()
+            kept &= [whole[cuts[k] : cuts[k + 1]] == data[bounds[k] : bounds[k + 1]] for k in range(len(texts))]
+            ends.append(np.where(rough, decoded[1:] + np.repeat(at[begin] - starts[:-1], n), end))
+        if not apart and not kept.all():
+            return self.align(pieces, apart=True)
         # Pieces that are not kept have no tokens. All others end with a group.
-        tokens = [side[0][np.repeat(kept, side[1])].astype(np.int32) for side in sides]
-        counts = [side[1] * kept for side in sides]
-        place = _cuts(length)[:-1]
-        found = [np.repeat(place, n) + end[np.repeat(kept, side[1])] for n, end, side in zip(counts, ends, sides, strict=True)]
-        shared = np.intersect1d(*found, assume_unique=True)
-        return kept, (tokens[0], counts[0], np.isin(found[0], shared), tokens[1], counts[1], np.isin(found[1], shared))
+        stay = [np.repeat(kept, n) for _, n, *_ in sides]
+        ends = [end[s] for end, s in zip(ends, stay, strict=True)]
+        shared = np.intersect1d(*ends, assume_unique=True)
+        place = at[_cuts(np.array([len(p) + 1 for p in pieces]))]
+        if not apart and not np.isin(place[1:], shared).all():
+            return self.align(pieces, apart=True)
+        found = []
+        for (tokens, *_), s, end in zip(sides, stay, ends, strict=True):
+            found += [tokens[s].astype(np.int32), np.diff(np.searchsorted(end, place, side="right")), np.isin(end, shared)]
+        return (kept if apart else np.ones(len(pieces), bool)), tuple(found)
+
+
+def _lines(pieces: list[str]) -> list[str]:
+    """The pieces with the spaces that no token crosses put back; those that begin or end with a space start a new line."""
+    lines, start = [], 0
+    for k in range(1, len(pieces) + 1):
+        if k == len(pieces) or not CUT.match(f"{pieces[k - 1][-1]} {pieces[k][0]}", 1):
+            lines.append(" ".join(pieces[start:k]))
+            start = k
+    return lines
 
 
 def _pieces(text: str) -> Iterator[str]:
