@@ -164,3 +164,31 @@ def latest_listing_rows(parsed: DataFrame) -> DataFrame:
         F.col("_best.row.section").alias("section"),
         F.col("_best.row.plaza_name").alias("plaza_name"),
     )
+
+
+def link_id(name_cell: Column) -> Column:
+    """The plaza id in the link of a listing row's name cell, as a long; null without one that fits 64 bits.
+
+    It is the first digit run in the ``onclick`` attribute: other attributes
+    may hold digits too, as in ``<a id='r3' onclick='openPlaza(1238)'>``.
+    """
+    handler = F.coalesce(*[text.first_group(name_cell, rf"(?i)\sonclick\s*=\s*{q}([^{q}]*){q}") for q in ("'", '"')])
+    return text.id_from_markup(handler)
+
+
+def with_link_ids(summary: DataFrame, rows: DataFrame) -> DataFrame:
+    """Summary rows with the plaza id that their listing rows link to; ``stored_plaza_id`` is the id they had.
+
+    ``rows`` are those of :func:`explode_rows`. They belong to a summary row if highway,
+    location and section are the same text. Where they link to several plazas or to
+    none, or one of the three is null, the stored id stays. Repeated rows are kept.
+    """
+    cells = F.col("cells")
+    linked = rows.where(F.size(cells) == LISTING_WIDTH).select(
+        F.get(cells, 2).alias("highway"), F.get(cells, 4).alias("location"), F.get(cells, 5).alias("section"), link_id(F.get(cells, 3)).alias("id")
+    )
+    # One id at each place; counted from its ends, so that a much repeated place stays one row per task.
+    places = linked.groupBy("highway", "location", "section").agg(F.min("id").alias("_id"), F.max("id").alias("_last"))
+    found = summary.join(places.where("_id = _last").drop("_last"), ["highway", "location", "section"], "left")
+    kept = [F.coalesce("_id", "plaza_id").alias(c) if c == "plaza_id" else F.col(c) for c in summary.columns]
+    return found.select(*kept, F.col("plaza_id").alias("stored_plaza_id"))

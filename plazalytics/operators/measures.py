@@ -34,23 +34,33 @@ def as_on_date(cell: Column) -> Column:
     return text.written_date(text.first_match(cell, AS_ON))
 
 
+def _measure_of(label: Column) -> Column:
+    return F.element_at(F.create_map(*[F.lit(x) for pair in MEASURE_LABELS.items() for x in pair]), label)
+
+
 def page_measures(parsed: DataFrame) -> DataFrame:
     """One row per accepted page and measure that its sheet lists: the raw cell, its number and its as-on date."""
     listed = F.filter("sheet", lambda e: e["label"].isin(*MEASURE_LABELS))
     rows = parsed.where(F.col("status") == "accepted").select("page_id", "plaza_id", "fetched_at", F.explode(listed).alias("entry"))
-    names = F.create_map(*[F.lit(x) for pair in MEASURE_LABELS.items() for x in pair])
     raw = F.col("entry.value")
     return rows.select(
         "page_id",
         "plaza_id",
         "fetched_at",
-        F.element_at(names, F.col("entry.label")).alias("measure"),
+        _measure_of(F.col("entry.label")).alias("measure"),
         raw.alias("raw"),
         number_of(raw).alias("value"),
         as_on_date(raw).alias("as_of"),
     )
 
 
+def stated_measures() -> Column:
+    """The numbers on a parsed page's sheet by measure; a cell without a number has no entry."""
+    listed = F.filter("sheet", lambda e: e["label"].isin(*MEASURE_LABELS))
+    numbers = F.transform(listed, lambda e: F.struct(_measure_of(e["label"]).alias("measure"), number_of(e["value"]).alias("value")))
+    return F.map_from_entries(F.filter(numbers, lambda m: m["value"].isNotNull()))
+
+
 def revenue_readings(parsed: DataFrame) -> DataFrame:
     """Cumulative revenue per plaza and ``day``: the as-on date, else the UTC date of the fetch; the greatest of a day counts."""
     stated = page_measures(parsed).where((F.col("measure") == "revenue") & F.col("value").isNotNull())

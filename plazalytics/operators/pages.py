@@ -335,12 +335,13 @@ def _sheet_value(label: str) -> Column:
     return F.try_element_at(F.col("_sheet_map"), F.lit(label))
 
 
-def attributes(parsed: DataFrame) -> DataFrame:
+def attributes(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One attribute row per accepted page, measures read as described per column.
 
     fee_rule, revenue, traffic and target_traffic keep the first digit run of
     their cell; the contact cell splits into phone (first digit run) and
-    name (text before the first ``/``).
+    name (text before the first ``/``). ``carry`` names more columns of
+    ``parsed`` to keep.
     """
     accepted = parsed.where(F.col("status") == "accepted").select(
         "*",
@@ -369,6 +370,7 @@ def attributes(parsed: DataFrame) -> DataFrame:
         _sheet_value("Name of Concessionaire / OMT Contractor").alias("operator"),
         text.first_digits(contact).alias("contact_phone"),
         text.contact_name(contact).alias("contact_name"),
+        *carry,
     )
 
 

@@ -214,6 +214,20 @@ def dedupe_attribute_loads(spark: SparkSession, store: str) -> DataFrame:
     return rewrite_in_place(history.dedupe_rows(rows), table_path(store, "plaza_attributes"))
 
 
+def repair_summary_ids(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """Correct the plaza ids in ``<store>/toll_summary.parquet`` that were misread from other markup.
+
+    The ids come from the links in the listing responses under ``root``. Returns
+    the rows with their ids before and after. They are stored before the table is
+    rewritten from them; a second run changes nothing.
+    """
+    rows = L.explode_rows(L.unwrap_payloads(read_table(spark, root, "listing_payloads")))
+    repaired = L.with_link_ids(read_table(spark, store, "toll_summary"), rows)
+    repaired = write_and_read(repaired, run_dir(spark, "repair_summary_ids"))
+    write_table(repaired.drop("stored_plaza_id"), table_path(store, "toll_summary"))
+    return repaired
+
+
 def upsert_latest(batch: DataFrame, target: str) -> DataFrame:
     """Merge a batch of attribute rows into a table keyed by plaza_id, keeping the latest row.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plazalytics.operators import fetches, measures, pages as P
+from plazalytics.operators import fetches, measures, pages as P, profiles
 from plazalytics.plans import listing as listing_plans
 from plazalytics.sources.tables import complete_versions, read_table, run_dir, write_and_read, write_table, write_version
 
@@ -163,3 +163,21 @@ def monthly_traffic_sketches(spark: SparkSession, root: str, months: int = 12, o
     out = out or run_dir(spark, "monthly_traffic_sketches")
     made = measures.monthly_traffic_summaries(parsed_pages(spark, root), listing_plans.latest_listing_rows(spark, root))
     return measures.traffic_quantiles(write_and_read(made, f"{out}/summaries"), months)
+
+
+def _accepted_pages(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Accepted pages, parsed and stored once, as the newest of each plaza is found before its details are read."""
+    return write_and_read(parsed_pages(spark, root).where("status = 'accepted'").drop("fee_headers", "body_hash"), f"{out}/_accepted_pages")
+
+
+def plaza_profiles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One complete record per listed plaza, stored in ``<out>/profiles``, whose contents it replaces."""
+    out = out or run_dir(spark, "plaza_profiles")
+    made = profiles.plaza_profiles(listing_plans.latest_listing_rows(spark, root), _accepted_pages(spark, root, out))
+    return write_and_read(made, f"{out}/profiles")
+
+
+def state_report_losses(spark: SparkSession, root: str) -> DataFrame:
+    """How much of what the pages state the per-state report loses, to unmatched names and to misread numbers."""
+    accepted = _accepted_pages(spark, root, run_dir(spark, "state_report_losses"))
+    return profiles.state_report_losses(listing_plans.latest_listing_rows(spark, root), accepted)
