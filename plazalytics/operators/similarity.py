@@ -9,6 +9,9 @@ from plazalytics.functions import text
 from plazalytics.operators.quality import connected_components
 from plazalytics.sources.tables import run_dir, write_and_read
 
+#: Token sets that share a token of at most so many sets are compared one by one.
+RARE = 100
+
 
 def form_key(name: Column) -> Column:
     """A name with case, spacing, entities and punctuation ignored: ``'Oak &amp; Elm '`` -> ``'oakelm'``."""
@@ -83,37 +86,96 @@ def page_content_tokens(parsed: DataFrame) -> DataFrame:
 
 
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of different token sets with a Jaccard similarity of ``threshold`` or more, each pair once.
+    """Links between different token sets with a Jaccard similarity of ``threshold`` or more.
+
+    ``sets`` has a unique string ``content`` and an array ``tokens``. Not every
+    similar pair is returned, as a thousand nearly equal sets have half a million.
+    But similar sets are always connected, if need be through others, and each set
+    has a link to the one most similar to it.
 
-    ``sets`` has a unique string ``content`` and an array ``tokens``. Tokens are
-    ordered from rare to frequent. Two sets as similar as that must then share
-    one of their first ``n - ceil(threshold * n) + 1`` tokens, so only sets that
-    share such a rare token are compared, at the first one they share. No pair
-    is missed. The comparison is the join's own condition, so pairs that
-    fail it are never written or shuffled.
+    Two similar sets either share a rare token, and are compared because of it, or
+    are similar by their common tokens alone. The second kind is found on cores: the
+    common tokens of a set. Of all sets with one core, that with the fewest tokens is
+    the most similar to any other set, so the others are linked to it and not to
+    each other.
 
     Columns: a, b, jaccard.
     """
+    spark = sets.sparkSession
     tokens = sets.select("content", F.explode("tokens").alias("token"))
     counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("_sets"))
     ordered = tokens.join(counts, "token").groupBy("content").agg(F.array_sort(F.collect_list(F.struct("_sets", "token"))).alias("_t"))
-    n = F.size("all")
-    first = F.slice("all", 1, (n - F.ceil(F.lit(threshold) * n - 1e-9) + 1).cast("int"))
-    keyed = ordered.select("content", F.transform("_t", lambda t: t["token"]).alias("all")).select("content", "all", first.alias("first"))
+    plain = lambda found: F.transform(found, lambda t: t["token"])
+    core = plain(F.filter("_t", lambda t: t["_sets"] > RARE))
+    ordered = ordered.select("content", "_t", F.size("_t").alias("n"), core.alias("common")).withColumn("core", F.md5(F.to_json("common")))
+    ordered = write_and_read(ordered, run_dir(spark, "ordered_tokens"))
+
+    members = ordered.select("content", "n", "core")
+    first = F.min(F.struct("n", "content"))
+    cores = ordered.groupBy("core").agg(first.alias("first"), F.any_value("common").alias("common"))
+    cores = write_and_read(cores.select("core", "first.*", "common", F.size("common").alias("shared")), run_dir(spark, "token_cores"))
+    near = _similar_cores(cores, threshold)
+    near = near.unionByName(near.select(F.col("to").alias("core"), F.col("core").alias("to"), "shared"))
+    near = near.unionByName(cores.select("core", F.col("core").alias("to"), "shared"))
+    near = near.join(cores.select(F.col("core").alias("to"), F.col("content").alias("b"), F.col("n").alias("n_b")), "to")
+    by_core = members.join(near.drop("to"), "core").where("content <> b").select(
+        F.col("content").alias("a"), "b", (F.col("shared") / (F.col("n") + F.col("n_b") - F.col("shared"))).alias("jaccard")
+    )
+    return _sharing_rare_tokens(ordered, threshold).unionByName(by_core.where(F.col("jaccard") >= threshold))
+
+
+def _sharing_rare_tokens(ordered: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of similar sets that share a token of at most :data:`RARE` sets, each pair once.
+
+    Tokens are ordered from rare to frequent. Two sets as similar as that must
+    share one of their first ``n - ceil(threshold * n) + 1`` tokens, and are
+    compared at the first one they share.
+    """
+    first = F.slice("_t", 1, (F.col("n") - F.ceil(F.lit(threshold) * F.col("n") - 1e-9) + 1).cast("int"))
+    keyed = ordered.select("content", "n", F.transform("_t", lambda t: t["token"]).alias("all"), F.filter(first, lambda t: t["_sets"].between(2, RARE)).alias("first"))
+    keyed = keyed.select("content", "n", "all", F.transform("first", lambda t: t["token"]).alias("first"))
     keyed = keyed.select("*", F.explode("first").alias("token"))
     a, b = keyed.alias("a"), keyed.alias("b")
     shared = F.size(F.array_intersect("a.all", "b.all"))
-    jaccard = shared / (F.size("a.all") + F.size("b.all") - shared)
+    jaccard = shared / (F.col("a.n") + F.col("b.n") - shared)
     similar = (
         (F.col("a.token") == F.col("b.token"))
         & (F.col("a.content") < F.col("b.content"))
-        & (F.least(F.size("a.all"), F.size("b.all")) >= F.lit(threshold) * F.greatest(F.size("a.all"), F.size("b.all")) - 1e-9)
+        & (F.least("a.n", "b.n") >= F.lit(threshold) * F.greatest("a.n", "b.n") - 1e-9)
         & (F.get(F.array_intersect("a.first", "b.first"), F.lit(0)) == F.col("a.token"))
         & (jaccard >= threshold)
     )
     return a.join(b, similar).select(F.col("a.content").alias("a"), F.col("b.content").alias("b"), jaccard.alias("jaccard"))
 
 
+def _similar_cores(cores: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``core`` < ``to`` of different cores with sets that are similar by them alone, and how many tokens they share.
+
+    How many tokens two sets must share follows from their sizes. So only cores
+    large enough for that are compared, and only if they share one of the
+    rarest tokens, as they may differ in few.
+    """
+    sizes = cores.select("n", F.size("common").alias("size")).distinct()
+    other = sizes.select(F.col("n").alias("to_n"), F.col("size").alias("to_size"))
+    least = F.ceil(F.lit(threshold / (1 + threshold)) * (F.col("n") + F.col("to_n")) - 1e-9).cast("int")
+    # Two different cores that must both be shared whole cannot be similar.
+    fit = (least <= F.least("size", "to_size")) & (least < F.greatest("size", "to_size"))
+    fitting = sizes.join(other, fit).withColumn("least", least)
+    keyed = cores.select("core", "n", "common", F.size("common").alias("size")).join(fitting, ["n", "size"])
+    keyed = keyed.withColumn("first", F.slice("common", F.lit(1), F.col("size") - F.col("least") + 1)).select("*", F.explode("first").alias("token"))
+    a, b = keyed.alias("a"), keyed.alias("b")
+    shared = F.size(F.array_intersect("a.common", "b.common"))
+    similar = (
+        (F.col("a.token") == F.col("b.token"))
+        & (F.col("a.n") == F.col("b.to_n")) & (F.col("a.size") == F.col("b.to_size"))
+        & (F.col("b.n") == F.col("a.to_n")) & (F.col("b.size") == F.col("a.to_size"))
+        & (F.col("a.core") < F.col("b.core"))
+        & (F.get(F.array_intersect("a.first", "b.first"), F.lit(0)) == F.col("a.token"))
+        & (shared >= F.col("a.least"))
+    )
+    return a.join(b, similar).select(F.col("a.core").alias("core"), F.col("b.core").alias("to"), shared.alias("shared"))
+
+
 def near_duplicate_pages(parsed: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Groups of pages of two or more plazas whose content is nearly identical.
 
@@ -126,7 +188,10 @@ def near_duplicate_pages(parsed: DataFrame, threshold: float = 0.9) -> DataFrame
     (to the most similar other page of the group), group_plazas.
     """
     spark = parsed.sparkSession
-    pages = page_content_tokens(parsed).where(F.size("tokens") > 0)
+    # Stored first, as pages would otherwise be parsed twice: once to tell which are accepted, once for their content.
+    accepted = parsed.where(F.col("status") == "accepted").select("page_id", "plaza_id", "status", "sheet", "fees")
+    accepted = write_and_read(accepted, run_dir(spark, "accepted_pages"))
+    pages = page_content_tokens(accepted).where(F.size("tokens") > 0)
     # Tokens as 64-bit hashes; two different tokens of one page pair colliding is beyond practical odds.
     hashed = F.transform("tokens", lambda t: F.xxhash64(t))
     pages = pages.select("page_id", "plaza_id", F.md5(F.to_json("tokens")).alias("content"), hashed.alias("tokens"))
@@ -134,13 +199,13 @@ def near_duplicate_pages(parsed: DataFrame, threshold: float = 0.9) -> DataFrame
     contents = pages.groupBy("content").agg(F.any_value("tokens").alias("tokens"), F.count(F.lit(1)).alias("_pages"))
     links = write_and_read(similar_sets(contents, threshold), run_dir(spark, "page_links"))
 
-    # Every content is a key of its own; a link adds the other content's key.
-    keys = contents.select("content", F.col("content").alias("key"))
-    groups = connected_components(keys.unionByName(links.select(F.col("a").alias("content"), F.col("b").alias("key"))), "content", "key")
+    # Every linked content is a key of its own; a link adds the other content's key.
     both = links.select(F.explode(F.array("a", "b")).alias("content"), "jaccard")
     closest = both.groupBy("content").agg(F.max("jaccard").alias("_closest"))
-    about = groups.join(contents.select("content", "_pages"), "content").join(closest, "content", "left").select(
-        "content", "label", F.when(F.col("_pages") > 1, 1.0).otherwise(F.col("_closest")).alias("jaccard")
+    keys = closest.select("content", F.col("content").alias("key"))
+    groups = connected_components(keys.unionByName(links.select(F.col("a").alias("content"), F.col("b").alias("key"))), "content", "key")
+    about = contents.select("content", "_pages").join(groups, "content", "left").join(closest, "content", "left").select(
+        "content", F.coalesce("label", "content").alias("label"), F.when(F.col("_pages") > 1, 1.0).otherwise(F.col("_closest")).alias("jaccard")
     )
     placed = pages.select("page_id", "plaza_id", "content").join(about, "content")
     spans = placed.groupBy("label").agg(F.min("page_id").alias("group_id"), F.countDistinct("plaza_id").alias("group_plazas"))

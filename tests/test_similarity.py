@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import itertools
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from plazalytics.operators import pages as P
+from plazalytics.operators import pages as P, similarity
 from plazalytics.operators.similarity import fuzzy_name_reconciliation, near_duplicate_pages, page_content_tokens
 from plazalytics.sources.tables import read_table
 
@@ -79,6 +81,38 @@ def test_pages_linked_through_a_third(spark):
     assert got == {1: (11, 1, near, 3), 2: (12, 1, near, 3), 3: (13, 1, 1.0, 3), 4: (13, 1, 1.0, 3)}
 
 
+@pytest.mark.parametrize("rare", [1, 3, 100])
+@pytest.mark.parametrize("threshold", [0.6, 0.9])
+def test_links_connect_all_similar_sets(spark, monkeypatch, rare, threshold):
+    monkeypatch.setattr(similarity, "RARE", rare)
+    rng = random.Random(4)
+    sets = set()
+    for _ in range(150):  # variations of four sets, with some tokens of their own
+        base = rng.randrange(4) * 15
+        kept = [t for t in range(base, base + rng.choice([3, 20, 22])) if rng.random() > 0.04]
+        sets.add(frozenset(kept + [1000 + rng.randrange(2000) for _ in range(rng.choice([0, 0, 1, 2]))]))
+    sets = {f"{k:03}": s for k, s in enumerate(sorted(sets, key=sorted)) if s}
+    rows = spark.createDataFrame([(k, sorted(s)) for k, s in sets.items()], "content string, tokens array<bigint>")
+    similar = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in itertools.combinations(sets, 2)}
+    similar = {pair: s for pair, s in similar.items() if s >= threshold}
+
+    def groups_and_closest(links):
+        label, closest = {k: k for k in sets}, {}
+        for (a, b), s in links:
+            closest |= {k: max(closest.get(k, 0), round(s, 9)) for k in (a, b)}
+            old, new = max(label[a], label[b]), min(label[a], label[b])
+            label = {k: new if at == old else at for k, at in label.items()}
+        return label, closest
+
+    found = [((r.a, r.b), r.jaccard) for r in similarity.similar_sets(rows, threshold).collect()]
+    assert similar and groups_and_closest(found) == groups_and_closest(similar.items())
+
+
+def test_nearly_equal_sets_are_not_all_linked_to_each_other(spark):
+    rows = spark.range(400).selectExpr("string(id) as content", "array_append(sequence(1L, 40L), 1000 + id) as tokens")
+    assert similarity.similar_sets(rows, 0.9).count() == 399
+
+
 def test_fuzzy_names(spark):
     # Made-up names for the test: entity, trailing space, case, qualifier, and a real mismatch.
     summary = spark.createDataFrame(
