@@ -15,6 +15,9 @@ from plazalytics.operators.pages import ATTRIBUTE_COLUMNS
 from plazalytics.sources.tables import latest_version, run_dir, table_path
 from plazalytics.streaming import ingest, waiting
 
+#: Size of the landed files that a resumable ingest commits together: enough to keep many cores busy, little to redo after a stop.
+COMMIT_BYTES = 256 << 20
+
 
 def _run(query) -> None:
     query.awaitTermination()
@@ -35,10 +38,11 @@ def resume_page_ingest(spark: SparkSession, root: str, out: str | None = None) -
     Progress (which landed files were consumed, which page ids were seen) is
     kept in ``<out>/_checkpoint``; calling again with the same ``out`` after
     an interruption processes only what was not committed, and a call after
-    everything is committed changes nothing.
+    everything is committed changes nothing. A batch takes files of up to
+    :data:`COMMIT_BYTES` together, so that small files are parsed side by side.
     """
     out = out or run_dir(spark, "resume_page_ingest")
-    _run(ingest.start_page_ingest(spark, table_path(root, "plaza_pages"), out, f"{out}/_checkpoint", max_files_per_trigger=1))
+    _run(ingest.start_page_ingest(spark, table_path(root, "plaza_pages"), out, f"{out}/_checkpoint", max_bytes_per_trigger=COMMIT_BYTES))
     return ingest.read_batches(spark, f"{out}/attributes", list(ATTRIBUTE_COLUMNS))
 
 

@@ -84,6 +84,22 @@ def test_page_ingest_restart(spark, landed, scratch_dir):
     assert spark_rows(ingest.read_batches(spark, f"{out}/attributes", list(ATTRIBUTE_COLUMNS))) == before
 
 
+def test_resumed_ingest_takes_small_files_together(spark, scratch_dir, monkeypatch):
+    from plazalytics.plans import streams
+
+    root = f"{scratch_dir}/small-files"
+    os.makedirs(f"{root}/plaza_pages.parquet")
+    for k in range(2):  # made-up pages that all lack a response
+        rows = spark.range(k * 5, k * 5 + 5).selectExpr("id as page_id", "'x' as url", "timestamp'2024-01-01' as fetched_at", "500 as status_code", "string(null) as html")
+        _write_one(rows, f"{root}/plaza_pages.parquet", f"part-{k}", time.time() - 100 + k)
+    for most, batches in ((streams.COMMIT_BYTES, 1), (1, 2)):
+        monkeypatch.setattr(streams, "COMMIT_BYTES", most)
+        out = f"{scratch_dir}/small-files-{most}"
+        assert streams.resume_page_ingest(spark, root, out=out).isEmpty()
+        rejects = ingest.read_batches(spark, f"{out}/rejects", ["source_id", "batch_id"]).collect()
+        assert sorted(r.source_id for r in rejects) == list(range(10)) and len({r.batch_id for r in rejects}) == batches
+
+
 def test_listing_ingest_restart(spark, landed, scratch_dir):
     root, base = landed
     out = os.path.join(scratch_dir, "listing_ingest")
