@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, pairwise
 from operator import attrgetter
 from pathlib import Path
 
@@ -36,6 +37,8 @@ MOST_PIECES = 500_000
 #: Words whose tokens are put together at a time, and rows whose tokens are looked at together afterwards.
 WORD_CHUNK, ROW_CHUNK = 1 << 18, 256
 ALIGNED = "a array<int>, b array<int>, a_last array<boolean>, b_last array<boolean>"
+#: The same as bytes, see :func:`_packed`.
+PACKED = "a binary, b binary"
 
 
 def _byte_level(token: str, letters: dict[str, int]) -> bytes:
@@ -178,6 +181,11 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id_
     Texts that are null, empty or not kept byte by byte have no tokens. Other
     columns are ignored; repeated rows each get the same result.
     """
+    return _aligned(docs, byte_tokenizer, piece_tokenizer, id_col, text_col, packed=False)
+
+
+def _aligned(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id_col: str, text_col: str, packed: bool) -> DataFrame:
+    """Rows of :func:`align_tokens`, their arrays as bytes if ``packed``."""
     spark = docs.sparkSession
     files = spark.sparkContext.broadcast((Path(byte_tokenizer).read_bytes(), Path(piece_tokenizer).read_bytes()))
 
@@ -191,16 +199,47 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id_
                 pieces = _pieces(text.as_py()) if text.as_py() else ()
                 words.append(np.fromiter((index.setdefault(p, len(index)) for p in pieces), np.int32))
                 if len(index) > MOST_PIECES or row == batch.num_rows:
-                    yield from _put_together(batch.column("id").slice(done, len(words)), words, list(index), aligner)
+                    found = _put_together(batch.column("id").slice(done, len(words)), words, list(index), aligner)
+                    yield from map(_packed, found) if packed else found
                     index, words, done = {}, [], row
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, {ALIGNED}").withColumnRenamed("id", id_col)
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(run, f"id {kind}, {PACKED if packed else ALIGNED}").withColumnRenamed("id", id_col)
+
+
+def _packed(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Each row's tokens of a side as compressed bytes, as reading stored arrays takes Spark many times their size in memory.
+
+    First comes the lowest byte of every token id, then the next one, and last a byte
+    with the bits before them and, as its lowest bit, whether the token ends a group.
+    """
+    sides = []
+    for side in ("a", "b"):
+        ids, last = (batch.column(c).flatten().to_numpy(zero_copy_only=False) for c in (side, f"{side}_last"))
+        layers = np.stack([ids & 0xFF, ids >> 8 & 0xFF, ids >> 16 << 1 | last]).astype(np.uint8)
+        offsets = batch.column(side).offsets.to_numpy()
+        sides.append(pa.array([zlib.compress(layers[:, at:to].tobytes(), 1) for at, to in pairwise((offsets - offsets[0]).tolist())], pa.binary()))
+    return pa.RecordBatch.from_arrays([batch.column("id"), *sides], ["id", "a", "b"])
+
+
+def _unpacked(batch: pa.RecordBatch) -> pa.RecordBatch:
+    columns = {c: batch.column(c) for c in batch.schema.names}
+    for side in ("a", "b"):
+        rows = [np.frombuffer(zlib.decompress(x), np.uint8).reshape(3, -1) for x in batch.column(side).to_pylist()]
+        low, high, rest = np.concatenate(rows, axis=1).astype(np.int32)
+        cuts = pa.array(_cuts(np.array([x.shape[1] for x in rows])), pa.int32())
+        columns[side] = pa.ListArray.from_arrays(cuts, pa.array(low | high << 8 | rest >> 1 << 16))
+        columns[f"{side}_last"] = pa.ListArray.from_arrays(cuts, pa.array((rest & 1).astype(bool)))
+    return pa.RecordBatch.from_pydict(columns)
 
 
 def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of :func:`align_tokens`, packed or not, a few at a time."""
     for batch in batches:
-        yield from (batch.slice(at, ROW_CHUNK) for at in range(0, batch.num_rows, ROW_CHUNK))
+        for at in range(0, batch.num_rows, ROW_CHUNK):
+            rows = batch.slice(at, ROW_CHUNK)
+            yield rows if pa.types.is_list(rows.column("a").type) else _unpacked(rows)
 
 
 def _tokens(batch: pa.RecordBatch, side: str) -> tuple[np.ndarray, np.ndarray]:
@@ -228,7 +267,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
             keys, n = np.unique(_links(batch)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys >> 32), pa.array(keys & 0xFFFFFFFF), pa.array(n)], ["a", "b", "n"])
 
-    each = aligned.select("a", "b", "a_last", "b_last").mapInArrow(run, "a bigint, b bigint, n bigint")
+    each = aligned.select([c for c in aligned.columns if c in ("a", "b", "a_last", "b_last")]).mapInArrow(run, "a bigint, b bigint, n bigint")
     return each.groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
@@ -260,7 +299,8 @@ def compare_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, i
     ``a1,a2|b1;a3|b2,b3``. For texts without tokens all are 0 or empty.
     """
     spark = docs.sparkSession
-    aligned = write_and_read(align_tokens(docs, byte_tokenizer, piece_tokenizer, id_col, text_col), run_dir(spark, "aligned-tokens"))
+    aligned = _aligned(docs, byte_tokenizer, piece_tokenizer, id_col, text_col, packed=True)
+    aligned = write_and_read(aligned, run_dir(spark, "aligned-tokens"))
     # Bounded by the vocabularies.
     counts = count_links(aligned).orderBy("a", "b").toArrow()
     a, b, n = (counts.column(c).to_numpy().astype(np.int64) for c in ("a", "b", "n"))
@@ -283,4 +323,4 @@ def compare_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, i
 
     kind = aligned.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups string"
-    return aligned.select(F.col(id_col).alias("id"), "a", "b", "a_last", "b_last").mapInArrow(run, schema).withColumnRenamed("id", id_col)
+    return aligned.select(F.col(id_col).alias("id"), "a", "b").mapInArrow(run, schema).withColumnRenamed("id", id_col)

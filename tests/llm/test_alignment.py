@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from plazalytics.llm import alignment
@@ -70,3 +71,23 @@ def test_tokens_equal_those_of_whole_texts(spark, monkeypatch):
 
 def test_no_documents(spark):
     assert alignment.compare_tokens(spark.createDataFrame([], "doc_id bigint, text string"), *FILES).count() == 0
+
+
+def test_stored_tokens_are_small_and_complete(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices(["plaza", "toll,", "naïve", "東京", "fee."], k=rng.randint(0, 300))) for _ in range(600)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    stored = alignment._aligned(rows, *FILES, "doc_id", "text", packed=True)
+    assert {c: kind for c, kind in stored.dtypes if c != "doc_id"} == {"a": "binary", "b": "binary"}
+    lists = alignment.align_tokens(rows, *FILES)
+    assert sorted(alignment.count_links(stored).collect()) == sorted(alignment.count_links(lists).collect())
+
+
+def test_packed_tokens_of_large_vocabularies():
+    lists = {"a": [[70_000, 1], [], [8_000_000]], "b": [[5], [], [65_536, 65_535]]}
+    last = {"a_last": [[False, True], [], [True]], "b_last": [[True], [], [False, True]]}
+    kinds = {"a": pa.int32(), "b": pa.int32(), "a_last": pa.bool_(), "b_last": pa.bool_()}
+    columns = {c: pa.array(rows, pa.list_(kinds[c])) for c, rows in (lists | last).items()}
+    batch = pa.RecordBatch.from_pydict({"id": pa.array([1, 2, 3])} | columns)
+    assert alignment._unpacked(alignment._packed(batch)).to_pydict() == batch.to_pydict()
+    assert alignment._unpacked(alignment._packed(batch.slice(1))).to_pydict() == batch.slice(1).to_pydict()
