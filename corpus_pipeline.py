@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from plazalytics.llm import decontaminate, language, mixing, secrets, simhash
 from plazalytics.sources.tables import read_table, run_dir, write_and_read
 
+#: Bits for each key in what is sent to the executors to tell rows apart, and the most in all (16 MB).
+KEY_BITS, MOST_BITS = 32, 1 << 27
+#: Bits that one binary value of Spark's bitmap functions holds.
+LOT_BITS = 1 << 15
+
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """``docs`` with its columns together in ``doc`` and a ``key`` of each row: its id, null last, and a hash of all columns.
@@ -35,6 +40,23 @@ def _once(rows: DataFrame) -> DataFrame:
     return rows.join(repeated, "key", "left_anti").unionByName(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
 
 
+def _apart(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose key is certainly not among ``keys``, and all others, of which a few may not be among them either.
+
+    The first are found without a shuffle, so only the others have to travel when
+    they are joined to ``keys``. Each key sets one bit of a bitmap that every executor
+    gets; once this has its largest size, more keys only make more rows travel.
+    """
+    size = max(LOT_BITS, min(MOST_BITS, 1 << (KEY_BITS * keys.count()).bit_length()))
+    place = F.xxhash64("key").bitwiseAND(F.lit(size - 1))
+    lot, bit = F.floor(place / LOT_BITS), place % LOT_BITS
+    bitmap = keys.select(lot.alias("lot"), bit.alias("bit")).groupBy("lot").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(F.col("bit") / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.coalesce(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1, F.lit(False))
+    marked = rows.select("*", lot.alias("lot"), bit.alias("bit")).join(F.broadcast(bitmap), "lot", "left")
+    return marked.where(~is_set).select(*rows.columns), marked.where(is_set).select(*rows.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that are null or without letters, and those unlike every language of the corpus."""
     rows = _keyed(docs)
@@ -50,8 +72,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     """
     rows = _keyed(docs)
     groups = simhash.near_duplicate_groups(rows.select("key", "doc.text"), id_col="key", shingle_words=3, max_bits=2)
-    dropped = _stored(groups.where("key <> component_id").select("key"), "near-duplicates")
-    return _once(rows.join(dropped, "key", "left_anti")).select("doc.*")
+    found = groups.groupBy("key").agg(F.count("*").alias("copies"), F.bool_or(F.col("key") != F.col("component_id")).alias("dropped"))
+    found = _stored(found.where("dropped or copies > 1").select("key", "dropped"), "near-duplicates")
+    alone, others = _apart(rows, found.select("key"))
+    return alone.unionByName(others.join(found.where("dropped"), "key", "left_anti").dropDuplicates(["key"])).select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
